@@ -141,3 +141,17 @@ def _snapshot_schema(df: DataFrame, partition_by: list[str] | None) -> T.StructT
     fields = [f for f in df.schema.fields if f.name not in partition_by]
     fields += [df.schema[c] for c in partition_by]
     return T.StructType(fields)
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """The snapshot at ``path``, writing ``df`` there only if it is not stored yet.
+
+    Stream jobs pin their static inputs this way: the first start stores them
+    and every restart from the same checkpoint reuses the same rows.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException:
+        return write_snapshot(df, path)
