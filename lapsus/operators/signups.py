@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsus.functions.columns import text_key
+from lapsus.operators.lineage import checkpointed
 from lapsus.operators.ranking import with_row_numbers
 
 MAX_USERNAME = 32
@@ -77,10 +78,21 @@ def intrinsic_offences(signups: DataFrame, subscribers: DataFrame) -> DataFrame:
 def decide_batches(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``(batch_id, accepted)`` for every batch, applying the batches in order."""
     batch_ok = rows.groupBy("batch_id").agg((~F.max(F.col("offending").cast("int")).cast("boolean")).alias("_ok"))
-    keys = row_keys(rows.join(batch_ok.where("_ok"), "batch_id", "left_semi")).select("batch_id", "kind", "key").distinct()
-    keys = keys.checkpoint()
-    status = batch_ok.select("batch_id", F.when(F.col("_ok"), F.lit("undecided")).otherwise(F.lit("rejected")).alias("status"))
-    status = status.checkpoint()
+    ok_keys = row_keys(rows.join(batch_ok.where("_ok"), "batch_id", "left_semi")).select("batch_id", "kind", "key").distinct()
+    # Only keys held by two or more acceptable batches can block anything; a
+    # batch holding none of them is accepted outright, without any round.
+    shared = ok_keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    keys = checkpointed(ok_keys.join(shared, ["kind", "key"], "left_semi"))
+    contested = keys.select("batch_id").distinct().withColumn("_contested", F.lit(True))
+    status = checkpointed(
+        batch_ok.join(contested, "batch_id", "left").select(
+            "batch_id",
+            F.when(~F.col("_ok"), F.lit("rejected"))
+            .when(F.col("_contested"), F.lit("undecided"))
+            .otherwise(F.lit("accepted"))
+            .alias("status"),
+        )
+    )
     for _ in range(max_rounds):
         if status.where(F.col("status") == "undecided").limit(1).count() == 0:
             break
@@ -97,9 +109,8 @@ def decide_batches(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                 F.max((F.col("_first") < F.col("batch_id")) & (F.col("_first_status") == "accepted")).alias("_blocked"),
             )
         )
-        status = (
-            status.join(verdict, "batch_id", "left")
-            .select(
+        status = checkpointed(
+            status.join(verdict, "batch_id", "left").select(
                 "batch_id",
                 F.when(F.col("status") != "undecided", F.col("status"))
                 .when(F.coalesce("_blocked", F.lit(False)), F.lit("rejected"))
@@ -107,7 +118,6 @@ def decide_batches(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                 .otherwise(F.lit("undecided"))
                 .alias("status"),
             )
-            .checkpoint()
         )
     return status.select("batch_id", (F.col("status") == "accepted").alias("accepted"))
 
