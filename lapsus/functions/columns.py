@@ -37,16 +37,21 @@ def due_condition(validts: Column | str, as_of: int | Column) -> Column:
     """True when a subscription ending at ``validts`` is due for a reminder at ``as_of``.
 
     Written on the bare column against constants so that, with a literal
-    ``as_of``, the whole OR of ranges is pushed into the Parquet scan.
-    NULL ``validts`` is never due.
+    ``as_of``, the whole OR of ranges is pushed into the Parquet scan. A NULL
+    ``validts`` gives NULL, which a filter treats as not due; wrap the result in
+    ``coalesce(..., false)`` where a definite boolean is needed.
     """
     v = _col(validts)
-    a = F.lit(as_of).cast("long") if isinstance(as_of, int) else as_of.cast("long")
+    if isinstance(as_of, int):
+        bounds = [(F.lit(as_of + lo), F.lit(as_of + hi)) for _, lo, hi in LEAD_RANGES]
+    else:
+        a = as_of.cast("long")
+        bounds = [(a + F.lit(lo), a + F.lit(hi)) for _, lo, hi in LEAD_RANGES]
     cond = None
-    for _, lo, hi in LEAD_RANGES:
-        part = (v >= a + F.lit(lo)) & (v <= a + F.lit(hi))
+    for lo, hi in bounds:
+        part = (v >= lo) & (v <= hi)
         cond = part if cond is None else (cond | part)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def lead_days(validts: Column | str, as_of: int | Column) -> Column:

@@ -22,8 +22,13 @@ PAGE_CAP = 2000  # largest sender batch
 
 
 def distinct_subscribers(df: DataFrame) -> DataFrame:
-    """One row per subscriber id (copies of a row collapse)."""
-    return df.dropDuplicates(["id"])
+    """One row per subscriber id (copies of a row collapse).
+
+    Rows equal in id are whole-row copies, so a plain ``distinct`` is exact; it
+    plans as a hash aggregate with map-side combining, where de-duplicating on
+    ``id`` alone would need a sort aggregate to carry the string columns.
+    """
+    return df.distinct()
 
 
 def active_subscriptions(df: DataFrame, as_of: int) -> DataFrame:
@@ -72,14 +77,15 @@ def page_rows(due: DataFrame, limit: int = PAGE_CAP, offset: int = 0) -> DataFra
     return ranked.where((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit)).drop("_rank")
 
 
-def due_per_run(subscribers: DataFrame, runs: DataFrame) -> DataFrame:
+def due_per_run(subscribers: DataFrame, runs: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every (run, subscriber) pair where the subscriber is due at the run's ``as_of``.
 
     A range join written as an equi-join: each run is expanded into the UTC day
     buckets its two due ranges touch (at most four), subscribers get the bucket
     of their ``validts``, and the exact predicate is applied after the join. The
     expanded runs table is broadcast only after its size is checked; the overall
-    ``validts`` window of all runs is pushed into the scan first.
+    ``validts`` window of all runs is pushed into the scan first. Pass
+    ``deduplicate=False`` for a snapshot that already has one row per id.
     """
     bounds = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
     if bounds["lo"] is None:
@@ -90,7 +96,8 @@ def due_per_run(subscribers: DataFrame, runs: DataFrame) -> DataFrame:
     first_lo = min(lo for _, lo, _ in LEAD_RANGES)
     last_hi = max(hi for _, _, hi in LEAD_RANGES)
     window = (F.col("validts") >= F.lit(bounds["lo"] + first_lo)) & (F.col("validts") <= F.lit(bounds["hi"] + last_hi))
-    subs = distinct_subscribers(subscribers.where(window)).withColumn(
+    subs = subscribers.where(window)
+    subs = (distinct_subscribers(subs) if deduplicate else subs).withColumn(
         "_bucket", F.floor(F.col("validts") / F.lit(SECONDS_PER_DAY))
     )
     buckets = None

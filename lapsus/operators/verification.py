@@ -44,7 +44,7 @@ def verdict_conflicts(checks: DataFrame) -> DataFrame:
     """Addresses with both a true and a false answer, and the answer that applies."""
     latest = F.max(F.struct(F.col("answered_at"), (~F.col("verdict")).alias("rejected")))
     return (
-        checks.dropDuplicates(["check_id"])
+        checks.distinct()
         .where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
         .groupBy(text_key("email").alias("email_key"))
         .agg(
@@ -62,7 +62,7 @@ def daily_verifier_summary(checks: DataFrame) -> DataFrame:
     from lapsus.functions.columns import utc_date_of_timestamp
 
     # rows equal in check_id are copies: keep one, then count plainly
-    answers = checks.select("check_id", "verdict", "answered_at").dropDuplicates(["check_id"])
+    answers = checks.select("check_id", "verdict", "answered_at").distinct()
     return answers.groupBy(utc_date_of_timestamp("answered_at").alias("answer_date")).agg(
         F.count(F.lit(1)).alias("answers"),
         F.count_if(F.col("verdict").isNotNull()).alias("billable"),

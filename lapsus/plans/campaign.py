@@ -165,7 +165,7 @@ def run_series(
     if pending.limit(1).count() > 0:
         pass_no = len(folders)
         folder = os.path.join(work, "passes", f"{pass_no:05d}-{uuid.uuid4().hex}")
-        pairs = write_snapshot(audience.due_per_run(state, pending), os.path.join(folder, "due"))
+        pairs = write_snapshot(audience.due_per_run(state, pending, deduplicate=False), os.path.join(folder, "due"))
         verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
         answers = verification.verify_addresses(verification.verification_worklist(pairs), verifier, os.path.join(folder, "answers"))
         outcomes = write_snapshot(

@@ -89,7 +89,7 @@ def stream_run_counters(
     v = verdicts.select(F.col("email_key").alias("_key"), F.lit(True).alias("_answered"))
     enriched = jobs.join(r, "run_id", "left").join(v, text_key(jobs["email"]) == v["_key"], "left")
     charged = (
-        due_condition(F.col("validts"), F.col("as_of"))
+        F.coalesce(due_condition(F.col("validts"), F.col("as_of")), F.lit(False))
         & ~F.col("checked")
         & F.coalesce(F.length("email") > 0, F.lit(False))
         & F.coalesce(F.col("_answered"), F.lit(False))
