@@ -55,15 +55,6 @@ def stream_decode_jobs(
     return stored.where(F.col("status") == "decoded").select("run_id", "published_at", *qops.SNAPSHOT_COLUMNS)
 
 
-def _due_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Decoded jobs with the lead of their run (stream-static join on the small runs table)."""
-    r = broadcast_if_small(runs.select("run_id", "as_of"))
-    j = jobs.join(r, "run_id", "inner")
-    return j.where(due_condition(F.col("validts"), F.col("as_of"))).withColumn(
-        "lead_days", lead_days(F.col("validts"), F.col("as_of"))
-    )
-
-
 def stream_run_counters(
     spark: SparkSession,
     data_dir: str,
@@ -149,33 +140,40 @@ def process_reminder_jobs(
 ) -> DataFrame:
     """The reminder worker as a stream: decode jobs, verify unchecked addresses, send once.
 
-    Writes ``<out_dir>/quarantine`` (undecodable messages with the reason) and
-    ``<out_dir>/outbox`` (one message per reminder key), checkpointed under
-    ``<out_dir>/checkpoint``. With ``wait`` the query keeps polling for new jobs
-    and is returned running; otherwise it stops once the queue is drained.
+    One streaming query reads the queue; each micro-batch writes its undecodable
+    messages with the reason to ``<out_dir>/quarantine`` and its new reminders
+    to ``<out_dir>/outbox`` (one message per reminder key), with progress in
+    ``<out_dir>/checkpoint``. The verifier's answers are stored once at the
+    first start. With ``wait`` the query keeps polling for new jobs and is
+    returned running; otherwise it stops once the queue is drained and the
+    outbox is returned.
     """
     work = out_dir or new_work_dir(spark, "process_reminder_jobs")
     verdicts = stored_once(
         verification.current_verdicts(read_table(spark, data_dir, "address_checks")), os.path.join(work, "verdicts")
     )
-    runs = read_table(spark, data_dir, "campaign_runs")
+    runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
     parsed = qops.parse_messages(_distinct_stream(stream_table(spark, data_dir, "queue_messages", max_files_per_trigger), dedupe_horizon))
     quarantine_path = os.path.join(work, "quarantine")
     outbox_path = os.path.join(work, "outbox")
-
     v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
-    due = _due_jobs(parsed.where(F.col("reason").isNull()).drop("reason"), runs)
-    due = due.join(v, text_key(due["email"]) == v["_key"], "left")
     deliverable = F.coalesce(F.length("email") > 0, F.lit(False)) & F.coalesce(
         (F.col("checked") & F.col("valid")) | (~F.col("checked") & F.col("_verdict")), F.lit(False)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(F.col("reason").isNotNull()).select(*qops.MESSAGE_COLUMNS, "reason"), quarantine_path, batch_id)
-
-    start(parsed.writeStream.foreachBatch(handle), wait, os.path.join(work, "checkpoint-quarantine"))
-    send = due.where(deliverable).writeStream.foreachBatch(lambda df, batch_id: _send_new(df, outbox_path, batch_id))
-    query = start(send, wait, os.path.join(work, "checkpoint-outbox"))
+        batch = batch.persist()
+        try:
+            append_batch(batch.where(F.col("reason").isNotNull()).select(*qops.MESSAGE_COLUMNS, "reason"), quarantine_path, batch_id)
+            jobs = batch.where(F.col("reason").isNull()).drop("reason")
+            due = jobs.join(runs, "run_id", "inner").where(due_condition(F.col("validts"), F.col("as_of")))
+            due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of")))
+            due = due.join(v, text_key(due["email"]) == v["_key"], "left")
+            _send_new(due.where(deliverable), outbox_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = start(parsed.writeStream.foreachBatch(handle), wait, os.path.join(work, "checkpoint"))
     if wait:
         return query
     try:
