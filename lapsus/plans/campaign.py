@@ -225,3 +225,116 @@ def series_outcome_summary(spark: SparkSession, data_dir: str, out_dir: str | No
     """Per run of the replayed series: due subscribers by outcome."""
     result = run_series(spark, data_dir, out_dir)
     return campaign.outcome_summary(result.outcomes, result.runs)
+
+
+AUDIT_LOG_SQL = (
+    "WITH o AS ("
+    + REMINDER_CAMPAIGN_SQL
+    + """),
+e AS (
+    SELECT run_id, id, 1 AS step, 'processing' AS event FROM o
+    UNION ALL SELECT run_id, id, 2, 'checked' FROM o WHERE charged
+    UNION ALL SELECT run_id, id, 3, 'charged' FROM o WHERE charged
+    UNION ALL SELECT run_id, id, 4, 'updated' FROM o WHERE charged
+    UNION ALL SELECT run_id, id, CASE WHEN charged THEN 5 ELSE 2 END, 'sent' FROM o WHERE outcome = 'sent'
+    UNION ALL SELECT run_id, id, 2 + CASE WHEN charged THEN 3 ELSE 0 END + CASE WHEN outcome = 'sent' THEN 1 ELSE 0 END,
+                     'done' FROM o
+)
+SELECT run_id, id, CAST(step AS INTEGER) AS step, event, '15.01.2024 00:00:00' AS logged_at FROM e"""
+)
+
+# The replayed series stated per subscriber: in as_of order, a sendable reminder
+# repeats an earlier one with the same lead (duplicate), and an unchecked
+# subscriber is charged at its first due run that is not a duplicate.
+SERIES_CTE = """s AS (SELECT DISTINCT * FROM subscribers),
+v AS (
+    SELECT email_key, bool_and(verdict) AS verdict
+    FROM (SELECT lower(email) AS email_key, verdict, answered_at,
+                 MAX(answered_at) OVER (PARTITION BY lower(email)) AS latest
+          FROM address_checks WHERE verdict IS NOT NULL) t
+    WHERE answered_at = latest GROUP BY email_key
+),
+rd AS (
+    SELECT r.run_id, r.as_of, s.*,
+           CAST(CASE WHEN s.validts - r.as_of BETWEEN 1 AND 86400 THEN 1 ELSE 3 END AS INTEGER) AS lead_days
+    FROM campaign_runs r JOIN s
+      ON s.validts - r.as_of BETWEEN 1 AND 86400 OR s.validts - r.as_of BETWEEN 172800 AND 259200
+),
+x AS (
+    SELECT rd.*, CASE WHEN NOT rd.checked AND rd.email IS NOT NULL THEN v.verdict END AS vv
+    FROM rd LEFT JOIN v ON v.email_key = lower(rd.email)
+),
+y AS (
+    SELECT x.*,
+           email IS NOT NULL AND COALESCE(CASE WHEN checked THEN valid ELSE vv END, false)
+             AND COUNT(*) OVER (PARTITION BY id, lead_days ORDER BY as_of, run_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 AS dup
+    FROM x
+),
+z AS (
+    SELECT y.*,
+           COALESCE(SUM(CASE WHEN NOT dup THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY as_of, run_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev_live
+    FROM y
+),
+so AS (
+    SELECT run_id, as_of, id, username, email, validts, lead_days,
+           (NOT checked AND email IS NOT NULL AND vv IS NOT NULL AND NOT dup AND prev_live = 0) AS charged,
+           CASE WHEN NOT checked AND email IS NOT NULL AND vv IS NOT NULL AND NOT dup AND prev_live = 0 THEN vv END AS verdict,
+           CASE WHEN email IS NULL THEN 'suppressed'
+                WHEN dup THEN 'duplicate'
+                WHEN checked THEN CASE WHEN valid THEN 'sent' ELSE 'suppressed' END
+                WHEN vv IS NULL THEN 'unverified'
+                WHEN vv THEN 'sent' ELSE 'suppressed' END AS outcome
+    FROM z
+)"""
+
+DAILY_CAMPAIGN_SERIES_SQL = "WITH " + SERIES_CTE + " SELECT run_id, id, lead_days, charged, verdict, outcome FROM so"
+
+SERIES_OUTBOX_SQL = (
+    "WITH "
+    + SERIES_CTE
+    + """
+SELECT run_id, id, validts, lead_days, 'info@website.com' AS sender, email AS recipient,
+       username || ', your subscription is expiring soon' AS text
+FROM so WHERE outcome = 'sent'"""
+)
+
+SERIES_SUBSCRIBER_SNAPSHOT_SQL = (
+    "WITH "
+    + SERIES_CTE
+    + """,
+c AS (SELECT id, verdict FROM so WHERE charged)
+SELECT s.id, s.username, s.validts, s.confirmed,
+       s.checked OR c.id IS NOT NULL AS checked,
+       CASE WHEN c.id IS NOT NULL THEN c.verdict ELSE s.valid END AS valid,
+       s.email
+FROM s LEFT JOIN c USING (id)"""
+)
+
+VERIFICATION_SPEND_SQL = (
+    "WITH "
+    + SERIES_CTE
+    + """,
+c AS (SELECT run_id, COUNT(*) FILTER (WHERE charged) AS checks FROM so GROUP BY run_id)
+SELECT r.run_id, CAST(COALESCE(c.checks, 0) AS BIGINT) AS checks, CAST(COALESCE(c.checks, 0) AS BIGINT) AS spent
+FROM campaign_runs r LEFT JOIN c USING (run_id)"""
+)
+
+SERIES_OUTCOME_SUMMARY_SQL = (
+    "WITH "
+    + SERIES_CTE
+    + """,
+c AS (
+    SELECT run_id, COUNT(*) AS due,
+           COUNT(*) FILTER (WHERE outcome = 'sent') AS sent,
+           COUNT(*) FILTER (WHERE outcome = 'suppressed') AS suppressed,
+           COUNT(*) FILTER (WHERE outcome = 'unverified') AS unverified,
+           COUNT(*) FILTER (WHERE outcome = 'duplicate') AS duplicate
+    FROM so GROUP BY run_id
+)
+SELECT r.run_id, CAST(COALESCE(due, 0) AS BIGINT), CAST(COALESCE(sent, 0) AS BIGINT),
+       CAST(COALESCE(suppressed, 0) AS BIGINT), CAST(COALESCE(unverified, 0) AS BIGINT),
+       CAST(COALESCE(duplicate, 0) AS BIGINT)
+FROM campaign_runs r LEFT JOIN c USING (run_id)"""
+)

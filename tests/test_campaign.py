@@ -60,3 +60,28 @@ def test_series_stopped_midway_resumes_to_the_same_result(spark, mid_dir, tmp_pa
     cols = ["run_id", "id", "lead_days", "charged", "verdict", "outcome"]
     assert sorted(map(tuple, resumed.outcomes.select(*cols).collect())) == sorted(map(tuple, fresh.outcomes.select(*cols).collect()))
     assert sorted(map(tuple, resumed.subscribers.collect())) == sorted(map(tuple, fresh.subscribers.select(*resumed.subscribers.columns).collect()))
+
+
+SERIES_SQL = [
+    ("audit_log", plans.audit_log, plans.AUDIT_LOG_SQL),
+    ("daily_campaign_series", plans.daily_campaign_series, plans.DAILY_CAMPAIGN_SERIES_SQL),
+    ("series_outbox", plans.series_outbox, plans.SERIES_OUTBOX_SQL),
+    ("series_subscriber_snapshot", plans.series_subscriber_snapshot, plans.SERIES_SUBSCRIBER_SNAPSHOT_SQL),
+    ("verification_spend", plans.verification_spend, plans.VERIFICATION_SPEND_SQL),
+    ("series_outcome_summary", plans.series_outcome_summary, plans.SERIES_OUTCOME_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SERIES_SQL, ids=[c[0] for c in SERIES_SQL])
+@pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])
+def test_series_jobs_match_sql(spark, request, where, name, job, sql):
+    data_dir = request.getfixturevalue(where)
+    assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_series_sql_matches_run_by_run_model(mid_dir):
+    from tests.conftest import duck_rows
+
+    want, _ = simulate(mid_dir)
+    got = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in duck_rows(plans.DAILY_CAMPAIGN_SERIES_SQL, mid_dir)}
+    assert got == want
