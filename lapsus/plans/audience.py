@@ -176,8 +176,9 @@ agg AS (
     FROM rd GROUP BY run_id
 )
 SELECT r.run_id, r.as_of,
-       CAST(COALESCE(due, 0) AS BIGINT), CAST(COALESCE(due_1d, 0) AS BIGINT), CAST(COALESCE(due_3d, 0) AS BIGINT),
-       CAST(COALESCE(ready, 0) AS BIGINT), CAST(COALESCE(to_verify, 0) AS BIGINT),
+       CAST(COALESCE(due, 0) AS BIGINT) AS due, CAST(COALESCE(due_1d, 0) AS BIGINT) AS due_1d,
+       CAST(COALESCE(due_3d, 0) AS BIGINT) AS due_3d, CAST(COALESCE(ready, 0) AS BIGINT) AS ready,
+       CAST(COALESCE(to_verify, 0) AS BIGINT) AS to_verify,
        CAST(LEAST(COALESCE(due, 0) // 150 + 1, 2000) AS BIGINT) AS batch_size
 FROM campaign_runs r LEFT JOIN agg USING (run_id)"""
 )

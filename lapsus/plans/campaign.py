@@ -333,8 +333,8 @@ c AS (
            COUNT(*) FILTER (WHERE outcome = 'duplicate') AS duplicate
     FROM so GROUP BY run_id
 )
-SELECT r.run_id, CAST(COALESCE(due, 0) AS BIGINT), CAST(COALESCE(sent, 0) AS BIGINT),
-       CAST(COALESCE(suppressed, 0) AS BIGINT), CAST(COALESCE(unverified, 0) AS BIGINT),
-       CAST(COALESCE(duplicate, 0) AS BIGINT)
+SELECT r.run_id, CAST(COALESCE(due, 0) AS BIGINT) AS due, CAST(COALESCE(sent, 0) AS BIGINT) AS sent,
+       CAST(COALESCE(suppressed, 0) AS BIGINT) AS suppressed, CAST(COALESCE(unverified, 0) AS BIGINT) AS unverified,
+       CAST(COALESCE(duplicate, 0) AS BIGINT) AS duplicate
 FROM campaign_runs r LEFT JOIN c USING (run_id)"""
 )
