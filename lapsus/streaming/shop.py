@@ -23,22 +23,27 @@ def stream_payment_stats(
 ) -> DataFrame:
     """Per-user payment totals and failures as payments stream in (orders are a fixed table).
 
-    A stream-static join attaches each payment's user, and a streaming aggregate
-    by ``user_id`` keeps the totals in the checkpointed state; updated totals are
-    appended per micro-batch and the newest per user is current.
+    The stream keeps one state row per order (payments and failures), a
+    streaming aggregate that combines map-side, so an order with a retry storm
+    of payments never skews a micro-batch (adaptive skew handling does not run
+    inside streams). Changed order states are appended per micro-batch; the
+    per-user totals roll the newest state of each existing order up to its user.
     """
     work = out_dir or new_work_dir(spark, "stream_payment_stats")
-    orders = read_table(spark, data_dir, "shop_orders").select(F.col("id").alias("order_id"), "user_id")
     payments = stream_table(spark, data_dir, "payments", max_files_per_trigger)
-    stats = (
-        payments.join(orders, "order_id", "inner")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("total_payments"), F.count_if(payment_fails("status")).alias("failed_payments"))
+    per_order = payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(payment_fails("status")).alias("failures")
     )
-    log = os.path.join(work, "totals")
-    writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
+    log = os.path.join(work, "orders")
+    writer = per_order.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
     start(writer, wait, os.path.join(work, "checkpoint"))
-    return latest_per_key(spark.read.parquet(log), ["user_id"]).select("user_id", "total_payments", "failed_payments")
+    orders = read_table(spark, data_dir, "shop_orders").select(F.col("id").alias("order_id"), "user_id")
+    state = latest_per_key(spark.read.parquet(log), ["order_id"])
+    return (
+        state.join(orders, "order_id", "inner")
+        .groupBy("user_id")
+        .agg(F.sum("payments").cast("long").alias("total_payments"), F.sum("failures").cast("long").alias("failed_payments"))
+    )
 
 
 def stream_reliable_customers(

@@ -2,6 +2,7 @@ import pytest
 
 from lapsus.plans import audience as plans
 from lapsus.plans import verification as vplans
+from lapsus.plans.audience import due_subscribers
 from tests.conftest import assert_same_rows, duck_rows
 
 EXACT = [
@@ -39,3 +40,25 @@ def test_estimated_cost_within_five_percent(spark, mid_dir):
     assert got.keys() == want.keys()
     for run, exact in want.items():
         assert abs(got[run] - exact) <= 0.05 * exact
+
+
+def test_function_verifier_is_called_once_per_address(spark, mid_dir, tmp_path):
+    import pandas as pd
+
+    from lapsus.operators import verification as ops
+
+    worklist = ops.verification_worklist(due_subscribers(spark, mid_dir))
+    calls = spark.sparkContext.accumulator(0)
+
+    def verifier(addresses: pd.Series) -> pd.Series:
+        calls.add(len(addresses))
+        return addresses.str[0] < "m"
+
+    answers = ops.verify_addresses(worklist, verifier, str(tmp_path / "answers"), parallel_calls=4)
+    n = worklist.count()
+    assert answers.count() == n and calls.value == n
+    answers.collect()
+    answers.count()
+    assert calls.value == n
+    got = {r["email_key"]: r["verdict"] for r in answers.collect()}
+    assert all(v == (k[0] < "m") for k, v in got.items())
