@@ -46,15 +46,14 @@ def start(writer, wait: bool, checkpoint: str, processing_time: str = "10 second
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``path``, replacing only that batch's own
-    partition when a batch is replayed after a restart."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Append one micro-batch's rows under ``path``, tagged with ``batch_id``.
+
+    Nothing is ever overwritten. A batch replayed after a restart re-reads the
+    same input offsets and appends the same rows again under the same
+    ``batch_id``; readers take one row per key (``latest_per_key``) or distinct
+    rows, so the repeat is harmless.
+    """
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
