@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsus.functions.columns import is_success, payment_fails
+from lapsus.operators.joins import salted_join
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -29,13 +30,13 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
 def payments_with_user(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Every payment whose order exists, with the order's ``user_id``.
 
-    A row-level many-to-one join. The hot order's payments land in one shuffle
-    partition; adaptive execution splits that partition (skew join) and
-    replicates the single matching order row to each piece.
+    A row-level many-to-one join, so a retry storm on one order cannot be
+    pre-aggregated away: the hot orders are salted (``salted_join``), spreading
+    their payments over all shuffle partitions.
     """
     o = orders.select(F.col("id").alias("_order_id"), "user_id")
-    return payments.join(o, payments["order_id"] == o["_order_id"], "inner").select(
-        payments["id"], "order_id", "user_id", payments["amount"], "pay_system", "status"
+    return salted_join(payments, o, "order_id", "_order_id").select(
+        "id", "order_id", "user_id", "amount", "pay_system", "status"
     )
 
 

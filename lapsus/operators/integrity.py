@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsus.functions.columns import text_key
+from lapsus.operators.joins import salted_join
 
 ALLOWED_STATUSES = ["success", "failed", "pending"]  # payment statuses, compared ignoring case
 
@@ -129,9 +130,9 @@ def check_columns(df: DataFrame, table: str, rules: list[tuple[str, str, object]
 
 
 def check_foreign_keys(child: DataFrame, parent: DataFrame, child_table: str, child_key: str, parent_key: str = "id") -> DataFrame:
-    """Child rows whose key names no parent row."""
-    parents = parent.select(F.col(parent_key).alias(child_key))
-    orphans = child.join(parents, child_key, "left_anti")
+    """Child rows whose key names no parent row (hot keys salted)."""
+    parents = parent.select(F.col(parent_key).alias("_parent_key"))
+    orphans = salted_join(child.select("id", child_key), parents, child_key, "_parent_key", "left_anti")
     return _violation(orphans, child_table, "foreign_key", child_key)
 
 
@@ -177,8 +178,8 @@ def erasure_targets(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 def cascade_targets(targets: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every row a cascading delete of ``targets`` removes: ``(table_name, id)``."""
     gone_orders = orders.select("id", "user_id").join(targets.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    gone_payments = payments.select("id", "order_id").join(
-        gone_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"
+    gone_payments = salted_join(
+        payments.select("id", "order_id"), gone_orders.select(F.col("id").alias("_gone")), "order_id", "_gone", "left_semi"
     )
     return (
         targets.select(F.lit("accounts").alias("table_name"), "id")
@@ -202,8 +203,7 @@ def erasure_impact(requests: DataFrame, accounts: DataFrame, orders: DataFrame,
     targets = with_flag.where(F.col("_exists")).select(F.col("account_id").alias("user_id"))
     their_orders = orders.select(F.col("id").alias("order_id"), "user_id").join(targets, "user_id", "left_semi")
     paid = (
-        payments.select("order_id")
-        .join(their_orders.select("order_id"), "order_id", "left_semi")
+        salted_join(payments.select("id", "order_id"), their_orders.select(F.col("order_id").alias("_o")), "order_id", "_o", "left_semi")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("_p"))
     )

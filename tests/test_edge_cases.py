@@ -139,3 +139,16 @@ def test_keys_collide_ignoring_case_and_nulls_never_collide(spark):
     assert keys == {("id", 4), ("email", 1), ("email", 2)}
     cols = {(r["rule"], r["column_name"], r["id"]) for r in integrity.check_columns(subs, "subscribers").collect()}
     assert cols == {("not_null", "email", 3), ("not_null", "email", 4), ("max_length", "username", 5)}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from lapsus.operators.joins import hot_keys, salted_join
+
+    # one made-up key holds a third of the child rows
+    child = spark.range(0, 30000).select(F.col("id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 500).alias("k"))
+    parent = spark.range(0, 400).select(F.col("id").alias("pk"), (F.col("id") * 10).alias("v"))
+    assert 7 in hot_keys(child, "k")
+    for how in ["inner", "left", "left_semi", "left_anti"]:
+        plain = child.join(parent, child["k"] == parent["pk"], how)
+        salted = salted_join(child, parent, "k", "pk", how)
+        assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect())), how
