@@ -145,7 +145,7 @@ def append_signups(signups: DataFrame, subscribers: DataFrame) -> tuple[DataFram
     with ``(batch_id, line_no)``; NULL flags become false. ``rejections``: one
     row per rejected batch with its row count and offending rows.
     """
-    rows = intrinsic_offences(signups, subscribers)
+    rows = checkpointed(intrinsic_offences(signups, subscribers))  # read by every step below
     decisions = decide_batches(rows)
     late = blocked_rows(rows, decisions).withColumn("_late", F.lit(True))
     judged = rows.join(late, ["batch_id", "line_no"], "left").withColumn(
