@@ -152,3 +152,13 @@ def apply_verdicts(subscribers: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.when(hit, F.col("_verdict")).otherwise(F.col("valid")).alias("valid"),
         "email",
     )
+
+
+def verification_backlog(active: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per unanswered address of active unchecked subscribers: how many hold it and
+    the earliest end of their subscriptions."""
+    pending = needs_verification(active).withColumn("email_key", text_key("email"))
+    unanswered = pending.join(verdicts.select("email_key"), "email_key", "left_anti")
+    return unanswered.groupBy("email_key").agg(
+        F.count_distinct("id").alias("subscribers"), F.min("validts").alias("first_expiry")
+    )

@@ -338,3 +338,24 @@ SELECT r.run_id, CAST(COALESCE(due, 0) AS BIGINT) AS due, CAST(COALESCE(sent, 0)
        CAST(COALESCE(duplicate, 0) AS BIGINT) AS duplicate
 FROM campaign_runs r LEFT JOIN c USING (run_id)"""
 )
+
+
+def lifetime_verification_spend(
+    spark: SparkSession, data_dir: str, unit_cost: int = 1, out_dir: str | None = None
+) -> DataFrame:
+    """One row: the runs, checks charged and money spent over the whole replayed series."""
+    per_run = verification_spend(spark, data_dir, unit_cost, out_dir)
+    return per_run.agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.sum("checks"), F.lit(0)).cast("long").alias("checks"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("long").alias("spent"),
+    )
+
+
+LIFETIME_VERIFICATION_SPEND_SQL = (
+    "WITH p AS ("
+    + VERIFICATION_SPEND_SQL
+    + """)
+SELECT COUNT(*) AS runs, CAST(COALESCE(SUM(checks), 0) AS BIGINT) AS checks, CAST(COALESCE(SUM(spent), 0) AS BIGINT) AS spent
+FROM p"""
+)

@@ -169,3 +169,28 @@ SELECT s.id, s.username, s.validts, s.confirmed,
 FROM s LEFT JOIN v ON v.email_key = lower(s.email)"""
 )
 
+
+
+def verification_backlog(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Addresses of active, unchecked subscribers that the verifier has never answered.
+
+    These are the paid checks still ahead: one row per address (compared
+    ignoring case) with the number of such subscribers and the earliest end of
+    their subscriptions, which is when the first reminder will need the answer.
+    """
+    subs = audience.active_subscriptions(read_table(spark, data_dir, "subscribers"), as_of)
+    return ops.verification_backlog(subs, _verdicts(spark, data_dir))
+
+
+VERIFICATION_BACKLOG_SQL = (
+    "WITH "
+    + SUBSCRIBERS_CTE
+    + ", "
+    + VERDICTS_CTE
+    + """
+SELECT lower(s.email) AS email_key, COUNT(DISTINCT s.id) AS subscribers, MIN(s.validts) AS first_expiry
+FROM s
+WHERE s.validts > 1705276800 AND NOT s.checked AND s.email IS NOT NULL
+  AND lower(s.email) NOT IN (SELECT email_key FROM v)
+GROUP BY 1"""
+)

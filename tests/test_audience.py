@@ -24,6 +24,7 @@ EXACT = [
     ("verdict_conflicts", vplans.verdict_conflicts, vplans.VERDICT_CONFLICTS_SQL),
     ("daily_verifier_summary", vplans.daily_verifier_summary, vplans.DAILY_VERIFIER_SUMMARY_SQL),
     ("apply_verdicts", vplans.apply_verdicts, vplans.APPLY_VERDICTS_SQL),
+    ("verification_backlog", vplans.verification_backlog, vplans.VERIFICATION_BACKLOG_SQL),
 ]
 
 

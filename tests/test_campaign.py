@@ -69,6 +69,7 @@ SERIES_SQL = [
     ("series_subscriber_snapshot", plans.series_subscriber_snapshot, plans.SERIES_SUBSCRIBER_SNAPSHOT_SQL),
     ("verification_spend", plans.verification_spend, plans.VERIFICATION_SPEND_SQL),
     ("series_outcome_summary", plans.series_outcome_summary, plans.SERIES_OUTCOME_SUMMARY_SQL),
+    ("lifetime_verification_spend", plans.lifetime_verification_spend, plans.LIFETIME_VERIFICATION_SPEND_SQL),
 ]
 
 
