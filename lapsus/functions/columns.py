@@ -124,3 +124,24 @@ def encode_job(*cols: Column | str) -> Column:
 def job_from_json(payload: Column | str, schema) -> Column:
     """Parse a JSON job payload against ``schema``; undecodable text gives NULL fields."""
     return F.from_json(_col(payload), schema, {"mode": "PERMISSIVE"})
+
+
+def answer_rank(answered_at: Column | str, verdict: Column | str) -> Column:
+    """One 64-bit number ordering answers by time, a false answer above a true one
+    at the same time: ``2 * micros + (NOT verdict)``.
+
+    ``max`` of it is the answer that applies (latest; false on a tie) and is a
+    fixed-width aggregate, so Spark runs it as a hash aggregate.
+    """
+    rejected = (~_col(verdict)).cast("long")
+    return F.unix_micros(_col(answered_at)) * F.lit(2) + rejected
+
+
+def rank_verdict(rank: Column | str) -> Column:
+    """The verdict encoded in an ``answer_rank``."""
+    return _col(rank).bitwiseAND(F.lit(1)) == F.lit(0)
+
+
+def rank_time(rank: Column | str) -> Column:
+    """The answer time encoded in an ``answer_rank``."""
+    return F.timestamp_micros(F.shiftright(_col(rank), 1))

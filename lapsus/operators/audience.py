@@ -142,18 +142,31 @@ def estimated_verification_cost(due_pairs: DataFrame, runs: DataFrame, unit_cost
     return out.select("run_id", approx.alias("approx_addresses"), (approx * F.lit(unit_cost)).cast("double").alias("approx_cost"))
 
 
-def repeat_reminders(due_pairs: DataFrame) -> DataFrame:
-    """(id, lead_days) pairs due in two or more runs, with the first and last run."""
-    return (
-        due_pairs.groupBy("id", "lead_days")
+def repeat_reminders(due_pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """(id, lead_days) pairs due in two or more runs, with the first and last run.
+
+    Runs are numbered by ``(as_of, run_id)`` on the small runs table, so the
+    per-pair aggregate only takes the minimum and maximum of a number (a hash
+    aggregate) and the two run ids are looked up afterwards.
+    """
+    from pyspark.sql import Window
+
+    numbered = runs.select("run_id", F.row_number().over(Window.orderBy("as_of", "run_id")).alias("_no"))
+    lookup = broadcast_if_small(numbered)
+    pairs = due_pairs.join(lookup, "run_id", "inner")
+    agg = (
+        pairs.groupBy("id", "lead_days")
         .agg(
-            F.first("validts").alias("validts"),
+            F.max("validts").alias("validts"),
             F.count(F.lit(1)).alias("runs"),
-            F.min_by("run_id", "as_of").alias("first_run"),
-            F.max_by("run_id", "as_of").alias("last_run"),
+            F.min("_no").alias("_first"),
+            F.max("_no").alias("_last"),
         )
         .where(F.col("runs") >= 2)
     )
+    first = lookup.select(F.col("_no").alias("_first"), F.col("run_id").alias("first_run"))
+    last = lookup.select(F.col("_no").alias("_last"), F.col("run_id").alias("last_run"))
+    return agg.join(first, "_first").join(last, "_last").drop("_first", "_last")
 
 
 def expiry_calendar(subscribers: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ An address is compared ignoring case (Unicode lower case, white space kept).
 The verifier may answer an address several times and disagree with itself; the
 answer that applies is the latest non-NULL one, and a tie at the latest time
 between true and false gives false. This is one hash aggregate per address:
-``max(struct(answered_at, NOT verdict))`` picks the latest time and, among
-equal times, prefers a false answer. It merges map-side, so an address with a
-huge number of answers costs nothing extra.
+the maximum of ``(answered_at, NOT verdict)`` picks the latest time and, among
+equal times, prefers a false answer; it is encoded as one 64-bit number
+(``answer_rank``) so the aggregate is a fixed-width hash aggregate that merges
+map-side, and an address with a huge number of answers costs nothing extra.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsus.functions.columns import text_key
+from lapsus.functions.columns import answer_rank, rank_time, rank_verdict, text_key
 from lapsus.sources.tables import write_snapshot
 
 VerdictFn = Callable[[pd.Series], pd.Series]
@@ -26,23 +27,16 @@ VerdictFn = Callable[[pd.Series], pd.Series]
 
 def current_verdicts(checks: DataFrame) -> DataFrame:
     """One row per answered address: ``email_key, verdict, answered_at, answers``."""
-    latest = F.max(F.struct(F.col("answered_at"), (~F.col("verdict")).alias("rejected")))
     return (
         checks.where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
         .groupBy(text_key("email").alias("email_key"))
-        .agg(latest.alias("_latest"), F.count_distinct("check_id").alias("answers"))
-        .select(
-            "email_key",
-            (~F.col("_latest.rejected")).alias("verdict"),
-            F.col("_latest.answered_at").alias("answered_at"),
-            "answers",
-        )
+        .agg(F.max(answer_rank("answered_at", "verdict")).alias("_rank"), F.count_distinct("check_id").alias("answers"))
+        .select("email_key", rank_verdict("_rank").alias("verdict"), rank_time("_rank").alias("answered_at"), "answers")
     )
 
 
 def verdict_conflicts(checks: DataFrame) -> DataFrame:
     """Addresses with both a true and a false answer, and the answer that applies."""
-    latest = F.max(F.struct(F.col("answered_at"), (~F.col("verdict")).alias("rejected")))
     return (
         checks.distinct()
         .where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
@@ -50,10 +44,10 @@ def verdict_conflicts(checks: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("verdict")).alias("true_answers"),
             F.count_if(~F.col("verdict")).alias("false_answers"),
-            latest.alias("_latest"),
+            F.max(answer_rank("answered_at", "verdict")).alias("_rank"),
         )
         .where((F.col("true_answers") > 0) & (F.col("false_answers") > 0))
-        .select("email_key", "true_answers", "false_answers", (~F.col("_latest.rejected")).alias("verdict"))
+        .select("email_key", "true_answers", "false_answers", rank_verdict("_rank").alias("verdict"))
     )
 
 

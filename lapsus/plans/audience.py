@@ -186,8 +186,8 @@ FROM campaign_runs r LEFT JOIN agg USING (run_id)"""
 
 def repeat_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers due with the same lead in two or more campaign runs."""
-    pairs, _ = _due_per_run(spark, data_dir)
-    return ops.repeat_reminders(pairs).select("id", "lead_days", "validts", "runs", "first_run", "last_run")
+    pairs, runs = _due_per_run(spark, data_dir)
+    return ops.repeat_reminders(pairs, runs).select("id", "lead_days", "validts", "runs", "first_run", "last_run")
 
 
 REPEAT_REMINDERS_SQL = (

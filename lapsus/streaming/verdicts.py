@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsus.functions.columns import text_key
+from lapsus.functions.columns import answer_rank, rank_verdict, text_key
 from lapsus.operators.audience import SUBSCRIBER_COLUMNS, distinct_subscribers
 from lapsus.operators.verification import apply_verdicts
 from lapsus.plans.verification import APPLY_VERDICTS_SQL
@@ -25,8 +25,8 @@ def stream_apply_verdicts(
 ) -> DataFrame:
     """Upsert the subscriber table by id as verifier answers stream in, late and out of order.
 
-    The latest answer per address is a streaming ``max(struct(answered_at, NOT
-    verdict))`` kept in the checkpointed state, so an answer arriving late with
+    The latest answer per address is a streaming maximum of ``answer_rank``
+    (time, then false over true) kept in the checkpointed state, so an answer arriving late with
     an older ``answered_at`` never overrides a newer one, and a tie prefers
     false. Each micro-batch re-derives only the subscribers of the addresses
     whose verdict changed and appends them to an upsert log (by ``batch_id``);
@@ -38,8 +38,8 @@ def stream_apply_verdicts(
     latest = (
         checks.where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
         .groupBy(text_key("email").alias("email_key"))
-        .agg(F.max(F.struct(F.col("answered_at"), (~F.col("verdict")).alias("rejected"))).alias("_latest"))
-        .select("email_key", (~F.col("_latest.rejected")).alias("verdict"))
+        .agg(F.max(answer_rank("answered_at", "verdict")).alias("_rank"))
+        .select("email_key", rank_verdict("_rank").alias("verdict"))
     )
     log = os.path.join(work, "upserts")
 
