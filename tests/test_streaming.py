@@ -83,3 +83,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, mid_dir, name, job, sql
 @pytest.mark.parametrize("name,job,sql", CASES[:1] + CASES[4:5], ids=["stream_decode_jobs", "stream_payment_stats"])
 def test_stream_on_single_file_tables(spark, mid_dir, name, job, sql, tmp_path):
     assert_same_rows(job(spark, mid_dir, out_dir=str(tmp_path / "out")), sql, mid_dir)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_stream_on_odd_rows(spark, odd_dir, name, job, sql, tmp_path):
+    assert_same_rows(job(spark, odd_dir, out_dir=str(tmp_path / "out")), sql, odd_dir)
