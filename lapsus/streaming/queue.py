@@ -26,10 +26,11 @@ def _distinct_stream(messages: DataFrame, dedupe_horizon: str | None) -> DataFra
     horizon behind the newest ``published_at`` is evicted, and messages arriving
     later than that are dropped: only for sources that deliver in publish order.
     """
-    m = messages.select(*qops.MESSAGE_COLUMNS)
+    m = messages.select(*qops.MESSAGE_COLUMNS).withColumn("_digest", F.sha2(F.col("payload"), 256))
     if dedupe_horizon:
         m = m.withWatermark("published_at", dedupe_horizon)
-    return m.dropDuplicates(qops.MESSAGE_COLUMNS)
+    # the state keeps a 32-byte digest per message instead of the payload text
+    return m.dropDuplicates(["run_id", "published_at", "_digest"]).drop("_digest")
 
 
 def stream_decode_jobs(
@@ -130,12 +131,23 @@ def _send_new(batch: DataFrame, outbox_path: str, batch_id: int) -> None:
         candidates.unpersist()
 
 
+def _quarantine_new(bad: DataFrame, path: str, batch_id: int) -> None:
+    """Store the batch's undecodable messages that are not stored yet, once each."""
+    rows = bad.select(*qops.MESSAGE_COLUMNS, "reason").distinct()
+    try:
+        stored = bad.sparkSession.read.parquet(path).select(*qops.MESSAGE_COLUMNS)
+    except AnalysisException:  # nothing quarantined yet
+        stored = None
+    if stored is not None:
+        rows = rows.join(stored, qops.MESSAGE_COLUMNS, "left_anti")
+    append_batch(rows, path, batch_id)
+
+
 def process_reminder_jobs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int = 1,
-    dedupe_horizon: str | None = None,
     wait: bool = False,
 ) -> DataFrame:
     """The reminder worker as a stream: decode jobs, verify unchecked addresses, send once.
@@ -143,7 +155,9 @@ def process_reminder_jobs(
     One streaming query reads the queue; each micro-batch writes its undecodable
     messages with the reason to ``<out_dir>/quarantine`` and its new reminders
     to ``<out_dir>/outbox`` (one message per reminder key), with progress in
-    ``<out_dir>/checkpoint``. The verifier's answers are stored once at the
+    ``<out_dir>/checkpoint``. The worker keeps no per-message state: a repeated
+    job is harmless because the outbox skips keys already sent, and repeated
+    bad messages are skipped against the stored quarantine. The verifier's answers are stored once at the
     first start. With ``wait`` the query keeps polling for new jobs and is
     returned running; otherwise it stops once the queue is drained and the
     outbox is returned.
@@ -153,7 +167,8 @@ def process_reminder_jobs(
         verification.current_verdicts(read_table(spark, data_dir, "address_checks")), os.path.join(work, "verdicts")
     )
     runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
-    parsed = qops.parse_messages(_distinct_stream(stream_table(spark, data_dir, "queue_messages", max_files_per_trigger), dedupe_horizon))
+    messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger).select(*qops.MESSAGE_COLUMNS)
+    parsed = qops.parse_messages(messages)
     quarantine_path = os.path.join(work, "quarantine")
     outbox_path = os.path.join(work, "outbox")
     v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
@@ -164,7 +179,7 @@ def process_reminder_jobs(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_batch(batch.where(F.col("reason").isNotNull()).select(*qops.MESSAGE_COLUMNS, "reason"), quarantine_path, batch_id)
+            _quarantine_new(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
             jobs = batch.where(F.col("reason").isNull()).drop("reason")
             due = jobs.join(runs, "run_id", "inner").where(due_condition(F.col("validts"), F.col("as_of")))
             due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of")))
