@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsus.functions.columns import is_success, payment_fails
+from lapsus.functions.columns import is_success, payment_fails, safe_ratio
 from lapsus.operators.joins import salted_join
 
 
@@ -142,8 +142,8 @@ def customer_scorecard(
         "unpaid_orders",
         "total_payments",
         "failed_payments",
-        F.try_divide(F.col("paid_orders").cast("double"), F.nullif(F.col("unpaid_orders"), F.lit(0)).cast("double")).alias("paid_ratio"),
-        F.try_divide(F.col("failed_payments").cast("double"), F.nullif(F.col("total_payments"), F.lit(0)).cast("double")).alias("failed_share"),
+        safe_ratio("paid_orders", "unpaid_orders").alias("paid_ratio"),
+        safe_ratio("failed_payments", "total_payments").alias("failed_share"),
         reliable_condition(min_paid_ratio, max_failed_share).alias("reliable"),
         "orders",
     )

@@ -59,3 +59,12 @@ def test_published_jobs_round_trip(spark, mid_dir, tmp_path):
     cols = ["run_id", "id", "username", "validts", "confirmed", "checked", "valid", "email", "lead_days"]
     assert normalize(map(tuple, got.select(*cols).collect())) == normalize(map(tuple, want.collect()))
     assert got.count() == sent.count()
+
+
+def test_scale_conf_sizes_partitions():
+    from lapsus.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, "/shared/cp")
+    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert conf["spark.sql.session.timeZone"] == "UTC"
+    assert scale_conf(10 * 1024**2, "/shared/cp")["spark.sql.shuffle.partitions"] == "200"
