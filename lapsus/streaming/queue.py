@@ -15,7 +15,7 @@ from lapsus.operators.joins import broadcast_if_small
 from lapsus.plans.queue import DECODE_JOBS_SQL, DECODED_CTE
 from lapsus.plans.verification import VERDICTS_CTE
 from lapsus.sources.tables import new_work_dir, read_table, stored_once
-from lapsus.streaming.sources import append_batch, latest_per_key, start, stream_table
+from lapsus.streaming.sources import append_batch, bucketed_once, latest_per_key, rows_for_keys, start, stream_table
 
 
 def _distinct_stream(messages: DataFrame, dedupe_horizon: str | None) -> DataFrame:
@@ -163,15 +163,16 @@ def process_reminder_jobs(
     outbox is returned.
     """
     work = out_dir or new_work_dir(spark, "process_reminder_jobs")
-    verdicts = stored_once(
-        verification.current_verdicts(read_table(spark, data_dir, "address_checks")), os.path.join(work, "verdicts")
+    verdicts = bucketed_once(
+        verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key", "verdict"),
+        F.col("email_key"),
+        os.path.join(work, "verdicts"),
     )
     runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
     messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger).select(*qops.MESSAGE_COLUMNS)
     parsed = qops.parse_messages(messages)
     quarantine_path = os.path.join(work, "quarantine")
     outbox_path = os.path.join(work, "outbox")
-    v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
     deliverable = F.coalesce(F.length("email") > 0, F.lit(False)) & F.coalesce(
         (F.col("checked") & F.col("valid")) | (~F.col("checked") & F.col("_verdict")), F.lit(False)
     )
@@ -182,8 +183,12 @@ def process_reminder_jobs(
             _quarantine_new(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
             jobs = batch.where(F.col("reason").isNull()).drop("reason")
             due = jobs.join(runs, "run_id", "inner").where(due_condition(F.col("validts"), F.col("as_of")))
-            due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of")))
-            due = due.join(v, text_key(due["email"]) == v["_key"], "left")
+            due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of"))).withColumn(
+                "_key", text_key("email")
+            )
+            answers = rows_for_keys(verdicts, due.where(F.col("_key").isNotNull()), "_key")
+            v = answers.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
+            due = due.join(v, "_key", "left")
             _send_new(due.where(deliverable), outbox_path, batch_id)
         finally:
             batch.unpersist()

@@ -60,3 +60,36 @@ def latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row per key of a per-batch delta log (the highest ``batch_id``)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return deltas.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+KEY_BUCKETS = 256  # hash buckets of the static tables micro-batches look up
+
+
+def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
+    """The hash bucket of a lookup key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def bucketed_once(df: DataFrame, key: F.Column, path: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """``df`` stored once at ``path``, partitioned by the hash bucket of ``key``.
+
+    Restarts reuse the stored rows. ``rows_for_keys`` then reads only the buckets
+    a micro-batch needs, so a small batch does not scan the whole table.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        df.withColumn("_bucket", key_bucket(key, buckets)).write.partitionBy("_bucket").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
+def rows_for_keys(table: DataFrame, keys: DataFrame, key_col: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """The rows of a bucketed table whose buckets hold any of ``keys[key_col]``.
+
+    The bucket list has at most ``buckets`` values, so collecting it is bounded;
+    filtering on the partition column prunes the other buckets' files.
+    """
+    wanted = [r["_b"] for r in keys.select(key_bucket(F.col(key_col), buckets).alias("_b")).distinct().collect()]
+    return table.where(F.col("_bucket").isin(wanted)).drop("_bucket")

@@ -12,8 +12,8 @@ from lapsus.functions.columns import answer_rank, rank_verdict, text_key
 from lapsus.operators.audience import SUBSCRIBER_COLUMNS, distinct_subscribers
 from lapsus.operators.verification import apply_verdicts
 from lapsus.plans.verification import APPLY_VERDICTS_SQL
-from lapsus.sources.tables import new_work_dir, read_table, stored_once
-from lapsus.streaming.sources import append_batch, latest_per_key, start, stream_table
+from lapsus.sources.tables import new_work_dir, read_table
+from lapsus.streaming.sources import append_batch, bucketed_once, latest_per_key, rows_for_keys, start, stream_table
 
 
 def stream_apply_verdicts(
@@ -29,11 +29,14 @@ def stream_apply_verdicts(
     (time, then false over true) kept in the checkpointed state, so an answer arriving late with
     an older ``answered_at`` never overrides a newer one, and a tie prefers
     false. Each micro-batch re-derives only the subscribers of the addresses
-    whose verdict changed and appends them to an upsert log (by ``batch_id``);
-    the current table is the base snapshot overlaid with the newest upsert per id.
+    whose verdict changed, reading only the hash buckets of the base snapshot
+    those addresses fall in, and appends them to an upsert log (by
+    ``batch_id``); the current table is the base snapshot overlaid with the
+    newest upsert per id.
     """
     work = out_dir or new_work_dir(spark, "stream_apply_verdicts")
-    base = stored_once(distinct_subscribers(read_table(spark, data_dir, "subscribers")), os.path.join(work, "base"))
+    base_path = os.path.join(work, "base")
+    base = bucketed_once(distinct_subscribers(read_table(spark, data_dir, "subscribers")), text_key("email"), base_path)
     checks = stream_table(spark, data_dir, "address_checks", max_files_per_trigger)
     latest = (
         checks.where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
@@ -44,15 +47,23 @@ def stream_apply_verdicts(
     log = os.path.join(work, "upserts")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        touched = base.join(changed.select(F.col("email_key").alias("_k")), text_key(base["email"]) == F.col("_k"), "left_semi")
-        append_batch(apply_verdicts(touched, changed), log, batch_id)
+        changed = changed.persist()
+        try:
+            candidates = rows_for_keys(base, changed, "email_key")
+            touched = candidates.join(
+                changed.select(F.col("email_key").alias("_k")), text_key(candidates["email"]) == F.col("_k"), "left_semi"
+            )
+            append_batch(apply_verdicts(touched, changed), log, batch_id)
+        finally:
+            changed.unpersist()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
     start(writer, wait, os.path.join(work, "checkpoint"))
     try:
         upserts = latest_per_key(spark.read.parquet(log), ["id"])
     except AnalysisException:  # no verdict has arrived
-        return base
+        return base.drop("_bucket").select(*SUBSCRIBER_COLUMNS)
+    base = base.drop("_bucket")
     merged = base.join(upserts.select("id", *[F.col(c).alias(f"_u_{c}") for c in ("checked", "valid")]), "id", "left")
     return merged.select(
         *[
