@@ -359,3 +359,25 @@ LIFETIME_VERIFICATION_SPEND_SQL = (
 SELECT COUNT(*) AS runs, CAST(COALESCE(SUM(checks), 0) AS BIGINT) AS checks, CAST(COALESCE(SUM(spent), 0) AS BIGINT) AS spent
 FROM p"""
 )
+
+
+def series_audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run of the replayed series and audit event name: the number of events logged."""
+    audit = run_series(spark, data_dir, out_dir).audit
+    return audit.groupBy("run_id", "event").agg(F.count(F.lit(1)).alias("events"))
+
+
+SERIES_AUDIT_SUMMARY_SQL = (
+    "WITH "
+    + SERIES_CTE
+    + """,
+e AS (
+    SELECT run_id, 'processing' AS event, COUNT(*) AS events FROM so GROUP BY run_id
+    UNION ALL SELECT run_id, 'done', COUNT(*) FROM so GROUP BY run_id
+    UNION ALL SELECT run_id, 'checked', COUNT(*) FROM so WHERE charged GROUP BY run_id
+    UNION ALL SELECT run_id, 'charged', COUNT(*) FROM so WHERE charged GROUP BY run_id
+    UNION ALL SELECT run_id, 'updated', COUNT(*) FROM so WHERE charged GROUP BY run_id
+    UNION ALL SELECT run_id, 'sent', COUNT(*) FROM so WHERE outcome = 'sent' GROUP BY run_id
+)
+SELECT run_id, event, events FROM e"""
+)

@@ -70,6 +70,7 @@ SERIES_SQL = [
     ("verification_spend", plans.verification_spend, plans.VERIFICATION_SPEND_SQL),
     ("series_outcome_summary", plans.series_outcome_summary, plans.SERIES_OUTCOME_SUMMARY_SQL),
     ("lifetime_verification_spend", plans.lifetime_verification_spend, plans.LIFETIME_VERIFICATION_SPEND_SQL),
+    ("series_audit_summary", plans.series_audit_summary, plans.SERIES_AUDIT_SUMMARY_SQL),
 ]
 
 
