@@ -14,8 +14,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint files live in shared storage, so later stages survive the loss of
     the executors that computed them.
     """
+    _register_checkpoint_dir(df)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def _register_checkpoint_dir(df: DataFrame) -> None:
+    """Point the context at the session's checkpoint folder if only the SQL conf names it."""
+    from lapsus.sources.tables import checkpoint_root
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))

@@ -100,14 +100,30 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
         spark.sql(ddl.format(db=database))
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints and job output."""
+    """The shared folder the session names for checkpoints and job output.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    session with a ``local`` master that names none gets one scratch folder per
+    process: there the machine is the whole cluster. Any other session must
+    name a shared folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            sc = spark.sparkContext
+            root = sc.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
+            sc = None
+    if not root and sc is not None and sc.master.startswith("local"):
+        import tempfile
+
+        root = _LOCAL_SCRATCH.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="lapsus-local-"))
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: jobs write their "
