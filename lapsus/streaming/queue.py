@@ -163,7 +163,7 @@ def process_reminder_jobs(
     outbox is returned.
     """
     work = out_dir or new_work_dir(spark, "process_reminder_jobs")
-    verdicts = bucketed_once(
+    verdicts, buckets = bucketed_once(
         verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key", "verdict"),
         F.col("email_key"),
         os.path.join(work, "verdicts"),
@@ -186,7 +186,7 @@ def process_reminder_jobs(
             due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of"))).withColumn(
                 "_key", text_key("email")
             )
-            answers = rows_for_keys(verdicts, due.where(F.col("_key").isNotNull()), "_key")
+            answers = rows_for_keys(verdicts, buckets, due.where(F.col("_key").isNotNull()), "_key")
             v = answers.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
             due = due.join(v, "_key", "left")
             _send_new(due.where(deliverable), outbox_path, batch_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,34 +63,52 @@ def latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-KEY_BUCKETS = 256  # hash buckets of the static tables micro-batches look up
+ROWS_PER_BUCKET = 1_000_000  # target rows per hash bucket of a static lookup table
+MAX_BUCKETS = 4096
 
 
-def key_bucket(key: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
+def key_bucket(key: F.Column, buckets: int) -> F.Column:
     """The hash bucket of a lookup key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def bucketed_once(df: DataFrame, key: F.Column, path: str, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """``df`` stored once at ``path``, partitioned by the hash bucket of ``key``.
+def bucketed_once(df: DataFrame, key: F.Column, path: str) -> tuple[DataFrame, int]:
+    """``df`` stored once under ``path``, partitioned by the hash bucket of ``key``;
+    returns the stored table and its bucket count.
 
-    Restarts reuse the stored rows. ``rows_for_keys`` then reads only the buckets
-    a micro-batch needs, so a small batch does not scan the whole table.
+    The bucket count follows the row count (about ``ROWS_PER_BUCKET`` rows per
+    bucket), each bucket is written by one task, and a small side table records
+    the layout, so restarts reuse the same rows and buckets. ``rows_for_keys``
+    then reads only the buckets a micro-batch needs.
     """
     from pyspark.errors import AnalysisException
 
+    spark = df.sparkSession
+    layout = os.path.join(path, "layout")
     try:
-        return df.sparkSession.read.parquet(path)
+        row = spark.read.parquet(layout).first()
+        return spark.read.parquet(row["folder"]), row["buckets"]
     except AnalysisException:
-        df.withColumn("_bucket", key_bucket(key, buckets)).write.partitionBy("_bucket").parquet(path)
-        return df.sparkSession.read.parquet(path)
-
-
-def rows_for_keys(table: DataFrame, keys: DataFrame, key_col: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+        pass
+    buckets = int(min(MAX_BUCKETS, max(1, df.count() // ROWS_PER_BUCKET)))
+    folder = os.path.join(path, f"data-{uuid.uuid4().hex}")
+    (
+        df.withColumn("_bucket", key_bucket(key, buckets))
+        .repartition(buckets, "_bucket")
+        .write.partitionBy("_bucket")
+        .parquet(folder)
+    )
+    spark.createDataFrame([(folder, buckets)], "folder string, buckets int").coalesce(1).write.parquet(layout)
+    return spark.read.parquet(folder), buckets
+
+
+def rows_for_keys(table: DataFrame, buckets: int, keys: DataFrame, key_col: str) -> DataFrame:
     """The rows of a bucketed table whose buckets hold any of ``keys[key_col]``.
 
     The bucket list has at most ``buckets`` values, so collecting it is bounded;
     filtering on the partition column prunes the other buckets' files.
     """
+    if buckets == 1:
+        return table.drop("_bucket")
     wanted = [r["_b"] for r in keys.select(key_bucket(F.col(key_col), buckets).alias("_b")).distinct().collect()]
     return table.where(F.col("_bucket").isin(wanted)).drop("_bucket")

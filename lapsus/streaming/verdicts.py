@@ -36,7 +36,7 @@ def stream_apply_verdicts(
     """
     work = out_dir or new_work_dir(spark, "stream_apply_verdicts")
     base_path = os.path.join(work, "base")
-    base = bucketed_once(distinct_subscribers(read_table(spark, data_dir, "subscribers")), text_key("email"), base_path)
+    base, buckets = bucketed_once(distinct_subscribers(read_table(spark, data_dir, "subscribers")), text_key("email"), base_path)
     checks = stream_table(spark, data_dir, "address_checks", max_files_per_trigger)
     latest = (
         checks.where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
@@ -49,7 +49,7 @@ def stream_apply_verdicts(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         try:
-            candidates = rows_for_keys(base, changed, "email_key")
+            candidates = rows_for_keys(base, buckets, changed, "email_key")
             touched = candidates.join(
                 changed.select(F.col("email_key").alias("_k")), text_key(candidates["email"]) == F.col("_k"), "left_semi"
             )

@@ -88,3 +88,11 @@ def test_stream_on_single_file_tables(spark, mid_dir, name, job, sql, tmp_path):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_stream_on_odd_rows(spark, odd_dir, name, job, sql, tmp_path):
     assert_same_rows(job(spark, odd_dir, out_dir=str(tmp_path / "out")), sql, odd_dir)
+
+
+@pytest.mark.parametrize("name,job,sql", [CASES[2], CASES[3]], ids=["process_reminder_jobs", "stream_apply_verdicts"])
+def test_bucketed_lookups_with_many_buckets(spark, split_dir, name, job, sql, tmp_path, monkeypatch):
+    from lapsus.streaming import sources
+
+    monkeypatch.setattr(sources, "ROWS_PER_BUCKET", 300)
+    assert_same_rows(job(spark, split_dir, out_dir=str(tmp_path / "out")), sql, split_dir)
