@@ -39,3 +39,11 @@ def test_later_batch_blocked_only_by_accepted_batches(spark, tmp_path):
     appended, rejections = append_signups(signups, subs)
     assert [(r["batch_id"], r["id"]) for r in appended.collect()] == [(2, 2)]
     assert sorted(map(tuple, rejections.collect())) == [(1, 1, 1), (3, 2, 1), (4, 1, 1)]
+
+
+@pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])
+def test_rejections_match_sql(spark, request, where, tmp_path):
+    from tests.conftest import assert_same_rows
+
+    data_dir = request.getfixturevalue(where)
+    assert_same_rows(plans.signup_rejections(spark, data_dir, str(tmp_path / "r")), plans.SIGNUP_REJECTIONS_SQL, data_dir)
