@@ -6,6 +6,8 @@ so a run can be replayed exactly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from lapsus.operators import audience as ops
 from lapsus.sources.tables import read_table
 
 
+def default_run_id(as_of: int) -> str:
+    """``rYYYYMMDD`` of the run's UTC date, the run id when none is given."""
+    return "r" + dt.datetime.fromtimestamp(as_of, dt.timezone.utc).strftime("%Y%m%d")
+
+
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 

@@ -8,7 +8,6 @@ read. Verifier answers are stored before they are used, so no action re-asks
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass
@@ -20,16 +19,11 @@ from pyspark.sql import functions as F
 
 from lapsus import DEFAULT_AS_OF
 from lapsus.operators import audience, campaign, verification
-from lapsus.plans.audience import DUE_CTE
+from lapsus.plans.audience import DUE_CTE, default_run_id
 from lapsus.plans.verification import VERDICTS_CTE
 from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 
 
-def default_run_id(as_of: int) -> str:
-    """``rYYYYMMDD`` of the run's UTC date."""
-    return "r" + dt.datetime.fromtimestamp(as_of, dt.timezone.utc).strftime("%Y%m%d")
-
-
 @dataclass
 class RunOutput:
     outcomes: DataFrame

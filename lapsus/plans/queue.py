@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsus import DEFAULT_AS_OF
 from lapsus.operators import audience
 from lapsus.operators import queue as ops
-from lapsus.plans.audience import RUN_DUE_CTE, SUBSCRIBERS_CTE, due_subscribers
+from lapsus.plans.audience import RUN_DUE_CTE, SUBSCRIBERS_CTE, default_run_id, due_subscribers
 from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 
 
@@ -166,7 +166,7 @@ def dispatch_reminders(
     spark: SparkSession,
     data_dir: str,
     as_of: int = DEFAULT_AS_OF,
-    run_id: str = "dispatch",
+    run_id: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """One dispatch run: select the due subscribers, batch them and publish one JSON job each.
@@ -175,6 +175,7 @@ def dispatch_reminders(
     the jobs as JSON lines into ``<out_dir>/jobs/run_id=<run_id>``, the folder the
     job stream reads. Returns the published jobs with their batch numbers.
     """
+    run_id = run_id or default_run_id(as_of)
     work = out_dir or new_work_dir(spark, "dispatch_reminders")
     due = due_subscribers(spark, data_dir, as_of)
     report = due.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("valid")).alias("ready")).select(
@@ -196,10 +197,10 @@ due AS (
     SELECT *, CAST(CASE WHEN validts - 1705276800 BETWEEN 1 AND 86400 THEN 1 ELSE 3 END AS INTEGER) AS lead_days
     FROM s WHERE validts - 1705276800 BETWEEN 1 AND 86400 OR validts - 1705276800 BETWEEN 172800 AND 259200
 ), sz AS (SELECT LEAST(COUNT(*) // 150 + 1, 2000) AS size FROM due)
-SELECT 'dispatch' AS run_id, id, lead_days,
+SELECT 'r20240115' AS run_id, id, lead_days,
        (ROW_NUMBER() OVER (ORDER BY id) - 1) // (SELECT size FROM sz) + 1 AS batch,
        to_json({'id': id, 'username': username, 'validts': validts, 'confirmed': confirmed::INTEGER,
                 'checked': checked::INTEGER, 'valid': valid::INTEGER, 'email': email,
-                'run_id': 'dispatch', 'lead_days': lead_days}) AS payload
+                'run_id': 'r20240115', 'lead_days': lead_days}) AS payload
 FROM due
 """

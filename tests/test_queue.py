@@ -32,7 +32,7 @@ def test_dispatch_payloads_parse_equal(spark, request, where, tmp_path):
     data_dir = request.getfixturevalue(where)
     got = plans.dispatch_reminders(spark, data_dir, out_dir=str(tmp_path / "d"))
     assert _parsed([tuple(r) for r in got.collect()]) == _parsed(duck_rows(plans.DISPATCH_REMINDERS_SQL, data_dir))
-    published = spark.read.text(str(tmp_path / "d" / "jobs" / "run_id=dispatch"))
+    published = spark.read.text(str(tmp_path / "d" / "jobs" / "run_id=r20240115"))
     assert published.count() == got.count()
 
 
@@ -57,3 +57,9 @@ def test_quarantine_reasons(spark, tmp_path):
     assert parsed[""][0] == "empty"
     assert parsed[rows[3][2]][0] == "bad_checked"
     assert parsed[rows[4][2]][0] == "missing_id"
+
+
+@pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])
+def test_dispatch_matches_sql_exactly(spark, request, where, tmp_path):
+    data_dir = request.getfixturevalue(where)
+    assert_same_rows(plans.dispatch_reminders(spark, data_dir, out_dir=str(tmp_path / "d")), plans.DISPATCH_REMINDERS_SQL, data_dir)
