@@ -36,7 +36,7 @@ def active_subscriptions(spark: SparkSession, data_dir: str, as_of: int = DEFAUL
     return ops.active_subscriptions(_subscribers(spark, data_dir), as_of)
 
 
-# Shared pieces of the reference SQL: one row per subscriber, and the due rows
+# Shared pieces of the SQL statements: one row per subscriber, and the due rows
 # at the default clock 1705276800 with their lead in days.
 SUBSCRIBERS_CTE = "s AS (SELECT DISTINCT * FROM subscribers)"
 DUE_CTE = (
