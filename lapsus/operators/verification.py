@@ -70,11 +70,14 @@ def needs_verification(due: DataFrame) -> DataFrame:
 
 
 def verification_worklist(due: DataFrame) -> DataFrame:
-    """One row per address to verify: ``email_key`` and the due subscribers holding it."""
+    """One row per address to verify: ``email_key`` and the due subscribers holding it.
+
+    ``due`` has one row per subscriber id, so counting rows counts distinct ids.
+    """
     return (
         needs_verification(due)
         .groupBy(text_key("email").alias("email_key"))
-        .agg(F.count_distinct("id").alias("subscribers"))
+        .agg(F.count(F.lit(1)).alias("subscribers"))
     )
 
 
