@@ -14,7 +14,7 @@ from lapsus.operators import verification
 from lapsus.operators.joins import broadcast_if_small
 from lapsus.plans.queue import DECODE_JOBS_SQL, DECODED_CTE
 from lapsus.plans.verification import VERDICTS_CTE
-from lapsus.sources.tables import new_work_dir, read_table, stored_once
+from lapsus.sources.tables import new_work_dir, read_table
 from lapsus.streaming.sources import append_batch, bucketed_once, latest_per_key, rows_for_keys, start, stream_table
 
 
@@ -66,31 +66,50 @@ def stream_run_counters(
 ) -> DataFrame:
     """Running per-run totals of handled jobs and verification spend.
 
-    A streaming aggregate by ``run_id`` (state in the checkpoint) emits updated
-    totals each micro-batch; they are appended to a per-batch log and the
-    newest row per run is the current total.
+    The checkpointed state counts, per run and address, the distinct decodable
+    messages and those that would be charged if the address has a verdict (due
+    at the run's clock, unchecked, non-empty email). Each micro-batch emits the
+    changed counters, looks up only those addresses in the verifier's answers
+    (stored once, read by hash bucket) and appends them to a log; a run's
+    totals are the sums over the newest counter of each of its addresses.
     """
     work = out_dir or new_work_dir(spark, "stream_run_counters")
-    verdicts = stored_once(
-        verification.current_verdicts(read_table(spark, data_dir, "address_checks")), os.path.join(work, "verdicts")
+    verdicts, buckets = bucketed_once(
+        verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key"),
+        F.col("email_key"),
+        os.path.join(work, "verdicts"),
     )
-    runs = read_table(spark, data_dir, "campaign_runs")
+    runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
     parsed = qops.parse_messages(_distinct_stream(stream_table(spark, data_dir, "queue_messages", max_files_per_trigger), dedupe_horizon))
-    jobs = parsed.where(F.col("reason").isNull())
-    r = broadcast_if_small(runs.select("run_id", "as_of"))
-    v = verdicts.select(F.col("email_key").alias("_key"), F.lit(True).alias("_answered"))
-    enriched = jobs.join(r, "run_id", "left").join(v, text_key(jobs["email"]) == v["_key"], "left")
-    charged = (
+    jobs = parsed.where(F.col("reason").isNull()).join(runs, "run_id", "left")
+    candidate = (
         F.coalesce(due_condition(F.col("validts"), F.col("as_of")), F.lit(False))
         & ~F.col("checked")
         & F.coalesce(F.length("email") > 0, F.lit(False))
-        & F.coalesce(F.col("_answered"), F.lit(False))
     )
-    counters = enriched.groupBy("run_id").agg(F.count(F.lit(1)).alias("handled"), F.count_if(charged).alias("spent"))
+    counters = jobs.groupBy("run_id", text_key("email").alias("email_key")).agg(
+        F.count(F.lit(1)).alias("handled"), F.count_if(candidate).alias("candidates")
+    )
     log = os.path.join(work, "counters")
-    writer = counters.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
+
+    def record(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            keys = changed.where(F.col("email_key").isNotNull())
+            answered = rows_for_keys(verdicts, buckets, keys, "email_key").select("email_key", F.lit(True).alias("_answered"))
+            out = changed.join(answered, "email_key", "left").select(
+                "run_id", "email_key", "handled", F.when(F.col("_answered"), F.col("candidates")).otherwise(F.lit(0)).alias("spent")
+            )
+            append_batch(out, log, batch_id)
+        finally:
+            changed.unpersist()
+
+    writer = counters.writeStream.outputMode("update").foreachBatch(record)
     start(writer, wait, os.path.join(work, "checkpoint"))
-    return latest_per_key(spark.read.parquet(log), ["run_id"]).select("run_id", "handled", "spent")
+    latest = latest_per_key(spark.read.parquet(log), ["run_id", "email_key"])
+    return latest.groupBy("run_id").agg(
+        F.sum("handled").cast("long").alias("handled"), F.sum("spent").cast("long").alias("spent")
+    )
 
 
 def _send_new(batch: DataFrame, outbox_path: str, batch_id: int) -> None:

@@ -96,3 +96,11 @@ def test_bucketed_lookups_with_many_buckets(spark, split_dir, name, job, sql, tm
 
     monkeypatch.setattr(sources, "ROWS_PER_BUCKET", 300)
     assert_same_rows(job(spark, split_dir, out_dir=str(tmp_path / "out")), sql, split_dir)
+
+
+def test_run_counters_with_many_buckets(spark, split_dir, tmp_path, monkeypatch):
+    from lapsus.streaming import sources
+
+    monkeypatch.setattr(sources, "ROWS_PER_BUCKET", 100)
+    got = squeue.stream_run_counters(spark, split_dir, out_dir=str(tmp_path / "out"))
+    assert_same_rows(got, squeue.STREAM_RUN_COUNTERS_SQL, split_dir)
