@@ -152,3 +152,13 @@ def test_salted_join_equals_plain_join(spark):
         plain = child.join(parent, child["k"] == parent["pk"], how)
         salted = salted_join(child, parent, "k", "pk", how)
         assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect())), how
+
+
+@pytest.mark.parametrize("top_k_limit", [100_000, 0])
+def test_pages_tile_the_due_rows(spark, top_k_limit, monkeypatch):
+    monkeypatch.setattr(audience, "TOP_K_PAGE_LIMIT", top_k_limit)
+    due = spark.range(1, 2000, 7).select(F.col("id"), F.lit(1).alias("lead_days"))
+    ids = [r["id"] for r in due.orderBy("id").collect()]
+    pages = [[r["id"] for r in audience.page_rows(due, 50, off).orderBy("id").collect()] for off in range(0, len(ids) + 50, 50)]
+    assert [i for page in pages for i in page] == ids
+    assert all(len(p) == 50 for p in pages[:-2])
