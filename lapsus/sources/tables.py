@@ -171,3 +171,9 @@ def stored_once(df: DataFrame, path: str) -> DataFrame:
         return df.sparkSession.read.schema(df.schema).parquet(path)
     except AnalysisException:
         return write_snapshot(df, path)
+
+
+def insert_rows(df: DataFrame, table: str) -> None:
+    """Append ``df`` to catalog table ``table`` (columns matched by name, declared types kept)."""
+    target = df.sparkSession.table(table)
+    df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.schema.fields]).write.insertInto(table)

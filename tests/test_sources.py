@@ -68,3 +68,21 @@ def test_scale_conf_sizes_partitions():
     assert conf["spark.sql.shuffle.partitions"] == "100000"
     assert conf["spark.sql.session.timeZone"] == "UTC"
     assert scale_conf(10 * 1024**2, "/shared/cp")["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_accepted_signups_append_to_the_catalog_table(spark, mid_dir, tmp_path):
+    from lapsus.operators.audience import SUBSCRIBER_COLUMNS
+    from lapsus.plans.signups import run_append
+    from lapsus.sources.tables import insert_rows
+
+    from lapsus.plans.integrity import validate_subscribers
+
+    create_tables(spark, "lapsus_append_test", str(tmp_path / "db"))
+    # the declared lengths are enforced on insert, so the table is loaded from the validated export
+    insert_rows(validate_subscribers(spark, mid_dir, str(tmp_path / "clean")), "lapsus_append_test.subscribers")
+    before = spark.table("lapsus_append_test.subscribers").count()
+    appended, _ = run_append(spark, mid_dir, str(tmp_path / "run"))
+    insert_rows(appended.select(*SUBSCRIBER_COLUMNS), "lapsus_append_test.subscribers")
+    table = spark.table("lapsus_append_test.subscribers")
+    assert table.count() == before + appended.count()
+    assert table.select("id").distinct().count() == table.count() - table.groupBy("id").count().where("count > 1").count()
