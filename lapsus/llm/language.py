@@ -6,11 +6,12 @@ for each, and a Viterbi pass with a penalty for switching labels spans of one la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,14 +129,8 @@ def viterbi(scores: np.ndarray, ptr: np.ndarray, penalty: float) -> np.ndarray:
     return out
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = False) -> DataFrame:
-    """The main language of every document, and on request the spans of each language.
-
-    `lang_pred` is the language of most of the text's words with letters, ties to the first by name;
-    `score` is their share. Null texts, texts without a letter and, without any language to choose from,
-    all texts get `und` and 0. `spans` are (language, first byte, end byte) in the text's UTF-8 bytes.
-    Repeated rows get equal answers; other columns are not read.
-    """
+def identifier(model: LanguageModel, spans: bool = False) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A function from batches with doc_id and text to (doc_id, lang_pred, score) and, on request, spans."""
     penalty = SWITCH_PENALTY
 
     def label(doc_id, texts, held) -> pa.RecordBatch:
@@ -176,12 +171,38 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
                 yield label(batch.column("doc_id")[part], [x or "" for x in column[part].to_pylist()], held)
                 held, first = [], done
 
+    return identify
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = False) -> DataFrame:
+    """The main language of every document, and on request the spans of each language.
+
+    `lang_pred` is the language of most of the text's words with letters, ties to the first by name;
+    `score` is their share. Null texts, texts without a letter and, without any language to choose from,
+    all texts get `und` and 0. `spans` are (language, first byte, end byte) in the text's UTF-8 bytes.
+    Repeated rows get equal answers; other columns are not read.
+    """
     ids = docs.select(F.col("doc_id").cast("long"), "text")
     if not model.langs:
         none = ids.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         return none.withColumn("spans", F.expr("CAST(array() AS array<struct<lang:string,start:long,end:long>>)")) if spans else none
     schema = "doc_id long, lang_pred string, score double" + ", spans array<struct<lang:string,start:long,end:long>>" * spans
-    return map_batches(ids, identify, schema)
+    return map_batches(ids, identifier(model, spans), schema)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows of `docs` whose text has a main language with that share of its words; all without any language to choose from."""
+    if not model.langs:
+        return docs
+    identify = identifier(model)
+
+    def keep(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(identify(batch)) if batch.num_rows else None
+        if found:
+            known = pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pc.greater_equal(found["score"], min_score))
+            yield batch.filter(known.combine_chunks())
+
+    return map_batches(docs, keep, docs.schema)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsus.llm.patterns import digest, listed, replaced, secret_spans
+from lapsus.llm.patterns import Span, digest, listed, replaced, secret_spans
 from lapsus.llm.words import map_batches
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -142,37 +142,43 @@ def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> t
     return [bytes(p) for p in rows.piece], rows.label.to_numpy()
 
 
-def scan_secrets(docs: DataFrame, model: CharacterNetwork, redact: bool = False) -> DataFrame:
-    """(doc_id, spans) for every document, and on request the text with its secrets replaced.
+def find_secrets(model: CharacterNetwork, texts: list[str | None]) -> list[list[Span]]:
+    """The spans of each text: known patterns, and candidates that the network accepts and no pattern touches."""
+    found, asked, owners = [secret_spans(text or "") for text in texts], [], []
+    for i, text in enumerate(texts):
+        for start, end in candidates(text or ""):
+            if not any(a < end and start < b for _, a, b in found[i]):
+                new = pieces(text, start, end)
+                asked += new
+                owners += [(i, start, end)] * len(new)
+    for i, start, end in sorted({o for o, p in zip(owners, model.score(asked), strict=True) if p >= model.threshold}):
+        found[i].append(("learned", start, end))
+    return found
+
 
-    Spans are (kind, start, end) in code points; `learned` ones are candidates that the network accepts
-    and no pattern touches. Null texts have no spans and stay null. Repeated rows are treated alike, and
-    other columns are not read.
+def scan_secrets(docs: DataFrame, model: CharacterNetwork) -> DataFrame:
+    """(doc_id, spans) for every document; spans are (kind, start, end) in code points.
+
+    Null and empty texts have no spans. Repeated rows are treated alike; other columns are not read.
     """
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found, texts, asked, owners = [], [], [], []
-        for i, value in enumerate(batch.column("text")):
-            text = value.as_py()
-            known = secret_spans(text or "")
-            for start, end in candidates(text or ""):
-                if not any(a < end and start < b for _, a, b in known):
-                    new = pieces(text, start, end)
-                    asked += new
-                    owners += [(i, start, end)] * len(new)
-            found.append(known)
-            if redact:
-                texts.append(text)
-        accepted = {o for o, p in zip(owners, model.score(asked), strict=True) if p >= model.threshold}
-        for i, start, end in sorted(accepted):
-            found[i].append(("learned", start, end))
-        columns = [batch.column("doc_id"), pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found], SPANS)]
-        if redact:
-            columns.append(pa.array([t if t is None or not s else replaced(t, s) for t, s in zip(texts, found, strict=True)], pa.string()))
-        yield pa.record_batch(columns, ["doc_id", "spans", "clean_text"][: len(columns)])
-
-    schema = "doc_id long, spans array<struct<kind:string,start:long,end:long>>" + ", clean_text string" * redact
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scan, schema)
+        found = find_secrets(model, batch.column("text").to_pylist())
+        yield pa.record_batch([batch.column("doc_id"), pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found], SPANS)], ["doc_id", "spans"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scan, "doc_id long, spans array<struct<kind:string,start:long,end:long>>")
+
+
+def redact_secrets(docs: DataFrame, model: CharacterNetwork) -> DataFrame:
+    """The rows of `docs` with every secret in `text` replaced by its kind in angle brackets; null stays null."""
+
+    def redact(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = batch.column("text").to_pylist()
+        clean = [replaced(t, s) if s else t for t, s in zip(texts, find_secrets(model, texts), strict=True)]
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, batch.schema.field(at), pa.array(clean, batch.schema.field(at).type))
+
+    return map_batches(docs, redact, docs.schema)
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -130,7 +131,7 @@ def per_text(values: np.ndarray, ptr: np.ndarray) -> np.ndarray:
     return sums[ptr[1:]] - sums[ptr[:-1]]
 
 
-def map_batches(docs: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(docs: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply a generator of Arrow batches to each Arrow batch of `docs`."""
 
     def run(batches):
