@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,18 +26,26 @@ class EliasFano:
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
-        """Code ascending uint64 values; about two bits of each and at most seven unused ones are overhead."""
-        n = max(1, len(values))
-        spread = int(values[-1]) // n if len(values) else 0
-        width = min(7, -(-spread.bit_length() // 8))
-        low = values[:, None].astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
-        part = values >> np.uint64(8 * width)
-        length = len(values) + (int(part[-1]) if len(values) else 0) + 1
-        high = np.zeros(-(-(length + 64) // 64) * 8, np.uint8)
-        at = part.astype(np.int64) + np.arange(len(values))
-        np.bitwise_or.at(high, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        """Code ascending uint64 values."""
+        return cls.of_chunks([values], len(values), int(values[-1]) if len(values) else 0)
+
+    @classmethod
+    def of_chunks(cls, chunks: Iterable[np.ndarray], n: int, last: int) -> EliasFano:
+        """Code n ascending uint64 values up to `last` that come in chunks, holding one chunk at a time.
+
+        About two bits of each value, and at most seven unused ones, are overhead.
+        """
+        width = min(7, -(-(last // max(1, n)).bit_length() // 8))
+        low = np.empty((n, width), np.uint8)
+        high = np.zeros(-(-(n + (last >> 8 * width) + 65) // 64) * 8, np.uint8)
+        done = 0
+        for values in chunks:
+            low[done : done + len(values)] = values[:, None].astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
+            at = (values >> np.uint64(8 * width)).astype(np.int64) + np.arange(done, done + len(values))
+            np.bitwise_or.at(high, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            done += len(values)
         counts = ZEROS[high].reshape(-1, 8).sum(1, dtype=np.int64)
-        return cls(np.ascontiguousarray(low), high, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
+        return cls(low, high, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
 
     def before(self, part: np.ndarray) -> np.ndarray:
         """How many numbers have a smaller high part."""

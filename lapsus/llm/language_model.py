@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import fcntl
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ END = mix(np.array([1], np.uint64))
 LEAST_COUNT, DISCOUNT = 2, 0.75
 #: Word pairs, repeats included, that one task merges.
 PAIRS_PER_TASK = 3_000_000
+#: Different pairs that a task counts before it hands them on.
+PAIRS_HELD = 2_000_000
 ARRAYS = ("hash_low", "hash_high", "hash_zeros", "counts", "pair_low", "pair_high", "pair_zeros", "pointers", "scores", "backoff", "scale")
 
 
@@ -92,32 +94,43 @@ class Trie:
         return out
 
 
-def levels(hashes: np.ndarray, counts: np.ndarray, keys: np.ndarray | None, pair_counts: np.ndarray | None) -> dict[str, np.ndarray]:
+def levels(hashes: np.ndarray, counts: np.ndarray, pairs: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]] | None) -> dict[str, np.ndarray]:
     """All arrays of the trie from sorted word hashes and, if given, pairs: first word * (words + 1) + second.
 
-    A text's start is a first word of its own, after all others.
+    A text's start is a first word of its own, after all others. The pairs are read twice, part by part.
     """
     coded = EliasFano.of(hashes)
     out = {"hash_low": coded.low, "hash_high": coded.high, "hash_zeros": coded.zeros, "counts": counts}
-    if keys is None:
+    if pairs is None:
         return out
-    n = len(hashes)
-    before, after = (keys // np.uint64(n + 1)).astype(np.int64), (keys % np.uint64(n + 1)).astype(np.int64)
-    last = np.zeros(n + 1, np.int64)
-    np.maximum.at(last, before, after + 1)
-    pointers = np.concatenate([[0], np.cumsum(last)])
-    coded = EliasFano.of((pointers[before] + after).astype(np.uint64))
-    total = counts.sum()
-    alone = (counts + 0.5) / (total + 0.5 * (n + 1))
-    seen = np.append(counts, 0).astype(float)
-    seen[n] = counts[np.searchsorted(hashes, END[0])] if n else 0  # as many texts start as end
-    kept = (pair_counts - DISCOUNT) / seen[before]
-    left = np.clip(1 - np.bincount(before, kept, n + 1), 1e-6, 1)
-    scores = np.log10(kept + left[before] * alone[after])
-    low, high = (float(scores.min()), float(scores.max())) if len(scores) else (0.0, 0.0)
-    step = (high - low) / 255 or 1.0
+    n, total, size = len(hashes), counts.sum(), 0
+    seen = np.append(counts, counts[np.searchsorted(hashes, END[0])]).astype(float)  # as many texts start as end
+    last, left = np.zeros(n + 1, np.int64), np.ones(n + 1)
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for keys, often in pairs():
+            before = (keys // np.uint64(n + 1)).astype(np.int64)
+            yield before, (keys % np.uint64(n + 1)).astype(np.int64), (often - DISCOUNT) / seen[before]
+
+    for before, after, kept in read():
+        np.maximum.at(last, before, after + 1)
+        np.subtract.at(left, before, kept)
+        size += len(before)
+    left, pointers = np.clip(left, 1e-6, 1), np.concatenate([[0], np.cumsum(last)])
+    low = float(np.log10((LEAST_COUNT - DISCOUNT) / seen.max()))
+    scores, done = np.empty(size, np.uint8), 0
+
+    def places() -> Iterator[np.ndarray]:
+        nonlocal done
+        for before, after, kept in read():
+            whole = np.log10(kept + left[before] * (counts[after] + 0.5) / (total + 0.5 * (n + 1)))
+            scores[done : done + len(before)] = np.clip(np.round((whole - low) / (-low / 255)), 0, 255)
+            done += len(before)
+            yield (pointers[before] + after).astype(np.uint64)
+
+    coded = EliasFano.of_chunks(places(), size, int(pointers[-1]))
     more = {"pair_low": coded.low, "pair_high": coded.high, "pair_zeros": coded.zeros, "pointers": pointers}
-    return out | more | {"scores": np.round((scores - low) / step).astype(np.uint8), "backoff": np.log10(left).astype(np.float32), "scale": np.array([low, step])}
+    return out | more | {"scores": scores, "backoff": np.log10(left).astype(np.float32), "scale": np.array([low, -low / 255])}
 
 
 def read_words(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +140,11 @@ def read_words(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], counts[order]
 
 
-def read_pairs(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    rows = [r for f in files for r in pq.read_table(f).to_pylist()]
-    parts = [unpack(r["keys"], r["counts"]) for r in sorted(rows, key=lambda r: r["part"])]
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def read_pairs(files: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of each part; the files hold the parts in order."""
+    for file in sorted(files):
+        for row in pq.read_table(file).to_pylist():
+            yield unpack(row["keys"], row["counts"])
 
 
 @dataclass
@@ -148,7 +162,7 @@ class Files:
             fcntl.flock(lock, fcntl.LOCK_EX)
             if not os.path.exists(path):
                 local = [[os.path.join(root, f) for f in files or ()] for files in (self.words, self.pairs)]
-                arrays = levels(*read_words(local[0]), *(read_pairs(local[1]) if self.pairs else (None, None)))
+                arrays = levels(*read_words(local[0]), (lambda: read_pairs(local[1])) if self.pairs else None)
                 with pa.OSFile(path + ".new", "wb") as out:
                     for name in ARRAYS:
                         if name in arrays:
@@ -202,20 +216,26 @@ def count_pairs(docs: DataFrame, files: Files, total: int) -> DataFrame:
                 trie = files.open()
                 n, upto = len(trie.counts), np.concatenate([[0], np.cumsum(trie.counts)]).astype(float)
                 upto = np.append(upto, upto[-1])
-            parts = []
+            parts, held = [], 0
             for w in words(batch.column("text")):
                 hashes, ptr = tokens(w)
                 after = trie.ids(hashes)
                 before = np.concatenate([[n], after[:-1]])
                 before[ptr[:-1]] = n
                 parts.append(np.unique(before.astype(np.uint64) * np.uint64(n + 1) + after.astype(np.uint64), return_counts=True))
-            keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            before, after = (keys // np.uint64(n + 1)).astype(np.int64), (keys % np.uint64(n + 1)).astype(np.int64)
-            starts = np.append(trie.counts, trie.counts[trie.ids(END)[0]])
-            part = ((upto[before] + starts[before] * (upto[after] / upto[n])) / PAIRS_PER_TASK).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(part, prepend=-1))
-            rows = [(int(part[a]), *pack(keys[a:b], counts[a:b])) for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True)]
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "counts"])
+                held += len(parts[-1][0])
+                if held > PAIRS_HELD or w.first + len(ptr) - 1 == batch.num_rows:
+                    yield cut(trie, upto, *summed(*(np.concatenate(x) for x in zip(*parts, strict=True))))
+                    parts, held = [], 0
+
+    def cut(trie: Trie, upto: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        n = len(trie.counts)
+        before, after = (keys // np.uint64(n + 1)).astype(np.int64), (keys % np.uint64(n + 1)).astype(np.int64)
+        starts = np.append(trie.counts, trie.counts[trie.ids(END)[0]])
+        part = ((upto[before] + starts[before] * (upto[after] / upto[n])) / PAIRS_PER_TASK).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        rows = [(int(part[a]), *pack(keys[a:b], counts[a:b])) for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True)]
+        return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "counts"])
 
     def merge(table: pa.Table) -> pa.Table:
         parts = [unpack(r["keys"], r["counts"]) for r in table.select(["keys", "counts"]).to_pylist()]
@@ -227,7 +247,8 @@ def count_pairs(docs: DataFrame, files: Files, total: int) -> DataFrame:
     schema = "part long, keys binary, counts binary"
     counted = docs.select("text").mapInArrow(count, schema)
     tasks = max(1, total // PAIRS_PER_TASK + 1)
-    return counted.repartition(tasks, "part").groupBy("part").applyInArrow(merge, schema)
+    merged = counted.repartition(tasks, "part").groupBy("part").applyInArrow(merge, schema)
+    return merged.repartitionByRange(tasks, "part").sortWithinPartitions("part")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
