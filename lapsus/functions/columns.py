@@ -19,8 +19,7 @@ LEAD_RANGES = (
 )
 
 SENDER = "info@website.com"  # From address of every reminder
-REMINDER_TEMPLATE = "%s, your subscription is expiring soon"  # reminder body
-LOG_TIME_PATTERN = "dd.MM.yyyy HH:mm:ss"  # time format of the run's event log
+REMINDER_TEXT = ", your subscription is expiring soon"  # reminder body after the username
 
 
 def _col(c: Column | str) -> Column:
@@ -80,21 +79,11 @@ def payment_fails(status: Column | str) -> Column:
     return F.coalesce(~is_success(status), F.lit(False))
 
 
-def indicator(cond: Column) -> Column:
-    """1 when ``cond`` holds, else 0 (NULL counts as false)."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """Fractional ``num / den``; a zero or NULL divisor gives NULL."""
     return F.try_divide(_col(num).cast("double"), F.coalesce(_col(den), F.lit(0)).cast("double"))
 
 
-def format_epoch(c: Column | str, pattern: str = LOG_TIME_PATTERN) -> Column:
-    """Epoch seconds rendered with a datetime pattern in the session time zone."""
-    return F.date_format(F.timestamp_seconds(_col(c)), pattern)
-
-
 def utc_date_of_epoch(c: Column | str) -> Column:
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(_col(c) / F.lit(SECONDS_PER_DAY)).cast("int"))
@@ -106,9 +95,9 @@ def utc_date_of_timestamp(c: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(micros_per_day)).cast("int"))
 
 
-def render_message(username: Column | str, template: str = REMINDER_TEMPLATE) -> Column:
-    """The reminder text for ``username``, used exactly as stored."""
-    return F.format_string(template, _col(username))
+def render_message(username: Column | str) -> Column:
+    """The reminder text for ``username``, used exactly as stored; NULL without one."""
+    return F.concat(_col(username), F.lit(REMINDER_TEXT))
 
 
 def flag(c: Column | str) -> Column:
@@ -121,11 +110,6 @@ def encode_job(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def job_from_json(payload: Column | str, schema) -> Column:
-    """Parse a JSON job payload against ``schema``; undecodable text gives NULL fields."""
-    return F.from_json(_col(payload), schema, {"mode": "PERMISSIVE"})
-
-
 def answer_rank(answered_at: Column | str, verdict: Column | str) -> Column:
     """One 64-bit number ordering answers by time, a false answer above a true one
     at the same time: ``2 * micros + (NOT verdict)``.

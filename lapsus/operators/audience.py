@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsus.functions.columns import LEAD_RANGES, SECONDS_PER_DAY, due_condition, lead_days
-from lapsus.operators.joins import broadcast_if_small
 from lapsus.operators.ranking import with_row_numbers
 
 SUBSCRIBER_COLUMNS = ["id", "username", "validts", "confirmed", "checked", "valid", "email"]
@@ -21,14 +20,16 @@ PAGE_BATCHES = 150  # number of sender batches a run aims for
 PAGE_CAP = 2000  # largest sender batch
 
 
-def distinct_subscribers(df: DataFrame) -> DataFrame:
-    """One row per subscriber id (copies of a row collapse).
+def distinct_subscribers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per subscriber id (copies of a row collapse), with ``id`` and the given columns or all.
+
+    Only those columns are read and shuffled.
 
     Rows equal in id are whole-row copies, so a plain ``distinct`` is exact; it
     plans as a hash aggregate with map-side combining, where de-duplicating on
     ``id`` alone would need a sort aggregate to carry the string columns.
     """
-    return df.distinct()
+    return (df.select("id", *[c for c in columns if c != "id"]) if columns else df).distinct()
 
 
 def active_subscriptions(df: DataFrame, as_of: int) -> DataFrame:
@@ -36,9 +37,9 @@ def active_subscriptions(df: DataFrame, as_of: int) -> DataFrame:
     return distinct_subscribers(df.where(F.col("validts") > F.lit(as_of)))
 
 
-def expiring_subscriptions(df: DataFrame, as_of: int) -> DataFrame:
-    """Subscribers due for a reminder at ``as_of``, with ``lead_days`` 1 or 3."""
-    due = distinct_subscribers(df.where(due_condition("validts", as_of)))
+def expiring_subscriptions(df: DataFrame, as_of: int, columns: list[str] | None = None) -> DataFrame:
+    """Subscribers due for a reminder at ``as_of``, with ``lead_days`` 1 or 3, and the given columns or all."""
+    due = distinct_subscribers(df.where(due_condition("validts", as_of)), columns and ["validts", *columns])
     return due.withColumn("lead_days", lead_days("validts", as_of))
 
 
@@ -64,33 +65,28 @@ def assign_batches(due: DataFrame, size: int) -> DataFrame:
     return ranked.withColumn("batch", F.floor((F.col("_rank") - 1) / F.lit(size)).cast("long") + F.lit(1)).drop("_rank")
 
 
-# Pages ending at or before this rank are cut with a top-k sort (each task keeps
-# at most offset + limit rows); deeper pages use the distributed numbering.
-TOP_K_PAGE_LIMIT = 100_000
-
-
 def page_rows(due: DataFrame, limit: int = PAGE_CAP, offset: int = 0) -> DataFrame:
     """Ranks ``offset + 1`` to ``offset + limit`` of ``due`` by ascending id."""
-    if offset + limit <= TOP_K_PAGE_LIMIT:
-        return due.orderBy("id").offset(offset).limit(limit) if offset else due.orderBy("id").limit(limit)
     ranked = with_row_numbers(due, ["id"], name="_rank")
     return ranked.where((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit)).drop("_rank")
 
 
-def due_per_run(subscribers: DataFrame, runs: DataFrame, deduplicate: bool = True) -> DataFrame:
+def due_per_run(subscribers: DataFrame, runs: DataFrame, deduplicate: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Every (run, subscriber) pair where the subscriber is due at the run's ``as_of``.
 
     A range join written as an equi-join: each run is expanded into the UTC day
     buckets its two due ranges touch (at most four), subscribers get the bucket
     of their ``validts``, and the exact predicate is applied after the join. The
-    expanded runs table is broadcast only after its size is checked; the overall
-    ``validts`` window of all runs is pushed into the scan first. Pass
-    ``deduplicate=False`` for a snapshot that already has one row per id.
+    overall ``validts`` window of all runs is pushed into the scan first. Pass
+    ``deduplicate=False`` for a snapshot that already has one row per id, and
+    ``columns`` to read no others than these, ``id`` and ``validts``.
     """
+    kept = ["id", "validts", *[c for c in columns if c not in ("id", "validts")]] if columns is not None else SUBSCRIBER_COLUMNS
+    subscribers = subscribers.select(*kept)
     bounds = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
     if bounds["lo"] is None:
         empty = subscribers.limit(0).select(
-            F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("long").alias("as_of"), *SUBSCRIBER_COLUMNS
+            F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("long").alias("as_of"), *kept
         )
         return empty.withColumn("lead_days", F.lit(None).cast("int"))
     first_lo = min(lo for _, lo, _ in LEAD_RANGES)
@@ -108,11 +104,11 @@ def due_per_run(subscribers: DataFrame, runs: DataFrame, deduplicate: bool = Tru
         )
         buckets = seq if buckets is None else F.array_union(buckets, seq)
     run_buckets = runs.select("run_id", "as_of", F.explode(buckets).alias("_bucket"))
-    joined = subs.join(broadcast_if_small(run_buckets), "_bucket", "inner").where(
+    joined = subs.join(run_buckets, "_bucket", "inner").where(
         due_condition(F.col("validts"), F.col("as_of"))
     )
     return joined.select(
-        "run_id", "as_of", *SUBSCRIBER_COLUMNS, lead_days(F.col("validts"), F.col("as_of")).alias("lead_days")
+        "run_id", "as_of", *kept, lead_days(F.col("validts"), F.col("as_of")).alias("lead_days")
     )
 
 
@@ -152,7 +148,7 @@ def repeat_reminders(due_pairs: DataFrame, runs: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     numbered = runs.select("run_id", F.row_number().over(Window.orderBy("as_of", "run_id")).alias("_no"))
-    lookup = broadcast_if_small(numbered)
+    lookup = numbered
     pairs = due_pairs.join(lookup, "run_id", "inner")
     agg = (
         pairs.groupBy("id", "lead_days")
@@ -173,7 +169,7 @@ def expiry_calendar(subscribers: DataFrame) -> DataFrame:
     """Subscriptions ending per UTC day, and how many of them have a valid address."""
     from lapsus.functions.columns import utc_date_of_epoch
 
-    subs = distinct_subscribers(subscribers.where(F.col("validts") > 0))
+    subs = distinct_subscribers(subscribers.where(F.col("validts") > 0), ["validts", "valid"])
     return subs.groupBy(utc_date_of_epoch("validts").alias("expiry_date")).agg(
         F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("valid")).alias("valid_subscribers")
     )

@@ -144,11 +144,9 @@ def integrity_summary(violations: DataFrame) -> DataFrame:
 def address_collisions(subscribers: DataFrame) -> DataFrame:
     """Addresses held by two or more subscriber ids once case is ignored, with the ids."""
     pairs = subscribers.where(F.col("email").isNotNull()).select("id", text_key("email").alias("email_key")).distinct()
-    return (
-        pairs.groupBy("email_key")
-        .agg(F.count(F.lit(1)).alias("subscribers"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.col("subscribers") > 1)
-    )
+    shared = pairs.groupBy("email_key").agg(F.count(F.lit(1)).alias("subscribers")).where(F.col("subscribers") > 1)
+    ids = pairs.join(shared.select("email_key"), "email_key", "left_semi").groupBy("email_key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return shared.join(ids, "email_key")
 
 
 SUBSCRIBER_QUARANTINE_RULES = [
@@ -177,7 +175,7 @@ def erasure_targets(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def cascade_targets(targets: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every row a cascading delete of ``targets`` removes: ``(table_name, id)``."""
-    gone_orders = orders.select("id", "user_id").join(targets.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    gone_orders = salted_join(orders.select("id", "user_id"), targets.select(F.col("id").alias("_user")), "user_id", "_user", "left_semi")
     gone_payments = salted_join(
         payments.select("id", "order_id"), gone_orders.select(F.col("id").alias("_gone")), "order_id", "_gone", "left_semi"
     )
@@ -200,8 +198,8 @@ def erasure_impact(requests: DataFrame, accounts: DataFrame, orders: DataFrame,
     asked = requests.groupBy("account_id").agg(F.count(F.lit(1)).alias("requests"))
     existing = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("_exists"))
     with_flag = asked.join(existing, "account_id", "left")
-    targets = with_flag.where(F.col("_exists")).select(F.col("account_id").alias("user_id"))
-    their_orders = orders.select(F.col("id").alias("order_id"), "user_id").join(targets, "user_id", "left_semi")
+    targets = with_flag.where(F.col("_exists")).select(F.col("account_id").alias("_user"))
+    their_orders = salted_join(orders.select("id", "user_id"), targets, "user_id", "_user", "left_semi").withColumnRenamed("id", "order_id")
     paid = (
         salted_join(payments.select("id", "order_id"), their_orders.select(F.col("order_id").alias("_o")), "order_id", "_o", "left_semi")
         .groupBy("order_id")

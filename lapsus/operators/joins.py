@@ -1,46 +1,28 @@
-"""Join helpers with explicit size checks."""
+"""Joins that spread the rows of hot keys over many tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is an action on (normally tiny) dimension data; above the bound the
-    frame is returned unmarked and the join shuffles both sides by key instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# At most this many keys are treated as hot by ``salted_join``.
-MAX_HOT_KEYS = 1000
-
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17, max_keys: int = MAX_HOT_KEYS
+    df: DataFrame, key: str, partitions: int, fraction: float = 0.01, seed: int = 17
 ) -> list:
-    """Keys estimated to hold at least ``share`` of the rows of ``df``.
+    """Keys estimated to fill at least one of ``partitions`` equal shares of the rows of ``df``.
 
     Estimated from a ``fraction`` sample (the scan reads only ``key``), so only
-    sampled rows are shuffled; the answer has at most ``max_keys`` values. A
-    key holding a large share of the rows is found with near certainty; a
-    borderline key that is missed only keeps its ordinary partitioning.
+    sampled rows are shuffled; there can be no more such keys than partitions. A
+    key above its share is found with near certainty; a borderline key that is
+    missed fills one ordinary partition.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counted.agg(F.sum("_n").alias("t")).first()["t"] or 0
     if total == 0:
         return []
-    floor = max(2, int(total * share))
-    top = counted.where(F.col("_n") >= floor).orderBy(F.col("_n").desc()).limit(max_keys)
-    return [r[key] for r in top.collect()]
+    floor = max(2, total // partitions)
+    return [r[key] for r in counted.where(F.col("_n") >= floor).collect()]
 
 
 def salted_join(
@@ -57,17 +39,17 @@ def salted_join(
 
     Child rows of a hot key get a salt from a hash of their own ``salt_by``
     column (deterministic, so a retried task salts the same way); the parent
-    rows of hot keys (one per key, at most ``MAX_HOT_KEYS`` keys) are repeated
+    rows of hot keys (one per key) are repeated
     once per salt; every other row has salt 0. The join is then an ordinary
     shuffle join on ``(key, salt)``. Supports inner, left, left_semi and
     left_anti joins; the result has the columns of the plain join.
     """
     spark = child.sparkSession
-    hot = hot_keys(child, child_key) if keys is None else keys
+    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(child, child_key, n) if keys is None else keys
     if not hot:
         cond = child[child_key] == parent[parent_key]
         return child.join(parent, cond, how)
-    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_hot_child = F.col(child_key).isin(hot)
     c = child.withColumn("_salt", F.when(is_hot_child, F.pmod(F.xxhash64(F.col(salt_by)), F.lit(n))).otherwise(F.lit(0)).cast("long"))
     p = parent.withColumn(

@@ -9,19 +9,19 @@ Python per row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsus.functions.columns import encode_job, flag
-from lapsus.operators.joins import broadcast_if_small
 from lapsus.sources.schemas import JOB_PAYLOAD
 
 MESSAGE_COLUMNS = ["run_id", "published_at", "payload"]
 SNAPSHOT_COLUMNS = ["id", "username", "validts", "confirmed", "checked", "valid", "email"]
-_PARSE_SCHEMA = T.StructType(JOB_PAYLOAD.fields + [T.StructField("_corrupt", T.StringType())])
+# A payload is parsed as the only element of a list, so that text after the object is noticed.
+_PARSE_SCHEMA = T.StructType([T.StructField("v", T.ArrayType(JOB_PAYLOAD)), T.StructField("_corrupt", T.StringType())])
+_KINDS = T.StructType([T.StructField("v", T.ArrayType(T.StringType())), T.StructField("_corrupt", T.StringType())])
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _as_flag(c: F.Column) -> F.Column:
@@ -35,12 +35,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     and ``checked`` 0 or 1. Reasons: ``empty``, ``malformed`` (not a JSON
     object, or cut short), ``missing_id``, ``bad_checked``.
     """
-    j = F.from_json(F.col("payload"), _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = messages.withColumn("_j", j)
-    any_field = reduce(lambda a, b: a | b, [F.col(f"_j.{c}").isNotNull() for c in SNAPSHOT_COLUMNS])
+    wrapped = F.concat(F.lit('{"v":['), F.col("payload"), F.lit("]}"))
+    kinds, typed = F.from_json(wrapped, _KINDS, _STRICT), F.from_json(wrapped, _PARSE_SCHEMA, _STRICT)
+    single = kinds["_corrupt"].isNull() & (F.size(F.json_object_keys(wrapped)) == 1) & (F.size(kinds["v"]) == 1) & F.col("payload").rlike(r"^\s*\{") & F.col("payload").rlike(r"\}\s*$")
+    parsed = messages.withColumn("_object", F.coalesce(single, F.lit(False))).withColumn("_j", F.get(typed["v"], F.lit(0)))
     reason = (
         F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), "empty")
-        .when(F.col("_j").isNull() | (F.col("_j._corrupt").isNotNull() & ~any_field), "malformed")
+        .when(~F.col("_object"), "malformed")
         .when(F.col("_j.id").isNull(), "missing_id")
         .when(~F.coalesce(F.col("_j.checked").isin(0, 1), F.lit(False)), "bad_checked")
     )
@@ -87,29 +88,23 @@ def orphan_jobs(jobs: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 
 def next_runs(runs: DataFrame) -> DataFrame:
-    """Each run with the run that follows it by ``as_of`` (NULL for the last).
+    """Each run with the first run of a later ``as_of``, none for the last; ties go to the smaller run id.
 
     The runs table holds one row per campaign run (a few per day), so ordering it
     in one window partition is cheap.
     """
-    w = Window.orderBy("as_of", "run_id")
-    return runs.select(
-        "run_id",
-        "as_of",
-        F.lead("run_id").over(w).alias("next_run_id"),
-        F.lead("as_of").over(w).alias("next_as_of"),
+    later = Window.orderBy("as_of").rangeBetween(1, Window.unboundedFollowing)
+    following = F.min(F.struct("as_of", "run_id")).over(later)
+    return runs.withColumn("_next", following).select(
+        "run_id", "as_of", F.col("_next.run_id").alias("next_run_id"), F.col("_next.as_of").alias("next_as_of")
     )
 
 
 def late_jobs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Distinct messages published at or after the start of their run's next run."""
-    nxt = broadcast_if_small(next_runs(runs).where(F.col("next_run_id").isNotNull()).select("run_id", "next_run_id", "next_as_of"))
-    return (
-        distinct_messages(messages)
-        .join(nxt, "run_id", "inner")
-        .where(F.col("published_at") >= F.timestamp_seconds("next_as_of"))
-        .select(*MESSAGE_COLUMNS, "next_run_id")
-    )
+    following = next_runs(runs).where(F.col("next_run_id").isNotNull()).select("run_id", "next_run_id", "next_as_of")
+    late = messages.join(following, "run_id").where(F.col("published_at") >= F.timestamp_seconds("next_as_of"))
+    return late.select(*MESSAGE_COLUMNS, "next_run_id").distinct()
 
 
 def stale_job_snapshots(jobs: DataFrame, distinct_subs: DataFrame) -> DataFrame:

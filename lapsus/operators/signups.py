@@ -75,7 +75,7 @@ def intrinsic_offences(signups: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
 
 
-def decide_batches(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def decide_batches(rows: DataFrame) -> DataFrame:
     """``(batch_id, accepted)`` for every batch, applying the batches in order."""
     batch_ok = rows.groupBy("batch_id").agg((~F.max(F.col("offending").cast("int")).cast("boolean")).alias("_ok"))
     ok_keys = row_keys(rows.join(batch_ok.where("_ok"), "batch_id", "left_semi")).select("batch_id", "kind", "key").distinct()
@@ -93,9 +93,8 @@ def decide_batches(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .alias("status"),
         )
     )
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "undecided").limit(1).count() == 0:
-            break
+    # Each round decides the earliest undecided batch at least, so this ends.
+    while not status.where(F.col("status") == "undecided").isEmpty():
         live = keys.join(status.where(F.col("status") != "rejected"), "batch_id", "left_semi")
         first = live.groupBy("kind", "key").agg(F.min("batch_id").alias("_first"))
         first_status = first.join(
@@ -138,28 +137,30 @@ def blocked_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def append_signups(signups: DataFrame, subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(appended, rejections)``.
+def judged_rows(signups: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The sign-up rows with ``offending`` set by the rules that hold within a batch, stored for every later step."""
+    return checkpointed(intrinsic_offences(signups, subscribers))
 
-    ``appended``: accepted rows with new ids above every existing id, increasing
-    with ``(batch_id, line_no)``; NULL flags become false. ``rejections``: one
-    row per rejected batch with its row count and offending rows.
-    """
-    rows = checkpointed(intrinsic_offences(signups, subscribers))  # read by every step below
-    decisions = decide_batches(rows)
+
+def rejected_batches(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per rejected batch with its row count and offending rows."""
     late = blocked_rows(rows, decisions).withColumn("_late", F.lit(True))
     judged = rows.join(late, ["batch_id", "line_no"], "left").withColumn(
         "offending", F.col("offending") | F.coalesce("_late", F.lit(False))
     )
-    rejections = (
+    return (
         judged.join(decisions.where(~F.col("accepted")), "batch_id", "left_semi")
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("batch_rows"), F.count_if("offending").alias("offending"))
     )
+
+
+def appended_rows(signups: DataFrame, subscribers: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Accepted rows with new ids above every existing id, increasing with ``(batch_id, line_no)``; NULL flags become false."""
     base = subscribers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     accepted = signups.join(decisions.where("accepted"), "batch_id", "left_semi")
     numbered = with_row_numbers(accepted, ["batch_id", "line_no"], name="_rank")
-    appended = numbered.crossJoin(F.broadcast(base)).select(
+    return numbered.crossJoin(F.broadcast(base)).select(
         "batch_id",
         "line_no",
         (F.col("_base") + F.col("_rank")).cast("long").alias("id"),
@@ -170,4 +171,3 @@ def append_signups(signups: DataFrame, subscribers: DataFrame) -> tuple[DataFram
         F.coalesce("checked", F.lit(False)).alias("checked"),
         F.coalesce("valid", F.lit(False)).alias("valid"),
     )
-    return appended, rejections

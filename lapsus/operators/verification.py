@@ -117,9 +117,9 @@ def verify_addresses(
 def attach_verdicts(due: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``due`` plus ``verdict``: the address's answer where it still needs checking, else NULL."""
     v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
-    joined = due.join(v, text_key(due["email"]) == v["_key"], "left")
-    wanted = ~F.col("checked") & F.col("email").isNotNull()
-    return joined.withColumn("verdict", F.when(wanted, F.col("_verdict"))).drop("_key", "_verdict")
+    asked = F.coalesce(~F.col("checked") & F.col("email").isNotNull(), F.lit(False))
+    joined = due.where(asked).join(v, text_key("email") == F.col("_key"), "left").drop("_key").withColumnRenamed("_verdict", "verdict")
+    return joined.unionByName(due.where(~asked).withColumn("verdict", F.lit(None).cast("boolean")))
 
 
 def deliverable_condition() -> F.Column:
@@ -138,7 +138,9 @@ def apply_verdicts(subscribers: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Keyed update: an unchecked subscriber whose address has a verdict becomes
     checked with ``valid`` set to it; every other row is returned unchanged."""
     v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
-    joined = subscribers.join(v, text_key(subscribers["email"]) == v["_key"], "left")
+    asked = F.coalesce(~F.col("checked") & F.col("email").isNotNull(), F.lit(False))
+    joined = subscribers.where(asked).join(v, text_key("email") == F.col("_key"), "left").drop("_key")
+    joined = joined.unionByName(subscribers.where(~asked).withColumn("_verdict", F.lit(None).cast("boolean")))
     hit = ~F.col("checked") & F.col("_verdict").isNotNull()
     return joined.select(
         "id",

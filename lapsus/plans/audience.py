@@ -26,9 +26,9 @@ def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
-def due_subscribers(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Subscribers due at ``as_of``, one row per id, with ``lead_days``."""
-    return ops.expiring_subscriptions(_subscribers(spark, data_dir), as_of)
+def due_subscribers(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF, columns: list[str] | None = None) -> DataFrame:
+    """Subscribers due at ``as_of``, one row per id, with ``lead_days`` and the given columns or all."""
+    return ops.expiring_subscriptions(_subscribers(spark, data_dir), as_of, columns)
 
 
 def active_subscriptions(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -63,7 +63,7 @@ EXPIRING_SUBSCRIPTIONS_SQL = "WITH " + DUE_CTE + " SELECT * FROM due"
 
 def count_ready(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """The number of due subscribers whose address is marked valid."""
-    return ops.count_ready(due_subscribers(spark, data_dir, as_of))
+    return ops.count_ready(due_subscribers(spark, data_dir, as_of, ["valid"]))
 
 
 COUNT_READY_SQL = "WITH " + DUE_CTE + " SELECT COUNT(*) FILTER (WHERE valid) AS ready FROM due"
@@ -73,7 +73,7 @@ def batch_size(
     spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF, batches: int = ops.PAGE_BATCHES, cap: int = ops.PAGE_CAP
 ) -> DataFrame:
     """The sender batch size of a run from its number of due rows."""
-    return ops.batch_size(due_subscribers(spark, data_dir, as_of), batches, cap)
+    return ops.batch_size(due_subscribers(spark, data_dir, as_of, ["validts"]), batches, cap)
 
 
 BATCH_SIZE_SQL = (
@@ -95,7 +95,7 @@ def assign_batches(
     spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF, size: int | None = None
 ) -> DataFrame:
     """Every due subscriber numbered into consecutive sender batches, no cap on their number."""
-    due = due_subscribers(spark, data_dir, as_of).select("id", "lead_days")
+    due = due_subscribers(spark, data_dir, as_of, ["validts"]).select("id", "lead_days")
     if size is None:
         size = ops.batch_size(due).first()["size"]
     return ops.assign_batches(due, size).select("id", "lead_days", "batch")
@@ -147,14 +147,14 @@ FROM s WHERE validts > 0 GROUP BY 1"""
 )
 
 
-def _due_per_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _due_per_run(spark: SparkSession, data_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     runs = read_table(spark, data_dir, "campaign_runs")
-    return ops.due_per_run(_subscribers(spark, data_dir), runs), runs
+    return ops.due_per_run(_subscribers(spark, data_dir), runs, columns=columns), runs
 
 
 def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign run: its audience at its own ``as_of`` on the stored table."""
-    pairs, runs = _due_per_run(spark, data_dir)
+    pairs, runs = _due_per_run(spark, data_dir, ["valid", "checked", "email"])
     return ops.run_forecast(pairs, runs)
 
 
@@ -193,7 +193,7 @@ FROM campaign_runs r LEFT JOIN agg USING (run_id)"""
 
 def repeat_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers due with the same lead in two or more campaign runs."""
-    pairs, runs = _due_per_run(spark, data_dir)
+    pairs, runs = _due_per_run(spark, data_dir, [])
     return ops.repeat_reminders(pairs, runs).select("id", "lead_days", "validts", "runs", "first_run", "last_run")
 
 
@@ -209,7 +209,7 @@ FROM rd GROUP BY id, lead_days HAVING COUNT(*) >= 2"""
 
 def estimated_verification_cost(spark: SparkSession, data_dir: str, unit_cost: float = 1) -> DataFrame:
     """Per campaign run: estimated distinct addresses to verify and their cost."""
-    pairs, runs = _due_per_run(spark, data_dir)
+    pairs, runs = _due_per_run(spark, data_dir, ["checked", "email"])
     return ops.estimated_verification_cost(pairs, runs, unit_cost)
 
 

@@ -1,8 +1,8 @@
 """Reminder campaign jobs: one batch run, and the replayed daily series of runs.
 
-Every run writes its outcomes, outbox and audit events partitioned by
-``run_id`` and a new subscriber snapshot; nothing is written over a table being
-read. Verifier answers are stored before they are used, so no action re-asks
+A run writes its outcomes partitioned by ``run_id`` and a new subscriber
+snapshot; reports write neither outbox nor snapshot. Nothing is written over a
+table being read. Verifier answers are stored before they are used, so no action re-asks
 (and re-pays for) an address.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from lapsus import DEFAULT_AS_OF
 from lapsus.operators import audience, campaign, verification
 from lapsus.plans.audience import DUE_CTE, default_run_id
 from lapsus.plans.verification import VERDICTS_CTE
+from lapsus.sources import schemas
 from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 
 
@@ -33,6 +33,17 @@ class RunOutput:
     report: DataFrame
 
 
+def run_outcomes(spark: SparkSession, data_dir: str, as_of: int, run_id: str, work: str) -> DataFrame:
+    """The stored outcome of every subscriber due at ``as_of``; the verifier's answers are stored first."""
+    due = audience.expiring_subscriptions(read_table(spark, data_dir, "subscribers"), as_of).select(
+        F.lit(run_id).alias("run_id"), F.lit(as_of).cast("long").alias("as_of"), *audience.SUBSCRIBER_COLUMNS, "lead_days"
+    )
+    due = write_snapshot(due, os.path.join(work, "due"))
+    verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
+    answers = verification.verify_addresses(verification.verification_worklist(due), verifier, os.path.join(work, "answers"))
+    return write_snapshot(campaign.campaign_outcomes(due, answers, series=False), os.path.join(work, "outcomes"), partition_by=["run_id"])
+
+
 def run_campaign(
     spark: SparkSession,
     data_dir: str,
@@ -45,15 +56,7 @@ def run_campaign(
     run_id = run_id or default_run_id(as_of)
     work = out_dir or new_work_dir(spark, "reminder_campaign")
     subs = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-    due = audience.expiring_subscriptions(read_table(spark, data_dir, "subscribers"), as_of).select(
-        F.lit(run_id).alias("run_id"), F.lit(as_of).cast("long").alias("as_of"), *audience.SUBSCRIBER_COLUMNS, "lead_days"
-    )
-    due = write_snapshot(due, os.path.join(work, "due"))
-    verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
-    answers = verification.verify_addresses(verification.verification_worklist(due), verifier, os.path.join(work, "answers"))
-    outcomes = write_snapshot(
-        campaign.campaign_outcomes(due, answers, series=False), os.path.join(work, "outcomes"), partition_by=["run_id"]
-    )
+    outcomes = run_outcomes(spark, data_dir, as_of, run_id, work)
     outbox = write_snapshot(campaign.outbox(outcomes), os.path.join(work, "outbox"), partition_by=["run_id"])
     audit = write_snapshot(campaign.audit_events(outcomes), os.path.join(work, "audit"), partition_by=["run_id"])
     snapshot = write_snapshot(campaign.apply_charges(subs, outcomes), os.path.join(work, "subscribers"))
@@ -103,7 +106,9 @@ def audit_log(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The event log of one batch reminder run, step by step per due subscriber."""
-    return run_campaign(spark, data_dir, as_of, run_id, out_dir).audit.select("run_id", "id", "step", "event", "logged_at")
+    work = out_dir or new_work_dir(spark, "audit_log")
+    outcomes = run_outcomes(spark, data_dir, as_of, run_id or default_run_id(as_of), work)
+    return campaign.audit_events(outcomes).select("run_id", "id", "step", "event", "logged_at")
 
 
 @dataclass
@@ -115,15 +120,23 @@ class SeriesOutput:
     runs: DataFrame
 
 
-def _committed(spark: SparkSession, work: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(work, "commits", "*"))
-    except AnalysisException:
-        return None
+COMMITS = "run_id string, as_of long, pass_no int, folder string"
+OUTCOMES = (
+    "as_of long, id long, username string, email string, validts long, lead_days int, "
+    "charged boolean, verdict boolean, outcome string, run_id string"
+)
+
 
+def _stored(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """The rows of the given folders; a pass without rows has written none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+
+def _committed(spark: SparkSession, work: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMITS).parquet(os.path.join(work, "commits", "*"))
+    except AnalysisException:  # no pass has finished
+        return spark.createDataFrame([], COMMITS)
 
 
 def run_series(
@@ -133,9 +146,9 @@ def run_series(
     reminders forward, and resume from the last finished pass when ``out_dir`` holds one.
 
     The runs not yet finished are computed together in one distributed pass from
-    the state the finished ones left (subscriber snapshot and sent reminder
-    keys). A pass commits by writing its record under ``<out_dir>/commits`` after
-    all its outputs are stored; an interrupted pass leaves no record and is
+    the state the finished ones left (subscriber snapshot and sent reminders). A
+    pass commits by writing its record under ``<out_dir>/commits`` after its
+    outcomes and snapshot are stored; an interrupted pass leaves no record and is
     recomputed into a new folder. ``until_as_of`` stops after the runs whose
     clock is at or before it (the later ones are left for a later call).
     """
@@ -144,55 +157,62 @@ def run_series(
     if until_as_of is not None:
         runs = runs.where(F.col("as_of") <= F.lit(until_as_of))
     commits = _committed(spark, work)
-    folders = [] if commits is None else [r["folder"] for r in commits.select("folder").distinct().collect()]
+    folders = [r["folder"] for r in commits.select("pass_no", "folder").distinct().orderBy("pass_no").collect()]
+    subscribers = schemas.TABLES["subscribers"]
     if folders:
-        done = commits.select("run_id")
-        last = commits.orderBy(F.col("pass_no").desc()).first()["folder"]
-        state = spark.read.parquet(os.path.join(last, "subscribers"))
-        prior_sent = _union([spark.read.parquet(os.path.join(f, "outbox")) for f in folders])
-        pending = runs.join(done, "run_id", "left_anti")
+        state = _stored(spark, [os.path.join(folders[-1], "subscribers")], subscribers)
+        pending = runs.join(commits.select("run_id"), "run_id", "left_anti")
     else:
         state = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-        prior_sent = None
         pending = runs
-
-    if pending.limit(1).count() > 0:
+    if not pending.isEmpty():
+        # A reminder can only repeat one for the same subscription end, so older ones are not read.
+        first = pending.agg(F.min("as_of")).first()[0]
+        prior = _stored(spark, [os.path.join(f, "outcomes") for f in folders], OUTCOMES)
+        prior = prior.where((F.col("outcome") == "sent") & (F.col("validts") > first)) if folders else None
         pass_no = len(folders)
         folder = os.path.join(work, "passes", f"{pass_no:05d}-{uuid.uuid4().hex}")
-        pairs = write_snapshot(audience.due_per_run(state, pending, deduplicate=False), os.path.join(folder, "due"))
-        verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
-        answers = verification.verify_addresses(verification.verification_worklist(pairs), verifier, os.path.join(folder, "answers"))
-        outcomes = write_snapshot(
-            campaign.campaign_outcomes(pairs, answers, prior_sent, series=True),
-            os.path.join(folder, "outcomes"),
-            partition_by=["run_id"],
-        )
-        write_snapshot(campaign.outbox(outcomes), os.path.join(folder, "outbox"), partition_by=["run_id"])
-        write_snapshot(campaign.audit_events(outcomes), os.path.join(folder, "audit"), partition_by=["run_id"])
+        outcomes = write_snapshot(series_pass(spark, data_dir, state, pending, folder, prior), os.path.join(folder, "outcomes"))
         write_snapshot(campaign.apply_charges(state, outcomes), os.path.join(folder, "subscribers"))
         record = pending.select("run_id", "as_of", F.lit(pass_no).alias("pass_no"), F.lit(folder).alias("folder"))
         record.coalesce(1).write.parquet(os.path.join(work, "commits", f"{pass_no:05d}-{uuid.uuid4().hex}"))
         folders.append(folder)
+        state = _stored(spark, [os.path.join(folder, "subscribers")], subscribers)
+    outcomes = _stored(spark, [os.path.join(f, "outcomes") for f in folders], OUTCOMES)
+    return SeriesOutput(outcomes, campaign.outbox(outcomes), campaign.audit_events(outcomes), state, runs)
 
-    commits = _committed(spark, work)
-    last = commits.orderBy(F.col("pass_no").desc()).first()["folder"]
-    return SeriesOutput(
-        outcomes=_union([spark.read.parquet(os.path.join(f, "outcomes")) for f in folders]),
-        outbox=_union([spark.read.parquet(os.path.join(f, "outbox")) for f in folders]),
-        audit=_union([spark.read.parquet(os.path.join(f, "audit")) for f in folders]),
-        subscribers=spark.read.parquet(os.path.join(last, "subscribers")),
-        runs=runs,
-    )
+
+def series_pass(
+    spark: SparkSession, data_dir: str, state: DataFrame, runs: DataFrame, folder: str, prior: DataFrame | None = None
+) -> DataFrame:
+    """Outcomes of ``runs`` on the subscribers ``state``; the verifier's answers are stored under ``folder`` first."""
+    pairs = write_snapshot(audience.due_per_run(state, runs, deduplicate=False), os.path.join(folder, "due"))
+    verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
+    answers = verification.verify_addresses(verification.verification_worklist(pairs), verifier, os.path.join(folder, "answers"))
+    return campaign.campaign_outcomes(pairs, answers, prior, series=True)
+
+
+def series_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of the whole series, and its runs.
+
+    Without ``out_dir`` there is nothing to resume, and no subscriber snapshot is written.
+    """
+    if out_dir:
+        result = run_series(spark, data_dir, out_dir)
+        return result.outcomes, result.runs
+    runs = read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of")
+    state = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
+    return series_pass(spark, data_dir, state, runs, new_work_dir(spark, "series_report")), runs
 
 
 def daily_campaign_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Outcomes of every campaign run replayed in order: one row per run and due subscriber."""
-    return run_series(spark, data_dir, out_dir).outcomes.select("run_id", "id", "lead_days", "charged", "verdict", "outcome")
+    return series_outcomes(spark, data_dir, out_dir)[0].select("run_id", "id", "lead_days", "charged", "verdict", "outcome")
 
 
 def series_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every reminder sent over the replayed series, one per (id, validts, lead_days)."""
-    return run_series(spark, data_dir, out_dir).outbox.select(*campaign.OUTBOX_COLUMNS)
+    return campaign.outbox(series_outcomes(spark, data_dir, out_dir)[0]).select(*campaign.OUTBOX_COLUMNS)
 
 
 def series_subscriber_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -208,8 +228,7 @@ def verification_spend(
     The lifetime spend (the sum over all runs) is written to ``<out_dir>/lifetime_spend``.
     """
     work = out_dir or new_work_dir(spark, "verification_spend")
-    result = run_series(spark, data_dir, os.path.join(work, "series"))
-    per_run = write_snapshot(campaign.spend(result.outcomes, result.runs, unit_cost), os.path.join(work, "spend"))
+    per_run = write_snapshot(campaign.spend(*series_outcomes(spark, data_dir, out_dir and os.path.join(work, "series")), unit_cost), os.path.join(work, "spend"))
     lifetime = per_run.agg(F.sum("checks").cast("long").alias("checks"), F.sum("spent").cast("long").alias("spent"))
     write_snapshot(lifetime, os.path.join(work, "lifetime_spend"))
     return per_run
@@ -217,8 +236,7 @@ def verification_spend(
 
 def series_outcome_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run of the replayed series: due subscribers by outcome."""
-    result = run_series(spark, data_dir, out_dir)
-    return campaign.outcome_summary(result.outcomes, result.runs)
+    return campaign.outcome_summary(*series_outcomes(spark, data_dir, out_dir))
 
 
 AUDIT_LOG_SQL = (
@@ -357,7 +375,7 @@ FROM p"""
 
 def series_audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run of the replayed series and audit event name: the number of events logged."""
-    audit = run_series(spark, data_dir, out_dir).audit
+    audit = campaign.audit_events(series_outcomes(spark, data_dir, out_dir)[0])
     return audit.groupBy("run_id", "event").agg(F.count(F.lit(1)).alias("events"))
 
 

@@ -87,8 +87,8 @@ def late_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_JOBS_SQL = """
-WITH n AS (SELECT run_id, LEAD(run_id) OVER (ORDER BY as_of, run_id) AS next_run_id,
-                  LEAD(as_of) OVER (ORDER BY as_of, run_id) AS next_as_of FROM campaign_runs),
+WITH n AS (SELECT a.run_id, arg_min(b.run_id, (b.as_of, b.run_id)) AS next_run_id, MIN(b.as_of) AS next_as_of
+           FROM campaign_runs a JOIN campaign_runs b ON b.as_of > a.as_of GROUP BY a.run_id),
 m AS (SELECT DISTINCT run_id, published_at, payload FROM queue_messages)
 SELECT m.run_id, m.published_at, m.payload, n.next_run_id
 FROM m JOIN n USING (run_id)
@@ -98,7 +98,7 @@ WHERE n.next_run_id IS NOT NULL AND epoch_us(m.published_at) >= n.next_as_of * 1
 
 def stale_job_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded jobs whose snapshot flags no longer match the subscriber table."""
-    subs = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
+    subs = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"), ["checked", "valid"])
     return ops.stale_job_snapshots(_jobs(spark, data_dir), subs)
 
 
@@ -117,7 +117,7 @@ WHERE dj.checked IS DISTINCT FROM s.checked OR dj.valid IS DISTINCT FROM s.valid
 def queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign run: due subscribers vs. jobs actually published."""
     runs = read_table(spark, data_dir, "campaign_runs")
-    pairs = audience.due_per_run(read_table(spark, data_dir, "subscribers"), runs)
+    pairs = audience.due_per_run(read_table(spark, data_dir, "subscribers"), runs, columns=[])
     return ops.queue_reconciliation(pairs, _jobs(spark, data_dir), runs)
 
 

@@ -11,26 +11,26 @@ from lapsus.operators.audience import SUBSCRIBER_COLUMNS, distinct_subscribers
 from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 
 
-def run_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply every sign-up batch in order; write the appended rows, the rejected
-    batches and the new subscriber snapshot (existing rows plus appended ones)."""
+def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply every sign-up batch in order: the rows the bulk insert appends, with their new ids.
+
+    Writes them, the rejected batches and the new subscriber snapshot (existing
+    rows plus appended ones) under ``out_dir``.
+    """
     work = out_dir or new_work_dir(spark, "append_signups")
-    subs = distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-    appended, rejections = ops.append_signups(read_table(spark, data_dir, "signups"), subs)
-    appended = write_snapshot(appended, os.path.join(work, "appended"))
-    rejections = write_snapshot(rejections, os.path.join(work, "rejections"))
+    subs, signups = distinct_subscribers(read_table(spark, data_dir, "subscribers")), read_table(spark, data_dir, "signups")
+    rows = ops.judged_rows(signups, subs)
+    decisions = ops.decide_batches(rows)
+    appended = write_snapshot(ops.appended_rows(signups, subs, decisions), os.path.join(work, "appended"))
+    write_snapshot(ops.rejected_batches(rows, decisions), os.path.join(work, "rejections"))
     write_snapshot(subs.unionByName(appended.select(*SUBSCRIBER_COLUMNS)), os.path.join(work, "subscribers"))
-    return appended, rejections
-
-
-def append_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The rows the bulk insert appends, with their new ids."""
-    return run_append(spark, data_dir, out_dir)[0]
+    return appended
 
 
-def signup_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The batches the bulk insert rejects, with their offending rows."""
-    return run_append(spark, data_dir, out_dir)[1]
+def signup_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches the bulk insert rejects, with their offending rows; nothing is appended."""
+    rows = ops.judged_rows(read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "subscribers"))
+    return ops.rejected_batches(rows, ops.decide_batches(rows))
 
 
 # Walks the batches in batch_id order, carrying the keys (kind:lower-cased value)

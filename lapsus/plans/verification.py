@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsus import DEFAULT_AS_OF
 from lapsus.operators import audience
@@ -44,7 +45,7 @@ SELECT v.email_key, v.verdict, v.answered_at, n.answers FROM v JOIN n USING (ema
 
 def verification_worklist(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """The addresses a run at ``as_of`` must send to the paid verifier, each once."""
-    return ops.verification_worklist(due_subscribers(spark, data_dir, as_of))
+    return ops.verification_worklist(due_subscribers(spark, data_dir, as_of, ["checked", "email"]))
 
 
 VERIFICATION_WORKLIST_SQL = (
@@ -58,7 +59,7 @@ FROM due WHERE NOT checked AND email IS NOT NULL GROUP BY 1"""
 
 def attach_verdicts(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Each due subscriber with the verifier's answer where its address needs checking."""
-    due = due_subscribers(spark, data_dir, as_of)
+    due = due_subscribers(spark, data_dir, as_of, ["checked", "email"])
     return ops.attach_verdicts(due, _verdicts(spark, data_dir)).select("id", "email", "checked", "lead_days", "verdict")
 
 
@@ -76,7 +77,7 @@ FROM due d LEFT JOIN v ON v.email_key = lower(d.email)"""
 
 def deliverable_recipients(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Due subscribers who would receive a reminder, by stored flags or the verifier's answer."""
-    due = due_subscribers(spark, data_dir, as_of)
+    due = due_subscribers(spark, data_dir, as_of, ["checked", "valid", "email"])
     with_verdicts = ops.attach_verdicts(due, _verdicts(spark, data_dir))
     return ops.deliverable_recipients(with_verdicts).select("id", "email", "lead_days")
 
@@ -98,7 +99,7 @@ def verify_addresses(
 ) -> DataFrame:
     """Ask the verifier about each worklist address once; the stored answers are returned."""
     work = out_dir or new_work_dir(spark, "verify_addresses")
-    worklist = ops.verification_worklist(due_subscribers(spark, data_dir, as_of))
+    worklist = ops.verification_worklist(due_subscribers(spark, data_dir, as_of, ["checked", "email"]))
     return ops.verify_addresses(worklist, _verdicts(spark, data_dir), os.path.join(work, "answers"))
 
 
@@ -178,7 +179,8 @@ def verification_backlog(spark: SparkSession, data_dir: str, as_of: int = DEFAUL
     ignoring case) with the number of such subscribers and the earliest end of
     their subscriptions, which is when the first reminder will need the answer.
     """
-    subs = audience.active_subscriptions(read_table(spark, data_dir, "subscribers"), as_of)
+    active = read_table(spark, data_dir, "subscribers").where(F.col("validts") > as_of)
+    subs = audience.distinct_subscribers(active, ["validts", "checked", "email"])
     return ops.verification_backlog(subs, _verdicts(spark, data_dir))
 
 

@@ -15,7 +15,6 @@ def scale_conf(
     input_bytes: int,
     checkpoint_dir: str,
     partition_bytes: int = 256 * MIB,
-    max_shuffle_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Settings for reading about ``input_bytes`` of Parquet.
 
@@ -23,7 +22,7 @@ def scale_conf(
     initial shuffle partition count is sized for the whole input and adaptive
     execution coalesces it down where stages are smaller.
     """
-    shuffle_partitions = max(200, min(max_shuffle_partitions, input_bytes // partition_bytes + 1))
+    shuffle_partitions = max(200, input_bytes // partition_bytes + 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -36,4 +35,5 @@ def scale_conf(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.checkpoint.dir": checkpoint_dir,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -110,14 +110,6 @@ JOB_PAYLOAD = T.StructType(
 )
 
 # Constraint violations found by the integrity checks.
-VIOLATIONS = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("id", T.LongType()),
-    ]
-)
 
 TABLES = {
     "subscribers": SUBSCRIBERS,

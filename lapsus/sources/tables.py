@@ -100,36 +100,14 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
         spark.sql(ddl.format(db=database))
 
 
-_LOCAL_SCRATCH: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints and job output.
+    """The shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    session with a ``local`` master that names none gets one scratch folder per
-    process: there the machine is the whole cluster. Any other session must
-    name a shared folder.
+    ``spark.checkpoint.dir``, else the context's checkpoint folder, else a folder
+    in the warehouse, which all executors share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = None
-    if not root:
-        try:
-            sc = spark.sparkContext
-            root = sc.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            sc = None
-    if not root and sc is not None and sc.master.startswith("local"):
-        import tempfile
-
-        root = _LOCAL_SCRATCH.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="lapsus-local-"))
-        sc.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder: jobs write their "
-            "snapshots and streaming checkpoints there"
-        )
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
 
 
 def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
@@ -159,20 +137,6 @@ def _snapshot_schema(df: DataFrame, partition_by: list[str] | None) -> T.StructT
     return T.StructType(fields)
 
 
-def stored_once(df: DataFrame, path: str) -> DataFrame:
-    """The snapshot at ``path``, writing ``df`` there only if it is not stored yet.
-
-    Stream jobs pin their static inputs this way: the first start stores them
-    and every restart from the same checkpoint reuses the same rows.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    except AnalysisException:
-        return write_snapshot(df, path)
-
-
 def insert_rows(df: DataFrame, table: str) -> None:
     """Append ``df`` to catalog table ``table`` (columns matched by name, declared types kept)."""
     target = df.sparkSession.table(table)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsus.sources.schemas import JOB_PAYLOAD
+from lapsus.streaming.sources import FILES_PER_TRIGGER
 
 PUBLISHED_JOB = T.StructType(
     JOB_PAYLOAD.fields
@@ -18,7 +19,7 @@ PUBLISHED_JOB = T.StructType(
 )
 
 
-def stream_published_jobs(spark: SparkSession, jobs_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_published_jobs(spark: SparkSession, jobs_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Each published job once, as a stream over ``<jobs_dir>/run_id=<run>/`` text files.
 
     Flags come back as booleans; ``reason`` is NULL for a decodable job and
@@ -43,6 +44,6 @@ def stream_published_jobs(spark: SparkSession, jobs_dir: str, max_files_per_trig
         as_flag(F.col("j.valid")).alias("valid"),
         F.col("j.email").alias("email"),
         F.col("j.lead_days").alias("lead_days"),
-        F.when(F.col("j.id").isNull() | ~F.col("j.checked").isin(0, 1), F.lit("malformed")).alias("reason"),
+        F.when(F.col("j.id").isNull() | ~F.coalesce(F.col("j.checked").isin(0, 1), F.lit(False)), F.lit("malformed")).alias("reason"),
         "payload",
     )

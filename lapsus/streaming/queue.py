@@ -1,225 +1,173 @@
-"""Streaming jobs over the job queue: decoding, run counters and the reminder worker."""
+"""Streaming jobs over the job queue: decoding, run counters and the reminder worker.
+
+Each micro-batch stores its new messages, partitioned by run. Identical messages
+share their run, so a batch is compared only with the stored rows of the runs it
+holds, and no state grows with the number of messages.
+"""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lapsus.functions.columns import SENDER, due_condition, lead_days, render_message, text_key
 from lapsus.operators import queue as qops
 from lapsus.operators import verification
-from lapsus.operators.joins import broadcast_if_small
 from lapsus.plans.queue import DECODE_JOBS_SQL, DECODED_CTE
 from lapsus.plans.verification import VERDICTS_CTE
 from lapsus.sources.tables import new_work_dir, read_table
-from lapsus.streaming.sources import append_batch, bucketed_once, latest_per_key, rows_for_keys, start, stream_table
+from lapsus.streaming.sources import FILES_PER_TRIGGER, append_batch, read_stored, start, stream_table
+
+PARSED = (
+    "published_at timestamp, payload string, id long, username string, validts long, confirmed boolean, "
+    "checked boolean, valid boolean, email string, reason string, digest string, run_id string"
+)
+TOTALS = "run_id string, handled long, spent long, batch_id long"
+OUTBOX = "id long, validts long, lead_days int, sender string, recipient string, text string, run_id string, published_at timestamp"
+MESSAGE_KEY = ["run_id", "published_at", "digest"]
+REMINDER_KEY = ["id", "validts", "lead_days"]
 
 
-def _distinct_stream(messages: DataFrame, dedupe_horizon: str | None) -> DataFrame:
-    """Identical messages once, even across micro-batches.
+def _store_new(batch: DataFrame, path: str) -> list[str]:
+    """Append the batch's messages that are not stored yet, each once; returns the runs it holds.
 
-    Without ``dedupe_horizon`` the seen messages are kept in the checkpointed
-    state for good (exact). With it (e.g. ``"2 days"``), state older than the
-    horizon behind the newest ``published_at`` is evicted, and messages arriving
-    later than that are dropped: only for sources that deliver in publish order.
+    A replayed batch finds its own rows stored and adds nothing.
     """
-    m = messages.select(*qops.MESSAGE_COLUMNS).withColumn("_digest", F.sha2(F.col("payload"), 256))
-    if dedupe_horizon:
-        m = m.withWatermark("published_at", dedupe_horizon)
-    # the state keeps a 32-byte digest per message instead of the payload text
-    return m.dropDuplicates(["run_id", "published_at", "_digest"]).drop("_digest")
+    rows = batch.withColumn("digest", F.sha2(F.coalesce("payload", F.lit("")), 256)).dropDuplicates(MESSAGE_KEY).persist()
+    try:
+        runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
+        stored = read_stored(batch.sparkSession, path, PARSED).where(F.col("run_id").isin(runs)).select(*MESSAGE_KEY)
+        new = rows.join(stored, MESSAGE_KEY, "left_anti")
+        new.write.mode("append").partitionBy("run_id").parquet(path)
+        return runs
+    finally:
+        rows.unpersist()
+
+
+def _parsed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int) -> DataFrame:
+    messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger)
+    return qops.parse_messages(messages.select(*qops.MESSAGE_COLUMNS))
 
 
 def stream_decode_jobs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
-    dedupe_horizon: str | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
-) -> DataFrame:
-    """Decode the queue incrementally into typed snapshots; quarantine bad messages.
+) -> DataFrame | StreamingQuery:
+    """Decode the queue incrementally into typed snapshots; set bad messages aside with their reason.
 
-    The parsed stream goes to an exactly-once file sink partitioned by
-    ``status`` (``decoded`` or ``quarantined``, the latter with its reason); the checkpoint under ``<out_dir>/checkpoint`` lets a
-    restart continue without loss or repeats. Returns the decoded jobs.
+    Every distinct message is stored once under ``<out_dir>/parsed``; ``reason`` is
+    NULL for a decoded one. Returns the decoded jobs, or the running query when ``wait``.
     """
     work = out_dir or new_work_dir(spark, "stream_decode_jobs")
-    parsed = qops.parse_messages(_distinct_stream(stream_table(spark, data_dir, "queue_messages", max_files_per_trigger), dedupe_horizon))
-    parsed = parsed.withColumn("status", F.when(F.col("reason").isNull(), "decoded").otherwise("quarantined"))
-    writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", os.path.join(work, "parsed"))
-    start(writer, wait, os.path.join(work, "checkpoint"))
-    stored = spark.read.parquet(os.path.join(work, "parsed"))
-    return stored.where(F.col("status") == "decoded").select("run_id", "published_at", *qops.SNAPSHOT_COLUMNS)
+    path = os.path.join(work, "parsed")
+    writer = _parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(lambda batch, _: _store_new(batch, path) and None)
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    return query if wait else qops.decoded(read_stored(spark, path, PARSED))
+
+
+def run_totals(jobs: DataFrame, runs: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per run: its decoded jobs, and those that are charged: due, unchecked, with an answered address."""
+    candidate = due_condition(F.col("validts"), F.col("as_of")) & ~F.col("checked") & (F.length("email") > 0)
+    marked = jobs.join(runs.select("run_id", "as_of"), "run_id", "left")
+    per_address = marked.groupBy("run_id", F.when(candidate, text_key("email")).alias("email_key")).agg(F.count("*").alias("jobs"))
+    answered = verification.current_verdicts(checks).select("email_key", F.lit(True).alias("answered"))
+    keyed = per_address.where("email_key IS NOT NULL").join(answered, "email_key", "left")
+    rest = per_address.where("email_key IS NULL").select("email_key", "run_id", "jobs", F.lit(False).alias("answered"))
+    spent = F.coalesce(F.sum(F.when(F.col("answered"), F.col("jobs"))), F.lit(0))
+    return keyed.unionByName(rest).groupBy("run_id").agg(F.sum("jobs").alias("handled"), spent.alias("spent"))
 
 
 def stream_run_counters(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
-    dedupe_horizon: str | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Running per-run totals of handled jobs and verification spend.
 
-    The checkpointed state counts, per run and address, the distinct decodable
-    messages and those that would be charged if the address has a verdict (due
-    at the run's clock, unchecked, non-empty email). Each micro-batch emits the
-    changed counters, looks up only those addresses in the verifier's answers
-    (stored once, read by hash bucket) and appends them to a log; a run's
-    totals are the sums over the newest counter of each of its addresses.
+    After each micro-batch, the totals of the runs it holds are appended to
+    ``<out_dir>/totals``, by the answers known then. Returns the totals of all
+    runs, or the running query when ``wait``.
     """
     work = out_dir or new_work_dir(spark, "stream_run_counters")
-    verdicts, buckets = bucketed_once(
-        verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key"),
-        F.col("email_key"),
-        os.path.join(work, "verdicts"),
-    )
-    runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
-    parsed = qops.parse_messages(_distinct_stream(stream_table(spark, data_dir, "queue_messages", max_files_per_trigger), dedupe_horizon))
-    jobs = parsed.where(F.col("reason").isNull()).join(runs, "run_id", "left")
-    candidate = (
-        F.coalesce(due_condition(F.col("validts"), F.col("as_of")), F.lit(False))
-        & ~F.col("checked")
-        & F.coalesce(F.length("email") > 0, F.lit(False))
-    )
-    counters = jobs.groupBy("run_id", text_key("email").alias("email_key")).agg(
-        F.count(F.lit(1)).alias("handled"), F.count_if(candidate).alias("candidates")
-    )
-    log = os.path.join(work, "counters")
-
-    def record(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            keys = changed.where(F.col("email_key").isNotNull())
-            answered = rows_for_keys(verdicts, buckets, keys, "email_key").select("email_key", F.lit(True).alias("_answered"))
-            out = changed.join(answered, "email_key", "left").select(
-                "run_id", "email_key", "handled", F.when(F.col("_answered"), F.col("candidates")).otherwise(F.lit(0)).alias("spent")
-            )
-            append_batch(out, log, batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = counters.writeStream.outputMode("update").foreachBatch(record)
-    start(writer, wait, os.path.join(work, "checkpoint"))
-    latest = latest_per_key(spark.read.parquet(log), ["run_id", "email_key"])
-    return latest.groupBy("run_id").agg(
-        F.sum("handled").cast("long").alias("handled"), F.sum("spent").cast("long").alias("spent")
-    )
-
-
-def _send_new(batch: DataFrame, outbox_path: str, batch_id: int) -> None:
-    """Send the micro-batch's deliverable reminders whose key was never sent.
-
-    The earliest job per key within the batch wins; keys already in the outbox,
-    from earlier batches or an earlier attempt of this one, are skipped, so a
-    replayed batch adds nothing twice. The outbox is partitioned by the
-    reminder's expiry day, and only the days present in the batch are read back.
-    """
-    first = Window.partitionBy("id", "validts", "lead_days").orderBy("published_at", "run_id")
-    candidates = batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
-    candidates = candidates.withColumn("expiry_day", F.floor(F.col("validts") / F.lit(86400)).cast("long")).persist()
-    try:
-        days = [r["expiry_day"] for r in candidates.select("expiry_day").distinct().collect()]
-        if not days:
-            return
-        try:
-            sent = batch.sparkSession.read.parquet(outbox_path).where(F.col("expiry_day").isin(days))
-        except AnalysisException:  # nothing sent yet
-            sent = None
-        if sent is not None:
-            candidates = candidates.join(sent.select("id", "validts", "lead_days"), ["id", "validts", "lead_days"], "left_anti")
-        out = candidates.select(
-            "id",
-            "validts",
-            "lead_days",
-            F.lit(SENDER).alias("sender"),
-            F.col("email").alias("recipient"),
-            render_message("username").alias("text"),
-            "run_id",
-            "published_at",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "expiry_day",
-        )
-        out.write.mode("append").partitionBy("expiry_day").parquet(outbox_path)
-    finally:
-        candidates.unpersist()
+    path, log = os.path.join(work, "parsed"), os.path.join(work, "totals")
 
+    def totals(runs: list[str] | None = None) -> DataFrame:
+        jobs = read_stored(spark, path, PARSED).where("reason IS NULL")
+        jobs = jobs if runs is None else jobs.where(F.col("run_id").isin(runs))
+        return run_totals(jobs, read_table(spark, data_dir, "campaign_runs"), read_table(spark, data_dir, "address_checks"))
 
-def _quarantine_new(bad: DataFrame, path: str, batch_id: int) -> None:
-    """Store the batch's undecodable messages that are not stored yet, once each."""
-    rows = bad.select(*qops.MESSAGE_COLUMNS, "reason").distinct()
-    try:
-        stored = bad.sparkSession.read.parquet(path).select(*qops.MESSAGE_COLUMNS)
-    except AnalysisException:  # nothing quarantined yet
-        stored = None
-    if stored is not None:
-        rows = rows.join(stored, qops.MESSAGE_COLUMNS, "left_anti")
-    append_batch(rows, path, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        append_batch(totals(_store_new(batch, path)), log, batch_id)
+
+    writer = _parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(count)
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    return query if wait else totals()
+
+
+def send_reminders(jobs: DataFrame, runs: DataFrame, checks: DataFrame, outbox_path: str) -> None:
+    """Send every stored reminder that can be sent and has not been: the earliest job of each key.
+
+    Jobs whose address has no answer stay stored and are tried again next time.
+    """
+    due = jobs.where("reason IS NULL AND username IS NOT NULL AND length(email) > 0").join(runs.select("run_id", "as_of"), "run_id")
+    due = due.where(due_condition(F.col("validts"), F.col("as_of"))).withColumn("lead_days", lead_days("validts", F.col("as_of")))
+    sent = read_stored(jobs.sparkSession, outbox_path, OUTBOX).select(*REMINDER_KEY)
+    waiting = due.join(sent, REMINDER_KEY, "left_anti")
+    known = waiting.where("checked AND valid").drop("reason")
+    good = verification.current_verdicts(checks).where("verdict").select("email_key")
+    asked = waiting.where("NOT checked").drop("reason").withColumn("email_key", text_key("email")).join(good, "email_key", "left_semi")
+    first = Window.partitionBy(*REMINDER_KEY).orderBy("published_at", "run_id", "digest")
+    chosen = known.unionByName(asked.drop("email_key")).withColumn("n", F.row_number().over(first)).where("n = 1")
+    chosen.select(
+        *REMINDER_KEY,
+        F.lit(SENDER).alias("sender"),
+        F.col("email").alias("recipient"),
+        render_message("username").alias("text"),
+        "run_id",
+        "published_at",
+    ).write.mode("append").parquet(outbox_path)
 
 
 def process_reminder_jobs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
-) -> DataFrame:
-    """The reminder worker as a stream: decode jobs, verify unchecked addresses, send once.
-
-    One streaming query reads the queue; each micro-batch writes its undecodable
-    messages with the reason to ``<out_dir>/quarantine`` and its new reminders
-    to ``<out_dir>/outbox`` (one message per reminder key), with progress in
-    ``<out_dir>/checkpoint``. The worker keeps no per-message state: a repeated
-    job is harmless because the outbox skips keys already sent, and repeated
-    bad messages are skipped against the stored quarantine. The verifier's answers are stored once at the
-    first start. With ``wait`` the query keeps polling for new jobs and is
-    returned running; otherwise it stops once the queue is drained and the
-    outbox is returned.
+) -> DataFrame | StreamingQuery:
+    """The reminder worker as a stream: store jobs, verify unchecked addresses, send each reminder once.
+
+    Messages are stored under ``<out_dir>/jobs``, bad ones with their reason.
+    Once the queue is drained, reminders go to ``<out_dir>/outbox``, each from its
+    earliest deliverable job; with ``wait`` they go out after every micro-batch and
+    the running query is returned. Verifier answers are read anew each time, and a
+    job without one is kept and tried again. A job without a username is not sent.
     """
     work = out_dir or new_work_dir(spark, "process_reminder_jobs")
-    verdicts, buckets = bucketed_once(
-        verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key", "verdict"),
-        F.col("email_key"),
-        os.path.join(work, "verdicts"),
-    )
-    runs = broadcast_if_small(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"))
-    messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger).select(*qops.MESSAGE_COLUMNS)
-    parsed = qops.parse_messages(messages)
-    quarantine_path = os.path.join(work, "quarantine")
-    outbox_path = os.path.join(work, "outbox")
-    deliverable = F.coalesce(F.length("email") > 0, F.lit(False)) & F.coalesce(
-        (F.col("checked") & F.col("valid")) | (~F.col("checked") & F.col("_verdict")), F.lit(False)
-    )
+    path, outbox_path = os.path.join(work, "jobs"), os.path.join(work, "outbox")
+
+    def send() -> None:
+        tables = [read_table(spark, data_dir, name) for name in ("campaign_runs", "address_checks")]
+        send_reminders(read_stored(spark, path, PARSED), *tables, outbox_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _quarantine_new(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-            jobs = batch.where(F.col("reason").isNull()).drop("reason")
-            due = jobs.join(runs, "run_id", "inner").where(due_condition(F.col("validts"), F.col("as_of")))
-            due = due.withColumn("lead_days", lead_days(F.col("validts"), F.col("as_of"))).withColumn(
-                "_key", text_key("email")
-            )
-            answers = rows_for_keys(verdicts, buckets, due.where(F.col("_key").isNotNull()), "_key")
-            v = answers.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))
-            due = due.join(v, "_key", "left")
-            _send_new(due.where(deliverable), outbox_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = start(parsed.writeStream.foreachBatch(handle), wait, os.path.join(work, "checkpoint"))
+        _store_new(batch, path)
+        if wait:
+            send()
+
+    query = start(_parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(handle), wait, os.path.join(work, "checkpoint"))
     if wait:
         return query
-    try:
-        sent = spark.read.parquet(outbox_path)
-    except AnalysisException:  # nothing was deliverable
-        return spark.createDataFrame([], "id long, validts long, lead_days int, sender string, recipient string, text string")
-    return sent.select("id", "validts", "lead_days", "sender", "recipient", "text")
+    send()
+    return read_stored(spark, outbox_path, OUTBOX).select(*REMINDER_KEY, "sender", "recipient", "text")
 
 
 STREAM_DECODE_JOBS_SQL = DECODE_JOBS_SQL

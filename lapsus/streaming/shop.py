@@ -6,21 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lapsus.functions.columns import payment_fails
 from lapsus.operators.customers import reliable_condition
-from lapsus.plans.customers import PAYMENT_STATS_SQL, RELIABLE_CUSTOMERS_SQL
+from lapsus.plans.customers import PAYMENT_STATS_SQL
 from lapsus.sources.tables import new_work_dir, read_table
-from lapsus.streaming.sources import append_batch, latest_per_key, start, stream_table
+from lapsus.streaming.sources import FILES_PER_TRIGGER, append_batch, read_stored, start, stream_table
 
 
 def stream_payment_stats(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Per-user payment totals and failures as payments stream in (orders are a fixed table).
 
     The stream keeps one state row per order (payments and failures), a
@@ -36,9 +37,13 @@ def stream_payment_stats(
     )
     log = os.path.join(work, "orders")
     writer = per_order.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
-    start(writer, wait, os.path.join(work, "checkpoint"))
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    if wait:
+        return query
     orders = read_table(spark, data_dir, "shop_orders").select(F.col("id").alias("order_id"), "user_id")
-    state = latest_per_key(spark.read.parquet(log), ["order_id"])
+    # Counts only grow, so an order's newest state is its largest.
+    logged = read_stored(spark, log, "order_id long, payments long, failures long, batch_id long")
+    state = logged.groupBy("order_id").agg(F.max("payments").alias("payments"), F.max("failures").alias("failures"))
     return (
         state.join(orders, "order_id", "inner")
         .groupBy("user_id")
@@ -50,11 +55,11 @@ def stream_reliable_customers(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
     min_paid_ratio: int = 2,
     max_failed_share: float = 0.15,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep the reliable-customer list current while orders and payments both stream in.
 
     The two streams are unioned into one keyed by order id and co-aggregated:
@@ -90,8 +95,13 @@ def stream_reliable_customers(
     )
     log = os.path.join(work, "orders")
     writer = per_order.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
-    start(writer, wait, os.path.join(work, "checkpoint"))
-    state = latest_per_key(spark.read.parquet(log), ["order_id"]).where(F.col("has_order"))
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    if wait:
+        return query
+    logged = read_stored(spark, log, "order_id long, has_order boolean, user_id long, payed int, payments long, failures long, batch_id long")
+    # An order's fields are set once and its counts only grow, so its newest state is the largest.
+    largest = [F.max(c).alias(c) for c in ("has_order", "user_id", "payed", "payments", "failures")]
+    state = logged.groupBy("order_id").agg(*largest).where("has_order")
     users = state.groupBy("user_id").agg(
         F.count_if(F.col("payed") == 1).alias("paid_orders"),
         F.count_if(F.col("payed") == 0).alias("unpaid_orders"),
@@ -102,6 +112,5 @@ def stream_reliable_customers(
     return read_table(spark, data_dir, "accounts").join(kept, "id", "left_semi").select("id", "username")
 
 
-# The streams' final results equal the batch reports over the whole tables.
+# The stream's final result equals the batch report over the whole tables.
 STREAM_PAYMENT_STATS_SQL = PAYMENT_STATS_SQL
-STREAM_RELIABLE_CUSTOMERS_SQL = RELIABLE_CUSTOMERS_SQL

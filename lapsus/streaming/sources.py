@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsus.sources import schemas
 from lapsus.sources.tables import table_path
 
+#: Files in one micro-batch at most, so that a long backlog is read in bounded steps.
+FILES_PER_TRIGGER = 1000
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema.
 
     A table stored as a folder is streamed file by file as files appear; a table
@@ -30,85 +33,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(path)
 
 
-def run_until_drained(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    """Block until an ``availableNow`` query has drained its input, unless ``wait`` keeps it running."""
+def start(writer, wait: bool, checkpoint: str, processing_time: str = "10 seconds") -> StreamingQuery:
+    """Start ``writer`` with a checkpoint: drain the source and stop, or keep polling when ``wait``."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(processingTime=processing_time) if wait else writer.trigger(availableNow=True)).start()
     if not wait:
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
     return query
 
 
-def start(writer, wait: bool, checkpoint: str, processing_time: str = "10 seconds") -> StreamingQuery:
-    """Start ``writer`` with a checkpoint: drain and stop, or keep polling when ``wait``."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if wait else writer.trigger(availableNow=True)
-    return run_until_drained(writer.start(), wait)
-
-
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's rows under ``path``, tagged with ``batch_id``.
 
-    Nothing is ever overwritten. A batch replayed after a restart re-reads the
-    same input offsets and appends the same rows again under the same
-    ``batch_id``; readers take one row per key (``latest_per_key``) or distinct
-    rows, so the repeat is harmless.
+    Nothing is ever overwritten. A batch replayed after a restart appends the
+    same rows again; readers take the largest or the distinct ones, so the
+    repeat is harmless.
     """
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest row per key of a per-batch delta log (the highest ``batch_id``)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return deltas.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-
-ROWS_PER_BUCKET = 1_000_000  # target rows per hash bucket of a static lookup table
-MAX_BUCKETS = 4096
-
-
-def key_bucket(key: F.Column, buckets: int) -> F.Column:
-    """The hash bucket of a lookup key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
-def bucketed_once(df: DataFrame, key: F.Column, path: str) -> tuple[DataFrame, int]:
-    """``df`` stored once under ``path``, partitioned by the hash bucket of ``key``;
-    returns the stored table and its bucket count.
-
-    The bucket count follows the row count (about ``ROWS_PER_BUCKET`` rows per
-    bucket), each bucket is written by one task, and a small side table records
-    the layout, so restarts reuse the same rows and buckets. ``rows_for_keys``
-    then reads only the buckets a micro-batch needs.
-    """
-    from pyspark.errors import AnalysisException
-
-    spark = df.sparkSession
-    layout = os.path.join(path, "layout")
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored under ``path``; none when nothing has been written there yet."""
     try:
-        row = spark.read.parquet(layout).first()
-        return spark.read.parquet(row["folder"]), row["buckets"]
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        pass
-    buckets = int(min(MAX_BUCKETS, max(1, df.count() // ROWS_PER_BUCKET)))
-    folder = os.path.join(path, f"data-{uuid.uuid4().hex}")
-    (
-        df.withColumn("_bucket", key_bucket(key, buckets))
-        .repartition(buckets, "_bucket")
-        .write.partitionBy("_bucket")
-        .parquet(folder)
-    )
-    spark.createDataFrame([(folder, buckets)], "folder string, buckets int").coalesce(1).write.parquet(layout)
-    return spark.read.parquet(folder), buckets
-
-
-def rows_for_keys(table: DataFrame, buckets: int, keys: DataFrame, key_col: str) -> DataFrame:
-    """The rows of a bucketed table whose buckets hold any of ``keys[key_col]``.
-
-    The bucket list has at most ``buckets`` values, so collecting it is bounded;
-    filtering on the partition column prunes the other buckets' files.
-    """
-    if buckets == 1:
-        return table.drop("_bucket")
-    wanted = [r["_b"] for r in keys.select(key_bucket(F.col(key_col), buckets).alias("_b")).distinct().collect()]
-    return table.where(F.col("_bucket").isin(wanted)).drop("_bucket")
+        return spark.createDataFrame([], schema)

@@ -4,73 +4,49 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lapsus.functions.columns import answer_rank, rank_verdict, text_key
-from lapsus.operators.audience import SUBSCRIBER_COLUMNS, distinct_subscribers
+from lapsus.operators.audience import distinct_subscribers
 from lapsus.operators.verification import apply_verdicts
 from lapsus.plans.verification import APPLY_VERDICTS_SQL
 from lapsus.sources.tables import new_work_dir, read_table
-from lapsus.streaming.sources import append_batch, bucketed_once, latest_per_key, rows_for_keys, start, stream_table
+from lapsus.streaming.sources import FILES_PER_TRIGGER, append_batch, read_stored, start, stream_table
 
 
 def stream_apply_verdicts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
-) -> DataFrame:
-    """Upsert the subscriber table by id as verifier answers stream in, late and out of order.
-
-    The latest answer per address is a streaming maximum of ``answer_rank``
-    (time, then false over true) kept in the checkpointed state, so an answer arriving late with
-    an older ``answered_at`` never overrides a newer one, and a tie prefers
-    false. Each micro-batch re-derives only the subscribers of the addresses
-    whose verdict changed, reading only the hash buckets of the base snapshot
-    those addresses fall in, and appends them to an upsert log (by
-    ``batch_id``); the current table is the base snapshot overlaid with the
-    newest upsert per id.
+) -> DataFrame | StreamingQuery:
+    """The subscriber table with the newest verifier answers, which stream in late and out of order.
+
+    The latest answer of each address is a streaming maximum of ``answer_rank``
+    (time, then false over true), so a late answer with an older time never
+    overrides a newer one. Each micro-batch appends the ranks that rose to
+    ``<out_dir>/answers``; the table is the current subscribers, new ones
+    included, updated by the highest rank of each address. Returns the table, or
+    the running query when ``wait``.
     """
     work = out_dir or new_work_dir(spark, "stream_apply_verdicts")
-    base_path = os.path.join(work, "base")
-    base, buckets = bucketed_once(distinct_subscribers(read_table(spark, data_dir, "subscribers")), text_key("email"), base_path)
     checks = stream_table(spark, data_dir, "address_checks", max_files_per_trigger)
     latest = (
         checks.where(F.col("verdict").isNotNull() & F.col("email").isNotNull())
         .groupBy(text_key("email").alias("email_key"))
-        .agg(F.max(answer_rank("answered_at", "verdict")).alias("_rank"))
-        .select("email_key", rank_verdict("_rank").alias("verdict"))
-    )
-    log = os.path.join(work, "upserts")
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            candidates = rows_for_keys(base, buckets, changed, "email_key")
-            touched = candidates.join(
-                changed.select(F.col("email_key").alias("_k")), text_key(candidates["email"]) == F.col("_k"), "left_semi"
-            )
-            append_batch(apply_verdicts(touched, changed), log, batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
-    start(writer, wait, os.path.join(work, "checkpoint"))
-    try:
-        upserts = latest_per_key(spark.read.parquet(log), ["id"])
-    except AnalysisException:  # no verdict has arrived
-        return base.drop("_bucket").select(*SUBSCRIBER_COLUMNS)
-    base = base.drop("_bucket")
-    merged = base.join(upserts.select("id", *[F.col(c).alias(f"_u_{c}") for c in ("checked", "valid")]), "id", "left")
-    return merged.select(
-        *[
-            F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c) if c in ("checked", "valid") else F.col(c)
-            for c in SUBSCRIBER_COLUMNS
-        ]
+        .agg(F.max(answer_rank("answered_at", "verdict")).alias("answer"))
     )
+    log = os.path.join(work, "answers")
+    writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: append_batch(df, log, batch_id))
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    if wait:
+        return query
+    answers = read_stored(spark, log, "email_key string, answer long, batch_id long").groupBy("email_key").agg(F.max("answer").alias("answer"))
+    subscribers = distinct_subscribers(read_table(spark, data_dir, "subscribers"))
+    return apply_verdicts(subscribers, answers.select("email_key", rank_verdict("answer").alias("verdict")))
 
 
 # The stream's final table equals the batch update over all answers.

@@ -87,3 +87,26 @@ def test_series_sql_matches_run_by_run_model(mid_dir):
     want, _ = simulate(mid_dir)
     got = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in duck_rows(plans.DAILY_CAMPAIGN_SERIES_SQL, mid_dir)}
     assert got == want
+
+
+@pytest.mark.parametrize("emptied", ["subscribers", "campaign_runs", "address_checks"])
+def test_series_jobs_without_anything_to_send(spark, mid_dir, emptied, tmp_path):
+    import os
+
+    from tests.conftest import TABLE_NAMES
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in TABLE_NAMES:
+        source = os.path.join(mid_dir, f"{name}.parquet")
+        if name == emptied:
+            spark.read.parquet(source).limit(0).write.parquet(str(data / f"{name}.parquet"))
+        else:
+            (data / f"{name}.parquet").symlink_to(source)
+    runs = 0 if emptied == "campaign_runs" else 32
+    assert plans.series_outcome_summary(spark, str(data), str(tmp_path / "series")).count() == runs
+    assert plans.series_outcome_summary(spark, str(data), str(tmp_path / "series")).count() == runs
+    assert plans.verification_spend(spark, str(data)).agg({"spent": "sum"}).first()[0] in (None, 0)
+    if emptied != "address_checks":
+        assert plans.series_outbox(spark, str(data)).count() == 0
+        assert plans.series_audit_summary(spark, str(data)).count() == 0

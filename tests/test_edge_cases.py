@@ -147,18 +147,51 @@ def test_salted_join_equals_plain_join(spark):
     # one made-up key holds a third of the child rows
     child = spark.range(0, 30000).select(F.col("id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 500).alias("k"))
     parent = spark.range(0, 400).select(F.col("id").alias("pk"), (F.col("id") * 10).alias("v"))
-    assert 7 in hot_keys(child, "k")
+    assert hot_keys(child, "k", 8) == [7]
     for how in ["inner", "left", "left_semi", "left_anti"]:
         plain = child.join(parent, child["k"] == parent["pk"], how)
         salted = salted_join(child, parent, "k", "pk", how)
         assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect())), how
 
 
-@pytest.mark.parametrize("top_k_limit", [100_000, 0])
-def test_pages_tile_the_due_rows(spark, top_k_limit, monkeypatch):
-    monkeypatch.setattr(audience, "TOP_K_PAGE_LIMIT", top_k_limit)
+def test_pages_tile_the_due_rows(spark):
     due = spark.range(1, 2000, 7).select(F.col("id"), F.lit(1).alias("lead_days"))
     ids = [r["id"] for r in due.orderBy("id").collect()]
     pages = [[r["id"] for r in audience.page_rows(due, 50, off).orderBy("id").collect()] for off in range(0, len(ids) + 50, 50)]
     assert [i for page in pages for i in page] == ids
     assert all(len(p) == 50 for p in pages[:-2])
+
+
+def test_chained_batches_are_decided_as_if_applied_one_by_one(spark):
+    from lapsus.operators import signups
+
+    # made-up batches: each shares an address with the next, so every second one is rejected
+    rows = [(b, line, f"user{b}-{line}", f"a{b + line}@example.com") for b in range(1, 8) for line in (0, 1)]
+    frame = spark.createDataFrame(rows, "batch_id long, line_no int, username string, email string")
+    judged = signups.judged_rows(frame, spark.createDataFrame([], SUBS))
+    accepted = {r.batch_id for r in signups.decide_batches(judged).where("accepted").collect()}
+    assert accepted == {1, 3, 5, 7}
+
+
+def test_dominant_account_is_erased_with_all_its_orders(spark):
+    orders = spark.range(5000).select("id", F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("user_id"))
+    payments = spark.range(100).select("id", (F.col("id") * 2).alias("order_id"))
+    gone = integrity.cascade_targets(spark.createDataFrame([(1,)], "id long"), orders, payments)
+    counts = {r.table_name: r["count"] for r in gone.groupBy("table_name").count().collect()}
+    assert counts == {"accounts": 1, "shop_orders": 3333, "payments": 66}
+    assert "_salt" in gone._jdf.queryExecution().toString()
+
+
+def test_counting_due_rows_reads_no_text(spark, mid_dir):
+    from lapsus.plans import audience as plans
+
+    for job in (plans.count_ready, plans.batch_size):
+        plan = job(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "validts" in plan and "username" not in plan and "email" not in plan
+
+
+def test_next_run_is_strictly_later(spark):
+    from lapsus.operators import queue
+
+    runs = spark.createDataFrame([("a", 10), ("b", 10), ("c", 20), ("d", 20)], "run_id string, as_of long")
+    assert {r.run_id: r.next_run_id for r in queue.next_runs(runs).collect()} == {"a": "c", "b": "c", "c": None, "d": None}

@@ -45,6 +45,12 @@ def test_quarantine_reasons(spark, tmp_path):
         ("r1", "2024-01-01 00:00:00", ""),
         ("r1", "2024-01-01 00:00:00", '{"id":3,"chekced":0}'),
         ("r1", "2024-01-01 00:00:00", '{"username":"y","checked":1}'),
+        ("r1", "2024-01-01 00:00:00", "{'id':1,'checked':0}"),
+        ("r1", "2024-01-01 00:00:00", '{"id":1,"checked":0} and more'),
+        ("r1", "2024-01-01 00:00:00", '{"id":1,"checked":0}{"id":2,"checked":0}'),
+        ("r1", "2024-01-01 00:00:00", '{"id":1,"checked":0},{"id":2,"checked":0}'),
+        ("r1", "2024-01-01 00:00:00", '{"id":1,"checked":0}],"x":[{}'),
+        ("r1", "2024-01-01 00:00:00", '[{"id":1,"checked":0}]'),
     ]
     from lapsus.operators import queue as ops
 
@@ -57,6 +63,7 @@ def test_quarantine_reasons(spark, tmp_path):
     assert parsed[""][0] == "empty"
     assert parsed[rows[3][2]][0] == "bad_checked"
     assert parsed[rows[4][2]][0] == "missing_id"
+    assert {parsed[r[2]][0] for r in rows[5:]} == {"malformed"}
 
 
 @pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])

@@ -8,7 +8,7 @@ from tests.signup_model import simulate
 @pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])
 def test_append_matches_batch_by_batch_model(spark, request, where, tmp_path):
     data_dir = request.getfixturevalue(where)
-    appended, rejections = plans.run_append(spark, data_dir, str(tmp_path / "a"))
+    appended, rejections = plans.append_signups(spark, data_dir, str(tmp_path / "a")), plans.signup_rejections(spark, data_dir)
     accepted, rejected = simulate(data_dir)
     rows = appended.orderBy("batch_id", "line_no").collect()
     assert {(r["batch_id"], r["line_no"]) for r in rows} == accepted
@@ -34,9 +34,11 @@ def test_later_batch_blocked_only_by_accepted_batches(spark, tmp_path):
         [(b, n, u, e, None, None, None, None, None) for b, n, u, e in rows],
         "batch_id long, line_no int, username string, email string, confirmed boolean, checked boolean, valid boolean, validts long, received_at timestamp",
     )
-    from lapsus.operators.signups import append_signups
+    from lapsus.operators import signups as ops
 
-    appended, rejections = append_signups(signups, subs)
+    rows = ops.judged_rows(signups, subs)
+    decisions = ops.decide_batches(rows)
+    appended, rejections = ops.appended_rows(signups, subs, decisions), ops.rejected_batches(rows, decisions)
     assert [(r["batch_id"], r["id"]) for r in appended.collect()] == [(2, 2)]
     assert sorted(map(tuple, rejections.collect())) == [(1, 1, 1), (3, 2, 1), (4, 1, 1)]
 
@@ -46,4 +48,4 @@ def test_rejections_match_sql(spark, request, where, tmp_path):
     from tests.conftest import assert_same_rows
 
     data_dir = request.getfixturevalue(where)
-    assert_same_rows(plans.signup_rejections(spark, data_dir, str(tmp_path / "r")), plans.SIGNUP_REJECTIONS_SQL, data_dir)
+    assert_same_rows(plans.signup_rejections(spark, data_dir), plans.SIGNUP_REJECTIONS_SQL, data_dir)

@@ -1,5 +1,6 @@
 """Stream jobs over tables split into several files, compared with the batch results."""
 
+import json
 import os
 
 import pytest
@@ -52,7 +53,6 @@ CASES = [
     ("process_reminder_jobs", squeue.process_reminder_jobs, squeue.PROCESS_REMINDER_JOBS_SQL),
     ("stream_apply_verdicts", sverdicts.stream_apply_verdicts, sverdicts.STREAM_APPLY_VERDICTS_SQL),
     ("stream_payment_stats", sshop.stream_payment_stats, sshop.STREAM_PAYMENT_STATS_SQL),
-    ("stream_reliable_customers", sshop.stream_reliable_customers, sshop.STREAM_RELIABLE_CUSTOMERS_SQL),
 ]
 
 STREAMED = {
@@ -90,17 +90,49 @@ def test_stream_on_odd_rows(spark, odd_dir, name, job, sql, tmp_path):
     assert_same_rows(job(spark, odd_dir, out_dir=str(tmp_path / "out")), sql, odd_dir)
 
 
-@pytest.mark.parametrize("name,job,sql", [CASES[2], CASES[3]], ids=["process_reminder_jobs", "stream_apply_verdicts"])
-def test_bucketed_lookups_with_many_buckets(spark, split_dir, name, job, sql, tmp_path, monkeypatch):
-    from lapsus.streaming import sources
+JOBS = [c[1] for c in CASES]
 
-    monkeypatch.setattr(sources, "ROWS_PER_BUCKET", 300)
-    assert_same_rows(job(spark, split_dir, out_dir=str(tmp_path / "out")), sql, split_dir)
 
+@pytest.mark.parametrize("job", JOBS, ids=[c[0] for c in CASES])
+def test_streams_accept_empty_tables(spark, mid_dir, job, tmp_path):
+    for name in TABLE_NAMES:
+        spark.read.parquet(os.path.join(mid_dir, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path), out_dir=str(tmp_path / "out")).count() == 0
+
+
+def write_worker_tables(spark, folder, jobs, answers):
+    """Made-up runs, queue messages (minute, id, username, checked) and answers (id, verdict)."""
+    spark.createDataFrame([("r1", 1705276800, None)], "run_id string, as_of long, started_at timestamp").write.mode("overwrite").parquet(f"{folder}/campaign_runs.parquet")
+    rows = [
+        ("r1", f"2024-01-15 00:{minute:02d}:00", json.dumps({"id": i, "username": name, "validts": 1705276900, "confirmed": 1, "checked": checked, "valid": 1, "email": f"u{i}@example.com"}))
+        for minute, i, name, checked in jobs
+    ]
+    frame = spark.createDataFrame(rows, "run_id string, at string, payload string").selectExpr("run_id", "CAST(at AS TIMESTAMP) AS published_at", "payload")
+    frame.coalesce(1).write.mode("append").parquet(f"{folder}/queue_messages.parquet")
+    found = spark.createDataFrame([(i, f"U{i}@example.com", v) for i, v in answers], "check_id long, email string, verdict boolean")
+    found.withColumn("answered_at", F.lit("2024-01-14").cast("timestamp")).write.mode("append").parquet(f"{folder}/address_checks.parquet")
+
+
+def test_worker_retries_jobs_once_answers_arrive(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    write_worker_tables(spark, data, [(5, 1, "late copy", 1), (6, 2, "waiting", 0), (7, 3, None, 1)], [])
+    first = squeue.process_reminder_jobs(spark, data, out_dir=out)
+    assert [r.id for r in first.collect()] == [1]  # 2 has no answer yet, and 3 no name to address
+    write_worker_tables(spark, data, [(8, 4, "new", 0)], [(2, True), (4, True)])
+    again = {r.id: r.text for r in squeue.process_reminder_jobs(spark, data, out_dir=out).collect()}
+    assert again == {i: f"{name}, your subscription is expiring soon" for i, name in [(1, "late copy"), (2, "waiting"), (4, "new")]}
+
+
+def test_earliest_job_is_sent_whatever_the_file_order(spark, tmp_path):
+    data = str(tmp_path / "data")
+    write_worker_tables(spark, data, [(9, 1, "second", 1)], [])
+    write_worker_tables(spark, data, [(2, 1, "first", 1)], [])
+    sent = squeue.process_reminder_jobs(spark, data, out_dir=str(tmp_path / "out"), max_files_per_trigger=1).collect()
+    assert [r.text for r in sent] == ["first, your subscription is expiring soon"]
 
-def test_run_counters_with_many_buckets(spark, split_dir, tmp_path, monkeypatch):
-    from lapsus.streaming import sources
 
-    monkeypatch.setattr(sources, "ROWS_PER_BUCKET", 100)
-    got = squeue.stream_run_counters(spark, split_dir, out_dir=str(tmp_path / "out"))
-    assert_same_rows(got, squeue.STREAM_RUN_COUNTERS_SQL, split_dir)
+@pytest.mark.parametrize("job", JOBS, ids=[c[0] for c in CASES])
+def test_waiting_stream_is_returned_running(spark, mid_dir, job, tmp_path):
+    query = job(spark, mid_dir, out_dir=str(tmp_path / "out"), wait=True)
+    assert query.isActive
+    query.stop()
