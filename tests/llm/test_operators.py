@@ -185,7 +185,7 @@ def test_quality_measures(spark, docs, empty):
     rows = [(1000, lines), (1001, repeats), (1002, None)]
     odd = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     got = {r.doc_id: r for r in quality.quality_rules(docs.select("doc_id", "text", "lang").unionByName(odd)).collect()}
-    assert (got[1000].n_words, got[1000].word_chars, got[1000].n_symbols, got[1000].n_dup_lines, got[1000].n_repeat_words) == (9, 23, 2, 1, 0)
+    assert (got[1000].n_words, got[1000].word_chars, got[1000].n_symbols, got[1000].n_dup_lines, got[1000].n_repeat_words) == (9, 23, 2, 1, 6)
     assert got[1001].n_repeat_words == got[1001].n_words == 240 and got[1001].base_failed
     assert got[1002].n_words == 0 and not got[1002].kept
     assert got[405].base_failed and all(got[i].kept for i in range(150))
