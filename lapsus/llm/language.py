@@ -88,7 +88,8 @@ def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on up to `documents` labelled documents a language; only those come to the driver."""
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    rows = labelled.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= documents).select("lang", "text").toPandas()
+    ids = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= documents).select("doc_id")
+    rows = labelled.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", "text").toPandas()
     langs = sorted(rows.lang.unique())
     counts, scripts = np.full((BUCKETS, len(langs)), 0.5), np.zeros((len(SCRIPTS) + 1, len(langs)))
     for i, lang in enumerate(langs):
