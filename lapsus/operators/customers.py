@@ -243,3 +243,24 @@ def _rank_top(top: DataFrame, order: list) -> DataFrame:
     from pyspark.sql import Window
 
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def account_balances(accounts: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per account: what its orders were billed, received, still lack and got too much.
+
+    Each order is settled by itself, so the surplus of one never covers the debt of another.
+    """
+    paid = F.when(is_success("status"), F.col("amount")).otherwise(0)
+    per_order = payments.groupBy("order_id").agg(F.sum(paid).alias("paid"))
+    open_sum = F.col("amount") - F.coalesce("paid", F.lit(0))
+    settled = orders.join(per_order, orders["id"] == per_order["order_id"], "left").select("user_id", "amount", open_sum.alias("open"))
+    sums = {
+        "billed": F.sum("amount"),
+        "received": F.sum(F.col("amount") - F.col("open")),
+        "outstanding": F.sum(F.greatest("open", F.lit(0))),
+        "overpaid": F.sum(F.greatest(-F.col("open"), F.lit(0))),
+    }
+    per_user = settled.groupBy("user_id").agg(*[total.alias(name) for name, total in sums.items()])
+    return accounts.join(per_user, accounts["id"] == per_user["user_id"], "left").select(
+        "id", *[F.coalesce(name, F.lit(0)).cast("decimal(20,2)").alias(name) for name in sums]
+    )

@@ -217,3 +217,17 @@ def erasure_impact(requests: DataFrame, accounts: DataFrame, orders: DataFrame,
         F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
         F.coalesce(F.col("payments"), F.lit(0)).cast("long").alias("payments"),
     )
+
+
+def refusal_reasons(rows: DataFrame, table: str, parents: DataFrame | None = None, parent_key: str | None = None) -> DataFrame:
+    """``rows`` with the ``reason`` the declared schema refuses each for, NULL for an accepted one.
+
+    The first broken column rule counts, then a ``parent_key`` that names none of the accepted ``parents``.
+    """
+    rules = [F.when(_rule_broken(rule, column, param), F.lit(rule)) for rule, column, param in COLUMN_RULES[table]]
+    marked = rows.withColumn("reason", F.coalesce(*rules))
+    if parents is None:
+        return marked
+    joined = salted_join(marked, parents.select(F.col("id").alias("_parent")), parent_key, "_parent", "left")
+    orphan = F.when(F.col("_parent").isNull(), F.lit("foreign_key"))
+    return joined.withColumn("reason", F.coalesce("reason", orphan)).drop("_parent")

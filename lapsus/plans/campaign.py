@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,18 @@ class RunOutput:
     report: DataFrame
 
 
-def run_outcomes(spark: SparkSession, data_dir: str, as_of: int, run_id: str, work: str) -> DataFrame:
-    """The stored outcome of every subscriber due at ``as_of``; the verifier's answers are stored first."""
+def run_outcomes(
+    spark: SparkSession, data_dir: str, as_of: int, run_id: str, work: str, verifier: verification.VerdictFn | None = None
+) -> DataFrame:
+    """The stored outcome of every subscriber due at ``as_of``; the verifier's answers are stored first.
+
+    Without a ``verifier`` to call, the answers come from the ``address_checks`` table.
+    """
     due = audience.expiring_subscriptions(read_table(spark, data_dir, "subscribers"), as_of).select(
         F.lit(run_id).alias("run_id"), F.lit(as_of).cast("long").alias("as_of"), *audience.SUBSCRIBER_COLUMNS, "lead_days"
     )
     due = write_snapshot(due, os.path.join(work, "due"))
-    verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
+    verifier = verifier or verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
     answers = verification.verify_addresses(verification.verification_worklist(due), verifier, os.path.join(work, "answers"))
     return write_snapshot(campaign.campaign_outcomes(due, answers, series=False), os.path.join(work, "outcomes"), partition_by=["run_id"])
 
@@ -51,12 +58,13 @@ def run_campaign(
     run_id: str | None = None,
     out_dir: str | None = None,
     unit_cost: int = 1,
+    verifier: verification.VerdictFn | None = None,
 ) -> RunOutput:
     """One whole batch reminder run at ``as_of``, with everything it writes."""
     run_id = run_id or default_run_id(as_of)
     work = out_dir or new_work_dir(spark, "reminder_campaign")
     subs = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
-    outcomes = run_outcomes(spark, data_dir, as_of, run_id, work)
+    outcomes = run_outcomes(spark, data_dir, as_of, run_id, work, verifier)
     outbox = write_snapshot(campaign.outbox(outcomes), os.path.join(work, "outbox"), partition_by=["run_id"])
     audit = write_snapshot(campaign.audit_events(outcomes), os.path.join(work, "audit"), partition_by=["run_id"])
     snapshot = write_snapshot(campaign.apply_charges(subs, outcomes), os.path.join(work, "subscribers"))
@@ -98,6 +106,48 @@ FROM o"""
 )
 
 
+def check_by_length(address: str) -> bool | None:
+    """A stand-in for a paid address check: false, true or no answer by the address's length modulo 3."""
+    return (False, True, None)[len(address) % 3]
+
+
+def campaign_with_verifier(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: int = DEFAULT_AS_OF,
+    verifier: Callable[[str], bool | None] = check_by_length,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One whole reminder run that calls ``verifier`` once for each unchecked address, in lower case.
+
+    The answers are stored before they are used. Only a task that Spark has to repeat asks again.
+    """
+
+    def answer(addresses: pd.Series) -> pd.Series:
+        return pd.Series([verifier(address) for address in addresses], dtype="boolean")
+
+    outcomes = run_campaign(spark, data_dir, as_of, out_dir=out_dir, verifier=answer).outcomes
+    return outcomes.select("id", "email", "lead_days", "charged", "verdict", "outcome")
+
+
+CAMPAIGN_WITH_VERIFIER_SQL = (
+    "WITH "
+    + DUE_CTE
+    + """,
+o AS (
+    SELECT *, NOT checked AND email IS NOT NULL AND length(lower(email)) % 3 < 2 AS charged,
+           length(lower(email)) % 3 = 1 AS answer
+    FROM due
+)
+SELECT id, email, lead_days, COALESCE(charged, false) AS charged, CASE WHEN charged THEN answer END AS verdict,
+       CASE WHEN email IS NULL THEN 'suppressed'
+            WHEN checked THEN CASE WHEN valid THEN 'sent' ELSE 'suppressed' END
+            WHEN NOT charged THEN 'unverified'
+            WHEN answer THEN 'sent' ELSE 'suppressed' END AS outcome
+FROM o"""
+)
+
+
 def audit_log(
     spark: SparkSession,
     data_dir: str,

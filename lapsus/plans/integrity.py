@@ -6,6 +6,7 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsus.operators import integrity as ops
 from lapsus.operators.audience import distinct_subscribers
@@ -193,3 +194,44 @@ SELECT r.account_id,
                   WHERE o.user_id = r.account_id) ELSE 0 END AS payments
 FROM r
 """
+
+
+def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load accounts, then orders, then payments, refusing rows that break a rule or hang on a refused row.
+
+    Writes the accepted rows to ``<out_dir>/accepted/<table>.parquet`` and the refused ones, whole and with
+    their reason, to ``<out_dir>/refused/<table>.parquet``. Returns the refused rows' ids and reasons.
+    """
+    work = out_dir or new_work_dir(spark, "load_shop_tables")
+    links = {child: (key, parent) for child, key, parent, _ in ops.FOREIGN_KEYS}
+    accepted, refused = {}, []
+    for table in ("accounts", "shop_orders", "payments"):
+        key, parent = links.get(table, (None, None))
+        marked = ops.refusal_reasons(read_table(spark, data_dir, table), table, accepted.get(parent), key).persist()
+        good = marked.where("reason IS NULL").drop("reason")
+        accepted[table] = write_snapshot(good, os.path.join(work, "accepted", f"{table}.parquet"))
+        bad = write_snapshot(marked.where("reason IS NOT NULL"), os.path.join(work, "refused", f"{table}.parquet"))
+        marked.unpersist()
+        refused.append(bad.select(F.lit(table).alias("table_name"), "id", "reason"))
+    return _union(refused)
+
+
+LOAD_SHOP_TABLES_SQL = """
+WITH a AS (
+    SELECT id, CASE WHEN username IS NULL THEN 'not_null' WHEN length(username) > 255 THEN 'max_length' END AS reason
+    FROM accounts
+), o AS (
+    SELECT id, CASE WHEN payed IS NULL THEN 'not_null'
+                    WHEN user_id NOT IN (SELECT id FROM a WHERE reason IS NULL) THEN 'foreign_key' END AS reason
+    FROM shop_orders
+), p AS (
+    SELECT id, CASE WHEN status IS NULL THEN 'not_null'
+                    WHEN length(pay_system) > 50 OR length(status) > 50 THEN 'max_length'
+                    WHEN lower(status) NOT IN ('success', 'failed', 'pending') THEN 'allowed_values'
+                    WHEN order_id NOT IN (SELECT id FROM o WHERE reason IS NULL) THEN 'foreign_key' END AS reason
+    FROM payments
+)
+SELECT 'accounts' AS table_name, * FROM a WHERE reason IS NOT NULL
+UNION ALL SELECT 'shop_orders', * FROM o WHERE reason IS NOT NULL
+UNION ALL SELECT 'payments', * FROM p WHERE reason IS NOT NULL
+"""

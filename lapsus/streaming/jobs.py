@@ -4,46 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lapsus.sources.schemas import JOB_PAYLOAD
+from lapsus.operators.queue import parse_messages
 from lapsus.streaming.sources import FILES_PER_TRIGGER
 
-PUBLISHED_JOB = T.StructType(
-    JOB_PAYLOAD.fields
-    + [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("lead_days", T.IntegerType()),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
-
 
 def stream_published_jobs(spark: SparkSession, jobs_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Each published job once, as a stream over ``<jobs_dir>/run_id=<run>/`` text files.
 
-    Flags come back as booleans; ``reason`` is NULL for a decodable job and
-    ``malformed`` otherwise.
+    Jobs are decoded like queue messages: flags come back as booleans, and ``reason``
+    says why a job cannot be decoded, or is NULL.
     """
     lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(jobs_dir)
-    parsed = lines.select(
-        F.from_json("value", PUBLISHED_JOB, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
-        F.col("value").alias("payload"),
-    )
-
-    def as_flag(c):
-        return F.when(c == 1, True).when(c == 0, False)
-
-    return parsed.select(
-        F.col("j.run_id").alias("run_id"),
-        F.col("j.id").alias("id"),
-        F.col("j.username").alias("username"),
-        F.col("j.validts").alias("validts"),
-        as_flag(F.col("j.confirmed")).alias("confirmed"),
-        as_flag(F.col("j.checked")).alias("checked"),
-        as_flag(F.col("j.valid")).alias("valid"),
-        F.col("j.email").alias("email"),
-        F.col("j.lead_days").alias("lead_days"),
-        F.when(F.col("j.id").isNull() | ~F.coalesce(F.col("j.checked").isin(0, 1), F.lit(False)), F.lit("malformed")).alias("reason"),
-        "payload",
-    )
+    parsed = parse_messages(lines.select(F.col("value").alias("payload")))
+    run = F.from_json("payload", "run_id string, lead_days int")
+    return parsed.withColumns({"run_id": run["run_id"], "lead_days": run["lead_days"]})
