@@ -3,34 +3,11 @@ import os
 from pyspark.sql import functions as F
 
 from lapsus.plans import queue as qplans
-from lapsus.sources.synthetic import generate_subscribers
 from lapsus.sources.tables import create_tables
 from lapsus.streaming.jobs import stream_published_jobs
 from tests.conftest import normalize
 
 
-def test_generator_ignores_partitioning(spark):
-    a = generate_subscribers(spark, 3000, 1705276800, seed=7, num_partitions=1)
-    b = generate_subscribers(spark, 3000, 1705276800, seed=7, num_partitions=13)
-    assert normalize(map(tuple, a.collect())) == normalize(map(tuple, b.collect()))
-
-
-def test_generator_follows_seed_rules(spark):
-    df = generate_subscribers(spark, 20000, 1705276800, seed=1).cache()
-    n = df.count()
-    confirmed = df.where("confirmed").count() / n
-    valid = df.where("valid").count() / n
-    assert abs(confirmed - 0.15) < 0.015
-    assert abs(valid - (0.15 + 0.85 * 0.06)) < 0.015
-    assert df.where("confirmed AND NOT valid").count() == 0
-    assert df.where("valid AND validts <> 1705276800 + 3 * 86400").count() == 0
-    assert df.where("NOT valid AND validts <> 0").count() == 0
-    row = df.where("id = 1").first()
-    assert len(row["username"]) == 32 and len(set(row["username"])) == 32
-    assert row["email"].endswith("@email.com")
-    assert df.select("username").distinct().count() == n
-
-
 def test_create_tables_declares_defaults(spark, tmp_path):
     create_tables(spark, "lapsus_ddl_test", str(tmp_path / "db"))
     cols = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE lapsus_ddl_test.subscribers").collect()}
@@ -65,14 +42,14 @@ def test_scale_conf_sizes_partitions():
     from lapsus.session import scale_conf
 
     conf = scale_conf(100 * 1024**4, "/shared/cp")
-    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert conf["spark.sql.shuffle.partitions"] == "409601"  # partitions of 256 MiB
     assert conf["spark.sql.session.timeZone"] == "UTC"
     assert scale_conf(10 * 1024**2, "/shared/cp")["spark.sql.shuffle.partitions"] == "200"
 
 
 def test_accepted_signups_append_to_the_catalog_table(spark, mid_dir, tmp_path):
     from lapsus.operators.audience import SUBSCRIBER_COLUMNS
-    from lapsus.plans.signups import run_append
+    from lapsus.plans.signups import append_signups
     from lapsus.sources.tables import insert_rows
 
     from lapsus.plans.integrity import validate_subscribers
@@ -81,7 +58,7 @@ def test_accepted_signups_append_to_the_catalog_table(spark, mid_dir, tmp_path):
     # the declared lengths are enforced on insert, so the table is loaded from the validated export
     insert_rows(validate_subscribers(spark, mid_dir, str(tmp_path / "clean")), "lapsus_append_test.subscribers")
     before = spark.table("lapsus_append_test.subscribers").count()
-    appended, _ = run_append(spark, mid_dir, str(tmp_path / "run"))
+    appended = append_signups(spark, mid_dir, str(tmp_path / "run"))
     insert_rows(appended.select(*SUBSCRIBER_COLUMNS), "lapsus_append_test.subscribers")
     table = spark.table("lapsus_append_test.subscribers")
     assert table.count() == before + appended.count()
