@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, batched in numpy.
 
-A text is split where no piece can reach across. The distinct parts of a few MB of text then advance
+A text is split where no piece can reach across. The distinct parts of half a MB of text then advance
 together, byte by byte: hashes of all their substrings are looked up among the sorted hashes of the pieces,
 and a Viterbi pass keeps the best-scoring way to each byte. The vocabulary is read, never trained.
 """
@@ -21,7 +21,7 @@ from lapsus.llm.words import SpanHasher, distinct, map_batches, text_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 #: Score of a byte that no piece covers: worse than any piece.
 BYTE_SCORE = -100.0
 FILTER_BITS = 22
