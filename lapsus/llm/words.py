@@ -26,17 +26,18 @@ SPACE[[32, *range(9, 14)]] = True
 #: A random value per byte; the seed is part of the hash's definition.
 VALUES = np.random.Generator(np.random.PCG64(20240115)).integers(1, 2**64, 256, np.uint64)
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
+def powers(base: int, n: int) -> np.ndarray:
+    """base ** i modulo 2 ** 64, for i under n."""
+    steps = np.full(n, base % 2**64, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE ** i and its inverse modulo 2 ** 64, for i up to n."""
-    if len(_powers[0]) <= n:
-        for k, base in enumerate((BASE, pow(BASE, -1, 2**64))):
-            steps = np.full(n + n // 4 + 1, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0], _powers[1]
+
+#: A power of BASE is the product of one of these and one of BASE ** STEP, so that no table is as long as a text.
+STEP = 1 << 14
+INVERSE = pow(BASE, -1, 2**64)
+LOW, LOW_INVERSE = powers(BASE, STEP), powers(INVERSE, STEP)
 
 
 def lower_case(data: np.ndarray) -> np.ndarray:
@@ -54,14 +55,16 @@ class SpanHasher:
     """Hashes of any byte spans of one buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        power, self.inverse = powers(len(data))
+        blocks = len(data) // STEP + 1
+        self.inverse = powers(pow(INVERSE, STEP, 2**64), blocks)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        values = VALUES.take(data, mode="clip")
-        values *= power[: len(data)]
-        np.cumsum(values, out=self.sums[1:])
+        for k, power in enumerate(powers(pow(BASE, STEP, 2**64), blocks)):
+            part = data[k * STEP : (k + 1) * STEP]
+            self.sums[k * STEP + 1 :][: len(part)] = VALUES.take(part, mode="clip") * LOW[: len(part)] * power
+        np.cumsum(self.sums, out=self.sums)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        return mix((self.sums[end] - self.sums[start]) * LOW_INVERSE[start & (STEP - 1)] * self.inverse[start // STEP])
 
 
 @dataclass
