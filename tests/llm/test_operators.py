@@ -81,6 +81,21 @@ def test_large_group_of_near_copies_is_one_class(spark, monkeypatch):
     assert {r.class_id for r in classes.collect()} == {0}
 
 
+def test_edited_versions_in_a_split_group_are_one_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP", 40)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 4)
+    r, base = random.Random(5), [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 101):  # a version near the base, and a version of that one which is not
+        places, text = r.sample(range(5, 195, 10), 6), list(base)
+        for version in (0, 1):
+            for k in places[3 * version : 3 * version + 3]:
+                text[k] = f"v{i}-{k}"
+            rows.append((i + 1000 * version, " ".join(text)))
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in classes.collect()} == {0}
+
+
 def test_languages_of_held_out_texts(docs, empty):
     model = language.fit(docs.where("doc_id % 3 > 0"))
     rows = language.identify_languages(docs, model, spans=True).join(docs.select("doc_id", "lang", "text").distinct(), "doc_id").collect()
