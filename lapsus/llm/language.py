@@ -6,6 +6,7 @@ for each, and a Viterbi pass with a penalty for switching labels spans of one la
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -44,22 +45,44 @@ SCRIPTS = {
     "kana": [(0x3040, 0x30FF)],
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
 }
-#: Script number (from 1) of each block of 64 code points; 0 for none.
-BLOCK = np.zeros(1024, np.uint8)
-for _number, _ranges in enumerate(SCRIPTS.values(), 1):
-    for _first, _last in _ranges:
-        BLOCK[_first >> 6 : (_last >> 6) + 1] = _number
+#: Scripts above that letters outside these ranges are named after.
+NAMED = {"cjk": "han", "hiragana": "kana", "katakana": "kana"}
+
+
+def letter_scripts() -> np.ndarray:
+    """Script number (from 1) of each code point; 0 for none.
+
+    Letters outside the ranges of SCRIPTS belong to the script that their Unicode name begins with, and
+    variants such as wide or ligated letters to that of the plain letter.
+    """
+    out = np.zeros(0x40000, np.uint16)
+    for number, ranges in enumerate(SCRIPTS.values(), 1):
+        for first, last in ranges:
+            out[first & ~63 : (last | 63) + 1] = number
+    numbers = {name: number for number, name in enumerate(SCRIPTS, 1)}
+    for code in (np.flatnonzero(out[0x100:] == 0) + 0x100).tolist():
+        if unicodedata.category(chr(code)) in ("Lu", "Ll", "Lt", "Lo"):
+            plain = unicodedata.normalize("NFKC", chr(code))[0]
+            name = unicodedata.name(plain, "").split(" ")[0].lower()
+            if name:
+                out[code] = out[ord(plain)] or numbers.setdefault(NAMED.get(name, name), len(numbers) + 1)
+    return out
+
+
+SCRIPT = letter_scripts()
 
 
 def word_scripts(w: Words) -> np.ndarray:
     """Script number of each word: the highest among its letters, 0 without letters."""
     d = w.data
-    script = np.zeros(len(d) + 1, np.uint8)
+    script = np.zeros(len(d) + 1, np.uint16)
     script[:-1] = ((d | 32) >= 97) & ((d | 32) <= 122)
     lead = np.flatnonzero(d >= 0xC3)
-    second = d[np.minimum(lead + 1, len(d) - 1)].astype(int) & 63
     first = d[lead].astype(int)
-    script[lead] = np.where(first < 0xE0, BLOCK[first & 31], np.where(first < 0xF0, BLOCK[((first & 15) << 6) | second], 0))
+    second, third, fourth = (d[np.minimum(lead + k, len(d) - 1)].astype(int) & 63 for k in (1, 2, 3))
+    two, three = (first & 31) << 6 | second, (first & 15) << 12 | second << 6 | third
+    four = (first & 7) << 18 | second << 12 | third << 6 | fourth
+    script[lead] = SCRIPT[np.minimum(np.where(first < 0xE0, two, np.where(first < 0xF0, three, four)), len(SCRIPT) - 1)]
     return np.maximum.reduceat(script, w.start) if len(w.start) else script[:0]
 
 
@@ -91,7 +114,7 @@ def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     ids = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= documents).select("doc_id")
     rows = labelled.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", "text").toPandas()
     langs = sorted(rows.lang.unique())
-    counts, scripts = np.full((BUCKETS, len(langs)), 0.5), np.zeros((len(SCRIPTS) + 1, len(langs)))
+    counts, scripts = np.full((BUCKETS, len(langs)), 0.5), np.zeros((int(SCRIPT.max()) + 1, len(langs)))
     for i, lang in enumerate(langs):
         for w in words(pa.array(rows.text[rows.lang == lang], pa.string())):
             kinds = word_scripts(w)

@@ -107,6 +107,18 @@ def test_languages_of_held_out_texts(docs, empty):
     assert language.identify_languages(empty, language.fit(empty)).count() == 0
 
 
+def test_languages_in_less_common_scripts(spark):
+    # Made-up words in the letters of each language.
+    letters = {"am": "ሀለመሰረበተነአከወዘየደገ", "km": "កខគឃងចឆជឈញដ", "my": "ကခဂဃငစဆဇဈည", "lo": "ກຂຄງຈສຊຍດຕ", "bo": "ཀཁགངཅཆཇཉཏཐ", "ff": "𞤢𞤣𞤤𞤥𞤦𞤧𞤨", "en": "abcdefgh"}
+    r = random.Random(6)
+    rows = [(i, lang, " ".join("".join(r.choices(letters[lang], k=4)) for _ in range(30))) for i, lang in enumerate(list(letters) * 12)]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.fit(frame.where("doc_id < 60"))
+    found = {x.doc_id: (x.lang_pred, x.score) for x in language.identify_languages(frame, model).collect()}
+    assert found == {i: (lang, 1.0) for i, lang, _ in rows}
+    assert language.keep_identified(frame, model, 0.3).count() == len(rows)
+
+
 def test_mix_meets_its_targets(docs, empty):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.with_copies(sized).collect()
