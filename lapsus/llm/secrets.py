@@ -1,8 +1,9 @@
 """Secret scans: known patterns, and a small convolutional network for the strings that match none.
 
 Candidates are long runs of key-like characters with a digit. The network reads a candidate's characters
-and those before it. It is trained in numpy on candidates labelled by the patterns, and its threshold is
-the highest that still finds the demanded share of labelled secrets.
+and those before it. It is trained in numpy on candidates labelled by the patterns. On findings set aside,
+its scores are calibrated to probabilities, and its threshold is the highest that still finds the demanded
+share of the labelled secrets.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ WIDTH, EMBED, FILTERS = 5, 8, 24
 TRAINING_DOCUMENTS = 20_000
 EPOCHS, BATCH = 6, 64
 MIN_RECALL = 0.98
-#: No threshold is lower than this, however few secrets there are to set it by.
-MIN_THRESHOLD = 0.9
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
@@ -59,6 +58,10 @@ class CharacterNetwork:
     out: np.ndarray
     offset: np.ndarray
     threshold: float = 2.0
+    slope: float = 1.0  #: with `shift`, turns the network's log-odds into those of a secret
+    shift: float = 0.0
+    recall: float = float("nan")  #: shares of secrets and of other findings at the threshold, on those set aside
+    false_alarms: float = float("nan")
 
     @classmethod
     def fresh(cls, seed: int = 3) -> CharacterNetwork:
@@ -76,8 +79,36 @@ class CharacterNetwork:
     def score(self, chars: list[bytes]) -> np.ndarray:
         """Probability that each piece belongs to a secret."""
         codes = np.frombuffer(b"".join(chars), np.uint8).reshape(-1, CONTEXT + PIECE)
+        return self.calibrated(self.raw(codes))
+
+    def raw(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([self.forward(codes[k : k + 512])[0] for k in range(0, len(codes), 512)] or [np.zeros(0)])
 
+    def calibrated(self, raw: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.slope * np.log(raw / (1 - raw)) - self.shift))
+
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray, min_recall: float) -> None:
+        """Fit the calibration (Platt's, by Newton steps) and set the threshold on findings with both labels."""
+        raw = self.raw(codes)
+        x = np.stack([np.log(raw / (1 - raw)), np.ones(len(raw))], axis=1)
+        n = np.array([(labels == 0).sum(), (labels == 1).sum()])
+        target = np.where(labels == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))
+        loss = lambda w: np.sum(np.logaddexp(0, x @ w) - target * (x @ w))
+        w = np.array([0.0, np.log((n[1] + 1) / (n[0] + 1))])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-x @ w))
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-9 * np.eye(2), x.T @ (p - target))
+            while np.abs(step).max() > 1e-9 and loss(w - step) > loss(w):
+                step /= 2
+            w = w - step
+        if w[0] > 0:  # else the scores do not tell secrets apart, and stay as they are
+            self.slope, self.shift = map(float, w)
+        score = self.calibrated(raw)
+        secrets = np.sort(score[labels == 1])
+        # Scores of the same piece differ in the last digits between batches.
+        self.threshold = float(secrets[int((1 - min_recall) * len(secrets))]) * (1 - 1e-9)
+        self.recall, self.false_alarms = (float((score[labels == k] >= self.threshold).mean()) for k in (1, 0))
+
     def learn(self, chars: np.ndarray, labels: np.ndarray, rate: float) -> None:
         p, (near, patches, best, most) = self.forward(chars)
         error = (p - labels) / len(labels)
@@ -95,7 +126,7 @@ class CharacterNetwork:
 
 
 def train(found: list[bytes], labels: np.ndarray, min_recall: float = MIN_RECALL, seed: int = 3) -> CharacterNetwork:
-    """Fit on four of five findings and set the threshold on the fifth.
+    """Fit on four of five findings; calibrate and set the threshold on the fifth, or on all if it lacks a label.
 
     Half of the time, a finding's context is replaced by another's, so that secrets are also known by their
     own characters. Without both labels nothing can be learned, and no candidate passes.
@@ -116,8 +147,9 @@ def train(found: list[bytes], labels: np.ndarray, min_recall: float = MIN_RECALL
             swapped = r.random(len(at)) < 0.5
             batch[swapped, :CONTEXT] = codes[r.choice(len(codes), swapped.sum()), :CONTEXT]
             model.learn(batch, labels[at], 0.5 if epoch < EPOCHS - 2 else 0.1)
-    secrets = np.sort(model.forward(codes[tuning[labels[tuning] == 1]])[0]) if (labels[tuning] == 1).any() else np.ones(1)
-    model.threshold = max(MIN_THRESHOLD, float(secrets[int((1 - min_recall) * len(secrets))]))
+    if len(set(labels[tuning])) < 2:
+        tuning = order
+    model.calibrate(codes[tuning], labels[tuning], min_recall)
     return model
 
 

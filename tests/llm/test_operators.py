@@ -265,6 +265,20 @@ def test_secret_scan_learns_from_patterns(spark, empty):
     assert replaced("ab secret cd", [("hex", 3, 9), ("assign", 5, 9)]) == "ab <hex> cd"
 
 
+def test_secret_threshold_keeps_the_demanded_recall():
+    # Made-up keys; a fifth of the secrets look like other findings, so that only a low threshold finds them.
+    r = random.Random(7)
+    run = lambda chars: "".join(r.choices(chars, k=40))
+    rows = [(run("0123456789abcdef"), 1) for _ in range(800)] + [(run("GHJKLMNP123"), 1) for _ in range(200)]
+    rows += [(run("GHJKLMNP123"), 0) for _ in range(400)] + [(run("stuvwxyz789"), 0) for _ in range(2000)]
+    found, labels = [secrets.pieces(text, 0, 40)[0] for text, _ in rows], np.array([label for _, label in rows])
+    model = secrets.train(found, labels)
+    passed = model.score(found) >= model.threshold
+    assert passed[labels == 1].mean() >= 0.95 and model.recall >= 0.98
+    assert passed[-2000:].mean() < 0.05
+    assert model.score(found).mean() == pytest.approx(labels.mean(), abs=0.05)  # scores are probabilities
+
+
 def test_toxicity_of_held_out_texts(spark, empty):
     r = random.Random(3)
     insult = ["blorg", "blorgy", "unblorg"]
