@@ -155,10 +155,11 @@ def audit_log(
     run_id: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The event log of one batch reminder run, step by step per due subscriber."""
+    """The event log of one batch reminder run, step by step per due subscriber, written to ``<out_dir>/audit`` by run."""
     work = out_dir or new_work_dir(spark, "audit_log")
     outcomes = run_outcomes(spark, data_dir, as_of, run_id or default_run_id(as_of), work)
-    return campaign.audit_events(outcomes).select("run_id", "id", "step", "event", "logged_at")
+    events = write_snapshot(campaign.audit_events(outcomes), os.path.join(work, "audit"), partition_by=["run_id"])
+    return events.select("run_id", "id", "step", "event", "logged_at")
 
 
 @dataclass
@@ -175,6 +176,8 @@ OUTCOMES = (
     "as_of long, id long, username string, email string, validts long, lead_days int, "
     "charged boolean, verdict boolean, outcome string, run_id string"
 )
+OUTBOX = "run_id string, id long, validts long, lead_days int, sender string, recipient string, text string"
+AUDIT = "run_id string, id long, step int, event string, logged_at string"
 
 
 def _stored(spark: SparkSession, paths: list[str], schema) -> DataFrame:
@@ -198,7 +201,7 @@ def run_series(
     The runs not yet finished are computed together in one distributed pass from
     the state the finished ones left (subscriber snapshot and sent reminders). A
     pass commits by writing its record under ``<out_dir>/commits`` after its
-    outcomes and snapshot are stored; an interrupted pass leaves no record and is
+    outcomes, outbox, audit events and snapshot are stored; an interrupted pass leaves no record and is
     recomputed into a new folder. ``until_as_of`` stops after the runs whose
     clock is at or before it (the later ones are left for a later call).
     """
@@ -223,13 +226,17 @@ def run_series(
         pass_no = len(folders)
         folder = os.path.join(work, "passes", f"{pass_no:05d}-{uuid.uuid4().hex}")
         outcomes = write_snapshot(series_pass(spark, data_dir, state, pending, folder, prior), os.path.join(folder, "outcomes"))
+        write_snapshot(campaign.outbox(outcomes), os.path.join(folder, "outbox"))
+        write_snapshot(campaign.audit_events(outcomes), os.path.join(folder, "audit"))
         write_snapshot(campaign.apply_charges(state, outcomes), os.path.join(folder, "subscribers"))
         record = pending.select("run_id", "as_of", F.lit(pass_no).alias("pass_no"), F.lit(folder).alias("folder"))
         record.coalesce(1).write.parquet(os.path.join(work, "commits", f"{pass_no:05d}-{uuid.uuid4().hex}"))
         folders.append(folder)
         state = _stored(spark, [os.path.join(folder, "subscribers")], subscribers)
-    outcomes = _stored(spark, [os.path.join(f, "outcomes") for f in folders], OUTCOMES)
-    return SeriesOutput(outcomes, campaign.outbox(outcomes), campaign.audit_events(outcomes), state, runs)
+    outcomes, outbox, audit = (
+        _stored(spark, [os.path.join(f, name) for f in folders], schema) for name, schema in (("outcomes", OUTCOMES), ("outbox", OUTBOX), ("audit", AUDIT))
+    )
+    return SeriesOutput(outcomes, outbox, audit, state, runs)
 
 
 def series_pass(
@@ -256,8 +263,11 @@ def series_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def daily_campaign_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outcomes of every campaign run replayed in order: one row per run and due subscriber."""
-    return series_outcomes(spark, data_dir, out_dir)[0].select("run_id", "id", "lead_days", "charged", "verdict", "outcome")
+    """Outcomes of every campaign run replayed in order: one row per run and due subscriber.
+
+    Below ``<out_dir>/passes`` lie the outcomes, outbox and audit events of the runs, and the subscriber snapshot.
+    """
+    return run_series(spark, data_dir, out_dir).outcomes.select("run_id", "id", "lead_days", "charged", "verdict", "outcome")
 
 
 def series_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

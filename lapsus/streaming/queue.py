@@ -1,24 +1,24 @@
 """Streaming jobs over the job queue: decoding, run counters and the reminder worker.
 
-Each micro-batch stores its new messages, partitioned by run. Identical messages
-share their run, so a batch is compared only with the stored rows of the runs it
-holds, and no state grows with the number of messages.
+Repeated messages are dropped by the stream's own state, which holds a short key per message in the
+checkpoint. No micro-batch reads earlier messages again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsus.functions.columns import SENDER, due_condition, lead_days, render_message, text_key
+from lapsus.functions.columns import SECONDS_PER_DAY, SENDER, due_condition, lead_days, render_message, text_key
 from lapsus.operators import queue as qops
 from lapsus.operators import verification
 from lapsus.plans.queue import DECODE_JOBS_SQL, DECODED_CTE
 from lapsus.plans.verification import VERDICTS_CTE
-from lapsus.sources.tables import new_work_dir, read_table
+from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 from lapsus.streaming.sources import FILES_PER_TRIGGER, append_batch, read_stored, start, stream_table
 
 PARSED = (
@@ -26,30 +26,21 @@ PARSED = (
     "checked boolean, valid boolean, email string, reason string, digest string, run_id string"
 )
 TOTALS = "run_id string, handled long, spent long, batch_id long"
-OUTBOX = "id long, validts long, lead_days int, sender string, recipient string, text string, run_id string, published_at timestamp"
+WAITING = (
+    "id long, validts long, lead_days int, username string, checked boolean, valid boolean, email string, "
+    "run_id string, published_at timestamp, digest string"
+)
+OUTBOX = "id long, validts long, lead_days int, sender string, recipient string, text string, run_id string, published_at timestamp, day int"
+HANDLED = "upto long, folder string"
 MESSAGE_KEY = ["run_id", "published_at", "digest"]
 REMINDER_KEY = ["id", "validts", "lead_days"]
 
 
-def _store_new(batch: DataFrame, path: str) -> list[str]:
-    """Append the batch's messages that are not stored yet, each once; returns the runs it holds.
-
-    A replayed batch finds its own rows stored and adds nothing.
-    """
-    rows = batch.withColumn("digest", F.sha2(F.coalesce("payload", F.lit("")), 256)).dropDuplicates(MESSAGE_KEY).persist()
-    try:
-        runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
-        stored = read_stored(batch.sparkSession, path, PARSED).where(F.col("run_id").isin(runs)).select(*MESSAGE_KEY)
-        new = rows.join(stored, MESSAGE_KEY, "left_anti")
-        new.write.mode("append").partitionBy("run_id").parquet(path)
-        return runs
-    finally:
-        rows.unpersist()
-
-
-def _parsed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int) -> DataFrame:
-    messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger)
-    return qops.parse_messages(messages.select(*qops.MESSAGE_COLUMNS))
+def distinct_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int) -> DataFrame:
+    """The parsed messages of the queue as a stream, each once however often it was published."""
+    messages = stream_table(spark, data_dir, "queue_messages", max_files_per_trigger).select(*qops.MESSAGE_COLUMNS)
+    keyed = messages.withColumn("digest", F.sha2(F.coalesce("payload", F.lit("")), 256))
+    return qops.parse_messages(keyed.dropDuplicates(MESSAGE_KEY))
 
 
 def stream_decode_jobs(
@@ -66,23 +57,11 @@ def stream_decode_jobs(
     """
     work = out_dir or new_work_dir(spark, "stream_decode_jobs")
     path = os.path.join(work, "parsed")
-    writer = _parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(lambda batch, _: _store_new(batch, path) and None)
+    writer = distinct_stream(spark, data_dir, max_files_per_trigger).writeStream.format("parquet").option("path", path)
     query = start(writer, wait, os.path.join(work, "checkpoint"))
     return query if wait else qops.decoded(read_stored(spark, path, PARSED))
 
 
-def run_totals(jobs: DataFrame, runs: DataFrame, checks: DataFrame) -> DataFrame:
-    """Per run: its decoded jobs, and those that are charged: due, unchecked, with an answered address."""
-    candidate = due_condition(F.col("validts"), F.col("as_of")) & ~F.col("checked") & (F.length("email") > 0)
-    marked = jobs.join(runs.select("run_id", "as_of"), "run_id", "left")
-    per_address = marked.groupBy("run_id", F.when(candidate, text_key("email")).alias("email_key")).agg(F.count("*").alias("jobs"))
-    answered = verification.current_verdicts(checks).select("email_key", F.lit(True).alias("answered"))
-    keyed = per_address.where("email_key IS NOT NULL").join(answered, "email_key", "left")
-    rest = per_address.where("email_key IS NULL").select("email_key", "run_id", "jobs", F.lit(False).alias("answered"))
-    spent = F.coalesce(F.sum(F.when(F.col("answered"), F.col("jobs"))), F.lit(0))
-    return keyed.unionByName(rest).groupBy("run_id").agg(F.sum("jobs").alias("handled"), spent.alias("spent"))
-
-
 def stream_run_counters(
     spark: SparkSession,
     data_dir: str,
@@ -90,50 +69,92 @@ def stream_run_counters(
     max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
 ) -> DataFrame | StreamingQuery:
-    """Running per-run totals of handled jobs and verification spend.
+    """Running per-run totals of handled jobs and verification spend, kept in the stream's checkpoint.
 
-    After each micro-batch, the totals of the runs it holds are appended to
-    ``<out_dir>/totals``, by the answers known then. Returns the totals of all
-    runs, or the running query when ``wait``.
+    A job is charged if it is due and unchecked, and its address has an answer when the job is counted.
+    After each micro-batch, the totals of the runs it holds are appended to ``<out_dir>/totals``. Returns
+    the totals of all runs, or the running query when ``wait``.
     """
     work = out_dir or new_work_dir(spark, "stream_run_counters")
-    path, log = os.path.join(work, "parsed"), os.path.join(work, "totals")
+    log = os.path.join(work, "totals")
+    runs = read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of")
+    answered = verification.current_verdicts(read_table(spark, data_dir, "address_checks")).select("email_key", F.lit(True).alias("answered"))
+    jobs = distinct_stream(spark, data_dir, max_files_per_trigger).where("reason IS NULL").join(runs, "run_id", "left")
+    candidate = due_condition(F.col("validts"), F.col("as_of")) & ~F.col("checked") & (F.length("email") > 0)
+    # The other jobs are spread by their digest, which is no address, so that they don't meet in one task.
+    asked = jobs.withColumn("email_key", F.when(candidate, text_key("email")).otherwise(F.col("digest"))).join(answered, "email_key", "left")
+    counted = asked.groupBy("run_id").agg(F.count("*").alias("handled"), F.count("answered").alias("spent"))
+    writer = counted.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: append_batch(batch, log, batch_id))
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
+    # Totals only grow, so the newest ones are the largest.
+    return query if wait else read_stored(spark, log, TOTALS).groupBy("run_id").agg(F.max("handled").alias("handled"), F.max("spent").alias("spent"))
 
-    def totals(runs: list[str] | None = None) -> DataFrame:
-        jobs = read_stored(spark, path, PARSED).where("reason IS NULL")
-        jobs = jobs if runs is None else jobs.where(F.col("run_id").isin(runs))
-        return run_totals(jobs, read_table(spark, data_dir, "campaign_runs"), read_table(spark, data_dir, "address_checks"))
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        append_batch(totals(_store_new(batch, path)), log, batch_id)
+class WaitingJobs:
+    """The due jobs of the queue that have not been sent, below `path`.
 
-    writer = _parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(count)
-    query = start(writer, wait, os.path.join(work, "checkpoint"))
-    return query if wait else totals()
+    Micro-batches add theirs. Once handled, the jobs that still wait are written to a new folder, with a
+    record that says up to which batch it goes; the jobs of these batches are then not read again.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        last = read_stored(spark, os.path.join(path, "handled"), HANDLED).orderBy(F.desc("upto")).first()
+        self.upto, self.folder = last or (-1, None)
+        stored = read_stored(spark, os.path.join(path, "new"), f"{WAITING}, batch_id long").where(F.col("batch_id") > self.upto)
+        last_id = stored.agg(F.max("batch_id")).first()[0]
+        #: The last batch with stored jobs, if only by a call that stopped before it handled them.
+        self.taken = self.upto if last_id is None else last_id
 
-def send_reminders(jobs: DataFrame, runs: DataFrame, checks: DataFrame, outbox_path: str) -> None:
-    """Send every stored reminder that can be sent and has not been: the earliest job of each key.
+    def batch_path(self, batch_id: int) -> str:
+        return os.path.join(self.path, "new", f"batch_id={batch_id}")
 
-    Jobs whose address has no answer stay stored and are tried again next time.
+    def add(self, jobs: DataFrame, batch_id: int) -> None:
+        """Store the jobs of a batch; if it is repeated, they are stored twice, which does no harm."""
+        jobs.write.mode("append").parquet(self.batch_path(batch_id))
+        self.taken = max(self.taken, batch_id)
+
+    def read(self) -> DataFrame:
+        """All waiting jobs."""
+        folders = [self.batch_path(k) for k in range(self.upto + 1, self.taken + 1)] + ([self.folder] if self.folder else [])
+        return self.spark.read.schema(WAITING).parquet(*folders) if folders else self.spark.createDataFrame([], WAITING)
+
+    def keep(self, jobs: DataFrame) -> None:
+        """Let only `jobs` wait, of all taken so far."""
+        folder = os.path.join(self.path, "waiting", uuid.uuid4().hex)
+        jobs.write.parquet(folder)
+        self.spark.createDataFrame([(self.taken, folder)], HANDLED).coalesce(1).write.mode("append").parquet(os.path.join(self.path, "handled"))
+        self.upto, self.folder = self.taken, folder
+
+
+def send_reminders(waiting: WaitingJobs, checks: DataFrame, outbox_path: str) -> None:
+    """Send every waiting reminder that can be sent, from the earliest job of its key; the unanswered ones wait on.
+
+    Of the outbox, only the days on which the waiting subscriptions end are read.
     """
-    due = jobs.where("reason IS NULL AND username IS NOT NULL AND length(email) > 0").join(runs.select("run_id", "as_of"), "run_id")
-    due = due.where(due_condition(F.col("validts"), F.col("as_of"))).withColumn("lead_days", lead_days("validts", F.col("as_of")))
-    sent = read_stored(jobs.sparkSession, outbox_path, OUTBOX).select(*REMINDER_KEY)
-    waiting = due.join(sent, REMINDER_KEY, "left_anti")
-    known = waiting.where("checked AND valid").drop("reason")
-    good = verification.current_verdicts(checks).where("verdict").select("email_key")
-    asked = waiting.where("NOT checked").drop("reason").withColumn("email_key", text_key("email")).join(good, "email_key", "left_semi")
+    jobs = waiting.read().withColumn("day", F.floor(F.col("validts") / SECONDS_PER_DAY).cast("int")).persist()
+    try:
+        days = [r["day"] for r in jobs.select("day").distinct().collect()]
+        sent = read_stored(jobs.sparkSession, outbox_path, OUTBOX).where(F.col("day").isin(days)).select(*REMINDER_KEY)
+        verdicts = verification.current_verdicts(checks)
+        asked = verification.attach_verdicts(jobs.join(sent, REMINDER_KEY, "left_anti"), verdicts)
+        asked = write_snapshot(asked, os.path.join(waiting.path, "asked", uuid.uuid4().hex))
+    finally:
+        jobs.unpersist()
+    good = asked.where(verification.deliverable_condition())
     first = Window.partitionBy(*REMINDER_KEY).orderBy("published_at", "run_id", "digest")
-    chosen = known.unionByName(asked.drop("email_key")).withColumn("n", F.row_number().over(first)).where("n = 1")
-    chosen.select(
+    good.withColumn("n", F.row_number().over(first)).where("n = 1").select(
         *REMINDER_KEY,
         F.lit(SENDER).alias("sender"),
         F.col("email").alias("recipient"),
         render_message("username").alias("text"),
         "run_id",
         "published_at",
-    ).write.mode("append").parquet(outbox_path)
+        "day",
+    ).write.mode("append").partitionBy("day").parquet(outbox_path)
+    # A later answer can turn a refused address into a good one, so refused jobs wait too.
+    rest = asked.where(~F.col("checked")).join(good.select(*REMINDER_KEY), REMINDER_KEY, "left_anti")
+    waiting.keep(rest.drop("verdict", "day").dropDuplicates(MESSAGE_KEY))
 
 
 def process_reminder_jobs(
@@ -143,27 +164,34 @@ def process_reminder_jobs(
     max_files_per_trigger: int = FILES_PER_TRIGGER,
     wait: bool = False,
 ) -> DataFrame | StreamingQuery:
-    """The reminder worker as a stream: store jobs, verify unchecked addresses, send each reminder once.
+    """The reminder worker as a stream: take in jobs, verify unchecked addresses, send each reminder once.
 
-    Messages are stored under ``<out_dir>/jobs``, bad ones with their reason.
-    Once the queue is drained, reminders go to ``<out_dir>/outbox``, each from its
-    earliest deliverable job; with ``wait`` they go out after every micro-batch and
-    the running query is returned. Verifier answers are read anew each time, and a
-    job without one is kept and tried again. A job without a username is not sent.
+    Bad messages go to ``<out_dir>/quarantine`` with their reason, due jobs to ``<out_dir>/jobs``. Once the
+    queue is drained, reminders go to ``<out_dir>/outbox``, each from its earliest deliverable job; with
+    ``wait`` they go out after every micro-batch, and the running query is returned. Verifier answers are
+    read anew each time. A job without a good one waits and is tried again; one without a username is not sent.
     """
     work = out_dir or new_work_dir(spark, "process_reminder_jobs")
-    path, outbox_path = os.path.join(work, "jobs"), os.path.join(work, "outbox")
-
-    def send() -> None:
-        tables = [read_table(spark, data_dir, name) for name in ("campaign_runs", "address_checks")]
-        send_reminders(read_stored(spark, path, PARSED), *tables, outbox_path)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store_new(batch, path)
+    waiting, outbox_path = WaitingJobs(spark, os.path.join(work, "jobs")), os.path.join(work, "outbox")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            append_batch(qops.quarantined(rows), os.path.join(work, "quarantine"), batch_id)
+            due = rows.where("reason IS NULL AND username IS NOT NULL AND length(email) > 0 AND (valid OR NOT checked)")
+            due = due.join(read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of"), "run_id")
+            due = due.withColumn("lead_days", lead_days("validts", F.col("as_of"))).where("lead_days IS NOT NULL")
+            waiting.add(due.select(*(c.split()[0] for c in WAITING.split(", "))), batch_id)
+        finally:
+            rows.unpersist()
         if wait:
             send()
 
-    query = start(_parsed_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(handle), wait, os.path.join(work, "checkpoint"))
+    def send() -> None:
+        send_reminders(waiting, read_table(spark, data_dir, "address_checks"), outbox_path)
+
+    writer = distinct_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(take)
+    query = start(writer, wait, os.path.join(work, "checkpoint"))
     if wait:
         return query
     send()

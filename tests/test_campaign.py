@@ -62,6 +62,34 @@ def test_series_stopped_midway_resumes_to_the_same_result(spark, mid_dir, tmp_pa
     assert sorted(map(tuple, resumed.subscribers.collect())) == sorted(map(tuple, fresh.subscribers.select(*resumed.subscribers.columns).collect()))
 
 
+def test_series_writes_what_each_run_did(spark, mid_dir, tmp_path):
+    from tests.conftest import duck_rows, normalize
+
+    work = str(tmp_path / "series")
+    plans.run_series(spark, mid_dir, work, until_as_of=1705276800)
+    plans.daily_campaign_series(spark, mid_dir, work)  # goes on where the first call stopped
+    folders = [r["folder"] for r in spark.read.parquet(f"{work}/commits/*").select("folder").distinct().collect()]
+    assert len(folders) == 2
+
+    def written(name):
+        rows = [r for folder in folders for r in spark.read.parquet(f"{folder}/{name}").collect()]
+        return sorted(rows)
+
+    outbox = [(r.run_id, r.id, r.validts, r.lead_days) for r in written("outbox")]
+    sent = [(r.run_id, r.id, r.validts, r.lead_days) for r in written("outcomes") if r.outcome == "sent"]
+    assert outbox == sorted(sent) and outbox
+    events = {(r.run_id, r.id) for r in written("audit") if r.event == "done"}
+    assert events == {(r.run_id, r.id) for r in written("outcomes")}
+    last = max(folders)
+    assert normalize(map(tuple, spark.read.parquet(f"{last}/subscribers").collect())) == normalize(duck_rows(plans.SERIES_SUBSCRIBER_SNAPSHOT_SQL, mid_dir))
+
+
+def test_audit_log_is_written_by_run(spark, mid_dir, tmp_path):
+    events = plans.audit_log(spark, mid_dir, out_dir=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "audit" / "run_id=r20240115"))
+    assert stored.count() == events.count() > 0
+
+
 SERIES_SQL = [
     ("audit_log", plans.audit_log, plans.AUDIT_LOG_SQL),
     ("daily_campaign_series", plans.daily_campaign_series, plans.DAILY_CAMPAIGN_SERIES_SQL),

@@ -147,13 +147,24 @@ def test_salted_join_equals_plain_join(spark):
     # one made-up key holds a third of the child rows
     child = spark.range(0, 30000).select(F.col("id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 500).alias("k"))
     parent = spark.range(0, 400).select(F.col("id").alias("pk"), (F.col("id") * 10).alias("v"))
-    assert hot_keys(child, "k", 8) == [7]
+    assert list(hot_keys(child, "k", 8)) == [7]
     for how in ["inner", "left", "left_semi", "left_anti"]:
         plain = child.join(parent, child["k"] == parent["pk"], how)
         salted = salted_join(child, parent, "k", "pk", how)
         assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect())), how
 
 
+def test_hot_key_is_split_only_as_often_as_its_rows_need(spark):
+    from lapsus.operators.joins import hot_keys
+
+    # one made-up key holds a tenth of the rows, the others four each
+    rows = spark.range(0, 300_000).select(F.when(F.col("id") % 10 == 0, -7).otherwise(F.floor(F.col("id") / 4)).alias("k"))
+    for partitions in (200, 20_000):
+        found = hot_keys(rows, "k", partitions)
+        assert list(found) == [-7] and 15 <= found[-7] <= 45
+    assert hot_keys(rows, "k", 4) == {}
+
+
 def test_pages_tile_the_due_rows(spark):
     due = spark.range(1, 2000, 7).select(F.col("id"), F.lit(1).alias("lead_days"))
     ids = [r["id"] for r in due.orderBy("id").collect()]

@@ -136,3 +136,65 @@ def test_waiting_stream_is_returned_running(spark, mid_dir, job, tmp_path):
     query = job(spark, mid_dir, out_dir=str(tmp_path / "out"), wait=True)
     assert query.isActive
     query.stop()
+
+
+def test_jobs_taken_by_a_call_that_stopped_are_still_sent(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    write_worker_tables(spark, data, [(5, 1, "one", 1)], [])
+    squeue.process_reminder_jobs(spark, data, out_dir=out)
+    waiting = squeue.WaitingJobs(spark, f"{out}/jobs")
+    left = [(9, 1705276900, 1, "left behind", True, True, "left@example.com", "r1", None, "d")]
+    waiting.add(spark.createDataFrame(left, squeue.WAITING), waiting.taken + 1)  # taken, but not handled
+    sent = squeue.process_reminder_jobs(spark, data, out_dir=out).collect()
+    assert sorted(r.id for r in sent) == [1, 9]
+
+
+def test_later_batches_read_waiting_jobs_only(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    write_worker_tables(spark, data, [(k, k, "sent", 1) for k in range(1, 9)] + [(9, 9, "waiting", 0)], [])
+    squeue.process_reminder_jobs(spark, data, out_dir=out)
+    assert [r.id for r in squeue.WaitingJobs(spark, f"{out}/jobs").read().collect()] == [9]
+
+
+def test_every_batch_of_answers_updates_the_stored_table(spark, tmp_path):
+    """Made-up subscribers and answers: a late answer with an older time changes nothing, and a new subscriber gets earlier ones."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+
+    def subscribe(*rows):
+        found = [(i, f"u{i}", None, True, checked, False, email) for i, checked, email in rows]
+        schema = "id long, username string, validts long, confirmed boolean, checked boolean, valid boolean, email string"
+        spark.createDataFrame(found, schema).coalesce(1).write.mode("append").parquet(f"{data}/subscribers.parquet")
+
+    def answer(check_id, email, verdict, day):
+        row = spark.createDataFrame([(check_id, email, verdict, f"2024-01-{day:02d}")], "check_id long, email string, verdict boolean, day string")
+        row = row.select("check_id", "email", "verdict", F.col("day").cast("timestamp").alias("answered_at"))
+        row.coalesce(1).write.mode("append").parquet(f"{data}/address_checks.parquet")
+
+    def table():
+        found = sverdicts.stream_apply_verdicts(spark, data, out_dir=out, max_files_per_trigger=1)
+        return {r.id: (r.checked, r.valid) for r in found.collect()}
+
+    def versions():
+        return spark.read.parquet(f"{out}/subscribers/versions").agg({"version": "max"}).first()[0]
+
+    subscribe((1, False, "A@example.com"), (2, True, "b@example.com"), (3, False, None))
+    answer(1, "a@example.com", True, 20)
+    answer(2, "b@example.com", True, 20)
+    assert table() == {1: (True, True), 2: (True, False), 3: (False, False)}
+    before = versions()
+    assert before == 3  # the first load and one version per batch
+    answer(3, "a@EXAMPLE.com", False, 10)
+    assert table() == {1: (True, True), 2: (True, False), 3: (False, False)}
+    answer(4, "a@example.com", False, 20)
+    subscribe((4, False, "B@example.com"))
+    assert table() == {1: (True, False), 2: (True, False), 3: (False, False), 4: (True, True)}
+    assert versions() == before + 3
+
+
+def test_counters_go_on_from_the_checkpoint(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    write_worker_tables(spark, data, [(5, 1, "paid", 0), (6, 2, "known", 1)], [(1, True)])
+    assert [tuple(r) for r in squeue.stream_run_counters(spark, data, out_dir=out).collect()] == [("r1", 2, 1)]
+    write_worker_tables(spark, data, [(6, 2, "known", 1), (7, 1, "paid", 0)], [])
+    assert [tuple(r) for r in squeue.stream_run_counters(spark, data, out_dir=out).collect()] == [("r1", 3, 2)]
+    assert not (tmp_path / "out" / "parsed").exists()  # no message is stored to be counted again
