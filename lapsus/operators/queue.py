@@ -36,9 +36,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     object, or cut short), ``missing_id``, ``bad_checked``.
     """
     wrapped = F.concat(F.lit('{"v":['), F.col("payload"), F.lit("]}"))
-    kinds, typed = F.from_json(wrapped, _KINDS, _STRICT), F.from_json(wrapped, _PARSE_SCHEMA, _STRICT)
-    single = kinds["_corrupt"].isNull() & (F.size(F.json_object_keys(wrapped)) == 1) & (F.size(kinds["v"]) == 1) & F.col("payload").rlike(r"^\s*\{") & F.col("payload").rlike(r"\}\s*$")
-    parsed = messages.withColumn("_object", F.coalesce(single, F.lit(False))).withColumn("_j", F.get(typed["v"], F.lit(0)))
+    parsed = messages.withColumn("_typed", F.from_json(wrapped, _PARSE_SCHEMA, _STRICT))
+    # A field of a wrong type fails the typed parser too; only such payloads are read again, as text.
+    kinds = F.from_json(wrapped, _KINDS, _STRICT)
+    items = F.when(F.col("_typed._corrupt").isNull(), F.size("_typed.v")).otherwise(F.when(kinds["_corrupt"].isNull(), F.size(kinds["v"])))
+    # Only with a closing bracket can a payload end the list that it is put into, and add keys of its own.
+    enclosed = F.when(F.contains("payload", F.lit("]")), F.size(F.json_object_keys(wrapped)) == 1).otherwise(True)
+    single = (items == 1) & enclosed & F.col("payload").rlike(r"^\s*\{") & F.col("payload").rlike(r"\}\s*$")
+    parsed = parsed.withColumn("_object", F.coalesce(single, F.lit(False))).withColumn("_j", F.get("_typed.v", F.lit(0)))
     reason = (
         F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), "empty")
         .when(~F.col("_object"), "malformed")
