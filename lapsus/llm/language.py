@@ -94,6 +94,10 @@ class LanguageModel:
     weights: np.ndarray
     allowed: np.ndarray  #: [script number, language]
 
+    def known(self, w: Words) -> np.ndarray:
+        """Whether each word has letters of a script that a language was learned in."""
+        return self.allowed.any(1)[word_scripts(w)]
+
     def score(self, w: Words) -> np.ndarray:
         """Log-odds [word, language]; zero for words without letters or of unknown script."""
         codes, first = distinct(w.hash)
@@ -134,8 +138,9 @@ def viterbi(scores: np.ndarray, ptr: np.ndarray, penalty: float) -> np.ndarray:
     longest = int(ordered[0]) if len(ordered) else 0
     active = np.searchsorted(-ordered, -np.arange(longest), "left")
     n_labels = scores.shape[1]
-    state, labels = np.zeros((len(order), n_labels), np.float32), np.arange(n_labels, dtype=np.uint8)
-    back, out = np.empty(scores.shape, np.uint8), np.empty(len(scores), np.uint8)
+    label_type = np.min_scalar_type(n_labels)
+    state, labels = np.zeros((len(order), n_labels), np.float32), np.arange(n_labels, dtype=label_type)
+    back, out = np.empty(scores.shape, label_type), np.empty(len(scores), label_type)
     rows = np.arange(len(order))
     for t in range(longest):
         k = active[t]
@@ -164,8 +169,9 @@ def identifier(model: LanguageModel, spans: bool = False) -> Callable[[pa.Record
         ptr = np.concatenate(ptr)
         labels, n, k = viterbi(scores, ptr, penalty), len(ptr) - 1, len(model.langs)
         text = np.repeat(np.arange(n), np.diff(ptr))
-        votes = np.bincount(text[lettered] * k + labels[lettered], minlength=n * k).reshape(n, k)
-        total = votes.sum(1)
+        known = np.concatenate([h[5] for h in held])
+        votes = np.bincount(text[known] * k + labels[known], minlength=n * k).reshape(n, k)
+        total = np.bincount(text[lettered], minlength=n)
         best = votes.argmax(1)
         found = [model.langs[b] if t else None for b, t in zip(best, total, strict=True)]
         score = np.where(total > 0, votes[np.arange(n), best] / np.maximum(total, 1), 0.0)
@@ -188,7 +194,7 @@ def identifier(model: LanguageModel, spans: bool = False) -> Callable[[pa.Record
         for w in words(column):
             n = len(w.ptr) - 1
             offset = w.texts[:-1][w.text]
-            held.append((model.score(w), w.ptr, word_scripts(w) > 0, w.start - offset, w.end - offset))
+            held.append((model.score(w), w.ptr, word_scripts(w) > 0, w.start - offset, w.end - offset, model.known(w)))
             done = w.first + n
             if done == len(column) or sum(h[0].size for h in held) > HELD:
                 part = slice(first, done)
@@ -202,7 +208,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
     """The main language of every document, and on request the spans of each language.
 
     `lang_pred` is the language of most of the text's words with letters, ties to the first by name;
-    `score` is their share. Null texts, texts without a letter and, without any language to choose from,
+    `score` is their share. Words in a script that no language was learned in count for none, so a text of
+    such words only gets the first language with score 0. Null texts, texts without a letter and, without any language to choose from,
     all texts get `und` and 0. `spans` are (language, first byte, end byte) in the text's UTF-8 bytes.
     Repeated rows get equal answers; other columns are not read.
     """

@@ -176,9 +176,13 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> Network:
     """Fit on four of five documents, then set the cut between the classes on the fifth.
 
     A toxic document need not be toxic throughout. After two passes over windows drawn at random, it is
-    therefore learned from its worst quarter of windows only, as the model then sees them.
+    therefore learned from its worst quarter of windows only, as the model then sees them. Without any
+    document there is nothing to learn, and all texts score 0.
     """
     model, r = Network.fresh(seed), np.random.default_rng(seed)
+    if not len(texts):
+        model.cut = 1e9
+        return model
     (w,) = words(pa.array(texts, pa.string()), size=1 << 60)
     codes, first = distinct(w.hash)
     buckets, ptr = gram_buckets(w, first, SIZES, BUCKETS)
