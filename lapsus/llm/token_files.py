@@ -24,6 +24,8 @@ from lapsus.llm.words import SPACE, SpanHasher, distinct, lower_case, per_text,
 from lapsus.sources.tables import new_work_dir, write_snapshot
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Enough for the ids of that tokenizer, which has fewer than 2 ** 16.
+SHORT_IDS = "<u2"
 #: The id that ends a document.
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
@@ -112,8 +114,9 @@ def word_tokenizer(description: str) -> WordTokenizer:
     return WordTokenizer(description)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids): every text's token ids and `end_id`, as little-endian 32-bit numbers. A null text has only the end."""
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_type: str = "<u4") -> DataFrame:
+    """(doc_id, ids): every text's token ids and `end_id`, as numbers of `id_type`. A null text has only the end."""
+    id_bytes = np.dtype(id_type).itemsize
     with open(tokenizer_file, encoding="utf-8") as file:
         description = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -122,22 +125,22 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Data
         for batch in batches:
             for first, ids, n in tokenizer(batch["text"]):
                 ends = np.concatenate([[0], np.cumsum(n)])
-                data = np.insert(ids, ends[1:], end_id).astype("<u4")
-                offsets = (4 * (ends + np.arange(len(ends)))).astype(np.int64)
+                data = np.insert(ids, ends[1:], end_id).astype(id_type)
+                offsets = (id_bytes * (ends + np.arange(len(ends)))).astype(np.int64)
                 column = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
                 yield pa.record_batch([batch["doc_id"][first : first + len(n)], column.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def id_counts(tokens: DataFrame) -> DataFrame:
+def id_counts(tokens: DataFrame, id_type: str = "<u4") -> DataFrame:
     """(id, n): how often each id occurs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), id_type), minlength=len(total))
                 counts[: len(total)] += total
                 total = counts
         found = np.flatnonzero(total)
@@ -154,11 +157,11 @@ def frequency_table(counts: DataFrame) -> Frequencies:
     return Frequencies.of(table)
 
 
-def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) as token files to the new folder `path`. A null doc_id comes first; equal ones are all kept."""
+def write_tokens(tokens: DataFrame, path: str, id_type: str = "<u4") -> None:
+    """Write (doc_id, ids), with ids of `id_type`, as token files to the new folder `path`. A null doc_id comes first; equal ones are all kept."""
     spark = tokens.sparkSession
-    table = spark.sparkContext.broadcast(frequency_table(write_snapshot(id_counts(tokens), os.path.join(path, "frequencies"))))
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    table = spark.sparkContext.broadcast(frequency_table(write_snapshot(id_counts(tokens, id_type), os.path.join(path, "frequencies"))))
+    key_type = tokens.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start, doc_ids, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
@@ -175,7 +178,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
             id_column = batch["doc_id"]
             for doc_id, ids in zip(id_column.to_pylist(), batch["ids"], strict=True):
                 doc_ids.append(doc_id)
-                parts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                parts.append(np.frombuffer(ids.as_buffer(), id_type))
                 size += len(parts[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -184,7 +187,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
             yield block()
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    schema = f"shard long, start long, n_ids long, doc_ids array<{id_type}>, lengths array<long>, crc32 long, data binary"
+    schema = f"shard long, start long, n_ids long, doc_ids array<{key_type}>, lengths array<long>, crc32 long, data binary"
     ordered.mapInArrow(run, schema).write.parquet(os.path.join(path, "blocks"))
 
 
@@ -211,15 +214,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 each = [ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)]
                 yield pa.record_batch([batch["doc_ids"][i].values, pa.array(starts + start), pa.array(each, pa.binary())], ["doc_id", "start", "ids"])
 
-    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return placed.select("start", "n_ids", "doc_ids", "lengths", "crc32", "data").mapInArrow(run, f"doc_id {id_type}, start long, ids binary")
+    key_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    return placed.select("start", "n_ids", "doc_ids", "lengths", "crc32", "data").mapInArrow(run, f"doc_id {key_type}, start long, ids binary")
 
 
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and tell from these where each one begins, its length and its ids' checksum."""
     docs, work = spark.read.parquet(f"{data_dir}/documents.parquet"), new_work_dir(spark, "token_files")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_tokens(write_snapshot(tokenize(docs, tokenizer_file), os.path.join(work, "tokens")), os.path.join(work, "files"))
+    tokens = write_snapshot(tokenize(docs, tokenizer_file, id_type=SHORT_IDS), os.path.join(work, "tokens"))
+    write_tokens(tokens, os.path.join(work, "files"), SHORT_IDS)
     read = read_tokens(spark, os.path.join(work, "files"))
     n_tokens = F.octet_length("ids").cast("long") / 4
     return read.select("doc_id", "start", n_tokens.cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
