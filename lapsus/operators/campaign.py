@@ -12,8 +12,8 @@ A run gives every due subscriber one outcome:
 A series of runs is computed in one pass, not run by run: a subscriber's fate in
 a run depends only on its own row, its address's verdict and its earlier due
 runs. So the (run, subscriber) due pairs are windowed per subscriber id in
-``as_of`` order: the first non-duplicate row of an unchecked subscriber is the
-charged one, and a sendable reminder is a duplicate once an earlier row with the
+``as_of`` order: the first non-duplicate row of an unchecked subscriber with a verdict is the
+charged one, and a sendable reminder is a duplicate once an earlier sendable row with the
 same lead exists. Each window partition holds one subscriber's due runs only.
 """
 
@@ -38,12 +38,15 @@ def campaign_outcomes(
     """Outcomes of due ``(run_id, as_of, subscriber..., lead_days)`` pairs.
 
     ``verdicts`` holds the stored answers (``email_key, verdict``) for the
-    addresses that needed verification; ``prior_sent`` the reminder keys sent
-    before this pass. With ``series=False`` every subscriber is due in one run
+    addresses that needed verification, for each run if it has a ``run_id``;
+    ``prior_sent`` the reminder keys sent before this pass. With ``series=False`` every subscriber is due in one run
     only, and the per-subscriber window is skipped.
     """
-    v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_v"))
-    rows = due_pairs.join(v, text_key(due_pairs["email"]) == v["_key"], "left").drop("_key")
+    v = verdicts.withColumnsRenamed({"email_key": "_key", "verdict": "_v", "run_id": "_run"})
+    same = text_key(due_pairs["email"]) == v["_key"]
+    if "_run" in v.columns:
+        same &= due_pairs["run_id"] == v["_run"]
+    rows = due_pairs.join(v, same, "left").drop("_key", "_run")
     rows = rows.withColumn("_v", F.when(~F.col("checked") & F.col("email").isNotNull(), F.col("_v")))
     if prior_sent is not None:
         sent_keys = prior_sent.select(*REMINDER_KEY).distinct().withColumn("_prior", F.lit(True))
@@ -58,12 +61,12 @@ def campaign_outcomes(
         before = Window.partitionBy("id").orderBy("as_of", "run_id").rowsBetween(Window.unboundedPreceding, -1)
         earlier_same_lead = None
         for label, _, _ in LEAD_RANGES:
-            seen = F.coalesce(F.sum(F.when(F.col("lead_days") == label, 1)).over(before), F.lit(0)) > 0
+            seen = F.coalesce(F.sum(F.when((F.col("lead_days") == label) & F.col("_sendable"), 1)).over(before), F.lit(0)) > 0
             part = (F.col("lead_days") == label) & seen
             earlier_same_lead = part if earlier_same_lead is None else (earlier_same_lead | part)
         dup = has_email & (F.coalesce(F.col("_prior"), F.lit(False)) | (F.col("_sendable") & earlier_same_lead))
         rows = rows.withColumn("_dup", dup)
-        first_live = F.coalesce(F.sum(F.when(~F.col("_dup"), 1)).over(before), F.lit(0)) == 0
+        first_live = F.coalesce(F.sum(F.when(~F.col("_dup") & F.col("_v").isNotNull(), 1)).over(before), F.lit(0)) == 0
     else:
         rows = rows.withColumn("_dup", has_email & F.coalesce(F.col("_prior"), F.lit(False)))
         first_live = F.lit(True)

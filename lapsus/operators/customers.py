@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsus.functions.columns import is_success, payment_fails, safe_ratio
 from lapsus.operators.joins import salted_join
+from lapsus.operators.ranking import with_previous
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -264,3 +265,27 @@ def account_balances(accounts: DataFrame, orders: DataFrame, payments: DataFrame
     return accounts.join(per_user, accounts["id"] == per_user["user_id"], "left").select(
         "id", *[F.coalesce(name, F.lit(0)).cast("decimal(20,2)").alias(name) for name in sums]
     )
+
+
+#: Payment ids that one task goes through for an order, so that a retry storm is spread over many tasks.
+IDS_PER_BLOCK = 100_000
+
+
+def retry_recovery(payments: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+    """Per pair of payment systems: attempts right after a failed one for the same order, and how many succeeded.
+
+    An order's attempts go by id. A NULL status neither fails nor succeeds.
+    """
+    attempts = payments.select(
+        "order_id",
+        "id",
+        F.lower("pay_system").alias("system"),
+        payment_fails("status").alias("fails"),
+        F.coalesce(is_success("status"), F.lit(False)).alias("succeeds"),
+    )
+    block = F.floor(F.col("id") / F.lit(ids_per_block))
+    retries = with_previous(attempts, "order_id", block, ["id"], ["system", "fails"]).where("previous.fails")
+    counted = retries.groupBy(F.col("previous.system").alias("failed_system"), F.col("system").alias("retry_system")).agg(
+        F.count(F.lit(1)).alias("retries"), F.count_if("succeeds").alias("recovered")
+    )
+    return counted.withColumn("recovery_share", safe_ratio("recovered", "retries"))

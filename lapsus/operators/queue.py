@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsus.functions.columns import encode_job, flag
+from lapsus.functions.columns import encode_job, flag, lead_days
+from lapsus.operators.ranking import with_previous
 from lapsus.sources.schemas import JOB_PAYLOAD
 
 MESSAGE_COLUMNS = ["run_id", "published_at", "payload"]
@@ -150,7 +151,7 @@ def run_progress(parsed_all: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("run_id", "jobs", "handled", percent.alias("percent"), (F.col("handled") >= F.col("jobs")).alias("finished"))
 
 
-def job_payload(run_id: str) -> F.Column:
+def job_payload(run_id: str | F.Column) -> F.Column:
     """The JSON job of a due row: the snapshot, its run and lead; flags as 0/1, NULLs kept."""
     return encode_job(
         F.col("id"),
@@ -163,3 +164,36 @@ def job_payload(run_id: str) -> F.Column:
         F.lit(run_id).alias("run_id"),
         F.col("lead_days"),
     )
+
+
+def subscriber_history(parsed: DataFrame) -> DataFrame:
+    """Periods in which the queued snapshots of a subscriber agree in every value, numbered from 1 for each id.
+
+    Snapshots go by time of publication, run and payload. ``seen_until`` is the start of the next period.
+    """
+    values = SNAPSHOT_COLUMNS[1:]
+    hour = F.floor(F.unix_micros("published_at") / F.lit(3_600_000_000))
+    rows = with_previous(parsed.where("reason IS NULL"), "id", hour, ["published_at", "run_id", "payload"], values)
+    starts = rows.where(~F.col("previous").eqNullSafe(F.struct(*values)))
+    periods = Window.partitionBy("id").orderBy("position")
+    following = F.coalesce(F.lead("position").over(periods), F.col("total") + 1)
+    return starts.select(
+        "id",
+        F.row_number().over(periods).cast("long").alias("period"),
+        F.col("published_at").alias("seen_from"),
+        F.lead("published_at").over(periods).alias("seen_until"),
+        (following - F.col("position")).alias("snapshots"),
+        *values,
+    )
+
+
+def missed_reminders(due_pairs: DataFrame, jobs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The reminders (id, lead_days) due in ``runs`` for which none of these has a job, each under its latest run.
+
+    A job counts for the lead that its subscription end has at its own run's clock.
+    """
+    timed = jobs.select("run_id", "id", "validts").join(runs.select("run_id", "as_of"), "run_id")
+    queued = timed.select("id", "validts", lead_days("validts", F.col("as_of")).alias("lead_days")).where("lead_days IS NOT NULL")
+    missed = due_pairs.join(queued.distinct(), ["id", "validts", "lead_days"], "left_anti")
+    latest = missed.groupBy(*SNAPSHOT_COLUMNS, "lead_days").agg(F.max(F.struct("as_of", "run_id")).alias("latest"))
+    return latest.select(F.col("latest.run_id").alias("run_id"), *SNAPSHOT_COLUMNS, "lead_days")

@@ -10,7 +10,7 @@ partition's offset. Only that small table is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsus.operators.lineage import checkpointed
@@ -54,3 +54,27 @@ def with_row_numbers(
         .withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def with_previous(rows: DataFrame, key: str, block: Column, order: list[str], values: list[str]) -> DataFrame:
+    """``rows`` with the ``values`` of the row before each one (``previous``), its ``position`` and the ``total`` of its key.
+
+    Rows of one ``key`` go by ``order``, which must tell them apart; ``block`` must grow with it. A task holds one
+    block of a key, and only one row per block crosses over to the next, so a key with very many rows is spread.
+    """
+    blocked = rows.withColumn("_block", block)
+    value, group = F.struct(*values), [key, "_block"]
+    edges = blocked.groupBy(*group).agg(F.max(F.struct(*order, value.alias("value"))).alias("last"), F.count(F.lit(1)).alias("n"))
+    blocks = Window.partitionBy(key).orderBy("_block")
+    edges = edges.select(
+        *group,
+        F.lag("last.value").over(blocks).alias("_carried"),
+        (F.sum("n").over(blocks) - F.col("n")).alias("_before"),
+        F.sum("n").over(Window.partitionBy(key)).alias("total"),
+    )
+    inside = Window.partitionBy(*group).orderBy(*order)
+    near = blocked.withColumns({"_near": F.lag(value).over(inside), "_place": F.row_number().over(inside)})
+    found = near.join(edges, group)
+    return found.withColumns({"previous": F.coalesce("_near", "_carried"), "position": F.col("_before") + F.col("_place")}).drop(
+        "_block", "_near", "_place", "_carried", "_before"
+    )

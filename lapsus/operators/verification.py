@@ -12,7 +12,7 @@ map-side, and an address with a huge number of answers costs nothing extra.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -114,6 +114,28 @@ def verify_addresses(
     return write_snapshot(answers, path)
 
 
+def verify_per_run(asked: DataFrame, verifier: VerdictFn, path: str) -> DataFrame:
+    """Ask about each address in the runs that need it, until there is an answer; store ``(email_key, run_id, verdict)``.
+
+    ``asked`` has ``(email_key, run_id, as_of)``. An address is asked about once in a run at most, and a later
+    run asks again only if the earlier ones got no answer; else it takes the answer they got.
+    """
+    order = F.array_sort(F.collect_set(F.struct("as_of", "run_id")))
+    keys = asked.groupBy("email_key").agg(F.transform(order, lambda r: r["run_id"]).alias("runs"))
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            known, step = pd.Series(pd.NA, rows.index, dtype="boolean"), 0
+            while len(rows := rows[rows["runs"].str.len() > step]):
+                known = known[rows.index]
+                if len(open_ := rows[known.isna()]):
+                    known[open_.index] = verifier(open_["email_key"].reset_index(drop=True)).array
+                yield pd.DataFrame({"email_key": rows["email_key"], "run_id": rows["runs"].str[step], "verdict": known})
+                step += 1
+
+    return write_snapshot(keys.mapInPandas(call, "email_key string, run_id string, verdict boolean"), path)
+
+
 def attach_verdicts(due: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``due`` plus ``verdict``: the address's answer where it still needs checking, else NULL."""
     v = verdicts.select(F.col("email_key").alias("_key"), F.col("verdict").alias("_verdict"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsus import DEFAULT_AS_OF
+from lapsus.functions.columns import text_key
 from lapsus.operators import audience, campaign, verification
 from lapsus.plans.audience import DUE_CTE, default_run_id
 from lapsus.plans.verification import VERDICTS_CTE
@@ -111,6 +112,11 @@ def check_by_length(address: str) -> bool | None:
     return (False, True, None)[len(address) % 3]
 
 
+def for_each(verifier: Callable[[str], bool | None]) -> verification.VerdictFn:
+    """A check of single addresses as one of many."""
+    return lambda addresses: pd.Series([verifier(address) for address in addresses], dtype="boolean")
+
+
 def campaign_with_verifier(
     spark: SparkSession,
     data_dir: str,
@@ -123,10 +129,7 @@ def campaign_with_verifier(
     The answers are stored before they are used. Only a task that Spark has to repeat asks again.
     """
 
-    def answer(addresses: pd.Series) -> pd.Series:
-        return pd.Series([verifier(address) for address in addresses], dtype="boolean")
-
-    outcomes = run_campaign(spark, data_dir, as_of, out_dir=out_dir, verifier=answer).outcomes
+    outcomes = run_campaign(spark, data_dir, as_of, out_dir=out_dir, verifier=for_each(verifier)).outcomes
     return outcomes.select("id", "email", "lead_days", "charged", "verdict", "outcome")
 
 
@@ -193,7 +196,12 @@ def _committed(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until_as_of: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    until_as_of: int | None = None,
+    joined: DataFrame | None = None,
+    verifier: verification.VerdictFn | None = None,
 ) -> SeriesOutput:
     """Replay every campaign run in ``as_of`` order, carrying verifications and sent
     reminders forward, and resume from the last finished pass when ``out_dir`` holds one.
@@ -204,6 +212,10 @@ def run_series(
     outcomes, outbox, audit events and snapshot are stored; an interrupted pass leaves no record and is
     recomputed into a new folder. ``until_as_of`` stops after the runs whose
     clock is at or before it (the later ones are left for a later call).
+
+    ``joined`` holds subscribers that are not in the table, with the time ``received_at`` from which runs see
+    them. A ``verifier`` is asked in each run about the addresses that have no answer yet; without one, the
+    answers come from the ``address_checks`` table.
     """
     work = out_dir or new_work_dir(spark, "daily_campaign_series")
     runs = read_table(spark, data_dir, "campaign_runs").select("run_id", "as_of")
@@ -218,6 +230,8 @@ def run_series(
     else:
         state = audience.distinct_subscribers(read_table(spark, data_dir, "subscribers"))
         pending = runs
+    if joined is not None:
+        state = state.unionByName(joined.select(*audience.SUBSCRIBER_COLUMNS).join(state.select("id"), "id", "left_anti"))
     if not pending.isEmpty():
         # A reminder can only repeat one for the same subscription end, so older ones are not read.
         first = pending.agg(F.min("as_of")).first()[0]
@@ -225,7 +239,7 @@ def run_series(
         prior = prior.where((F.col("outcome") == "sent") & (F.col("validts") > first)) if folders else None
         pass_no = len(folders)
         folder = os.path.join(work, "passes", f"{pass_no:05d}-{uuid.uuid4().hex}")
-        outcomes = write_snapshot(series_pass(spark, data_dir, state, pending, folder, prior), os.path.join(folder, "outcomes"))
+        outcomes = write_snapshot(series_pass(spark, data_dir, state, pending, folder, prior, joined, verifier), os.path.join(folder, "outcomes"))
         write_snapshot(campaign.outbox(outcomes), os.path.join(folder, "outbox"))
         write_snapshot(campaign.audit_events(outcomes), os.path.join(folder, "audit"))
         write_snapshot(campaign.apply_charges(state, outcomes), os.path.join(folder, "subscribers"))
@@ -240,12 +254,28 @@ def run_series(
 
 
 def series_pass(
-    spark: SparkSession, data_dir: str, state: DataFrame, runs: DataFrame, folder: str, prior: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state: DataFrame,
+    runs: DataFrame,
+    folder: str,
+    prior: DataFrame | None = None,
+    joined: DataFrame | None = None,
+    verifier: verification.VerdictFn | None = None,
 ) -> DataFrame:
     """Outcomes of ``runs`` on the subscribers ``state``; the verifier's answers are stored under ``folder`` first."""
-    pairs = write_snapshot(audience.due_per_run(state, runs, deduplicate=False), os.path.join(folder, "due"))
-    verifier = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
-    answers = verification.verify_addresses(verification.verification_worklist(pairs), verifier, os.path.join(folder, "answers"))
+    pairs = audience.due_per_run(state, runs, deduplicate=False)
+    if joined is not None:
+        pairs = pairs.join(joined.select("id", "received_at"), "id", "left")
+        pairs = pairs.where("received_at IS NULL OR received_at <= timestamp_seconds(as_of)").drop("received_at")
+    pairs = write_snapshot(pairs, os.path.join(folder, "due"))
+    path = os.path.join(folder, "answers")
+    if verifier:
+        asked = verification.needs_verification(pairs).select(text_key("email").alias("email_key"), "run_id", "as_of")
+        answers = verification.verify_per_run(asked, verifier, path)
+    else:
+        verdicts = verification.current_verdicts(read_table(spark, data_dir, "address_checks"))
+        answers = verification.verify_addresses(verification.verification_worklist(pairs), verdicts, path)
     return campaign.campaign_outcomes(pairs, answers, prior, series=True)
 
 

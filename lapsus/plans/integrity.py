@@ -12,7 +12,8 @@ from lapsus.operators import integrity as ops
 from lapsus.operators.audience import distinct_subscribers
 from lapsus.sources.tables import new_work_dir, read_table, write_snapshot
 
-CHECKED_TABLES = ["subscribers", "accounts", "shop_orders", "payments"]
+SHOP_TABLES = ["accounts", "shop_orders", "payments"]
+CHECKED_TABLES = ["subscribers", *SHOP_TABLES]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -152,14 +153,19 @@ def cascade_delete_accounts(spark: SparkSession, data_dir: str, out_dir: str | N
     its own folder, never over the tables being read. Returns the deleted keys.
     """
     work = out_dir or new_work_dir(spark, "cascade_delete_accounts")
-    accounts = read_table(spark, data_dir, "accounts")
-    orders = read_table(spark, data_dir, "shop_orders")
-    payments = read_table(spark, data_dir, "payments")
-    targets = ops.erasure_targets(read_table(spark, data_dir, "erasure_requests"), accounts)
-    deleted = write_snapshot(ops.cascade_targets(targets, orders, payments), os.path.join(work, "deleted"))
-    for name, table in (("accounts", accounts), ("shop_orders", orders), ("payments", payments)):
-        write_snapshot(ops.without_deleted(table, deleted, name), os.path.join(work, name))
-    return deleted
+    tables = {name: read_table(spark, data_dir, name) for name in SHOP_TABLES}
+    return erase_accounts(tables, read_table(spark, data_dir, "erasure_requests"), work)[0]
+
+
+def erase_accounts(tables: dict[str, DataFrame], requests: DataFrame, work: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete the accounts named in ``requests`` with all that hangs on them: the deleted keys, and the tables left.
+
+    Both are written below ``work``, the keys first.
+    """
+    targets = ops.erasure_targets(requests, tables["accounts"])
+    deleted = write_snapshot(ops.cascade_targets(targets, tables["shop_orders"], tables["payments"]), os.path.join(work, "deleted"))
+    left = {name: write_snapshot(ops.without_deleted(table, deleted, name), os.path.join(work, name)) for name, table in tables.items()}
+    return deleted, left
 
 
 CASCADE_DELETE_ACCOUNTS_SQL = """
@@ -205,7 +211,7 @@ def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     work = out_dir or new_work_dir(spark, "load_shop_tables")
     links = {child: (key, parent) for child, key, parent, _ in ops.FOREIGN_KEYS}
     accepted, refused = {}, []
-    for table in ("accounts", "shop_orders", "payments"):
+    for table in SHOP_TABLES:
         key, parent = links.get(table, (None, None))
         marked = ops.refusal_reasons(read_table(spark, data_dir, table), table, accepted.get(parent), key).persist()
         good = marked.where("reason IS NULL").drop("reason")

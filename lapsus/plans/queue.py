@@ -204,3 +204,65 @@ SELECT 'r20240115' AS run_id, id, lead_days,
                 'run_id': 'r20240115', 'lead_days': lead_days}) AS payload
 FROM due
 """
+
+
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each subscriber when, rebuilt from the queued snapshots."""
+    return ops.subscriber_history(ops.decode_jobs(_messages(spark, data_dir)))
+
+
+SUBSCRIBER_HISTORY_SQL = (
+    "WITH "
+    + DECODED_CTE.replace("SELECT run_id, published_at,", "SELECT run_id, published_at, payload,", 1)
+    + """,
+x AS (
+    SELECT *, (username, validts, confirmed, checked, valid, email) AS known,
+           ROW_NUMBER() OVER (PARTITION BY id ORDER BY published_at, run_id, payload) AS n
+    FROM dj
+), c AS (
+    SELECT a.*, SUM(CASE WHEN b.n IS NULL OR a.known IS DISTINCT FROM b.known THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY a.id ORDER BY a.n) AS period
+    FROM x a LEFT JOIN x b ON b.id = a.id AND b.n = a.n - 1
+), g AS (
+    SELECT id, CAST(period AS BIGINT) AS period, MIN(published_at) AS seen_from, COUNT(*) AS snapshots, ANY_VALUE(known) AS k
+    FROM c GROUP BY id, period
+)
+SELECT id, period, seen_from, LEAD(seen_from) OVER (PARTITION BY id ORDER BY period) AS seen_until, snapshots,
+       k[1], k[2], k[3], k[4], k[5], k[6]
+FROM g"""
+)
+
+
+def catch_up_reminders(spark: SparkSession, data_dir: str, now: int = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Reminders that the runs up to ``now`` owed but never queued, of subscriptions that still run.
+
+    One job each is published as a JSON line into ``<out_dir>/jobs/run_id=<run>``, as a dispatch run does.
+    """
+    work = out_dir or new_work_dir(spark, "catch_up_reminders")
+    runs = read_table(spark, data_dir, "campaign_runs").where(F.col("as_of") <= F.lit(now)).select("run_id", "as_of")
+    running = read_table(spark, data_dir, "subscribers").where(F.col("validts") > F.lit(now))
+    missed = write_snapshot(ops.missed_reminders(audience.due_per_run(running, runs), _jobs(spark, data_dir), runs), os.path.join(work, "missed"))
+    missed.select("run_id", ops.job_payload(F.col("run_id")).alias("payload")).write.partitionBy("run_id").text(os.path.join(work, "jobs"))
+    return missed.select("run_id", "id", "lead_days", "validts", "email")
+
+
+CATCH_UP_REMINDERS_SQL = (
+    "WITH "
+    + DECODED_CTE
+    + """,
+q AS (
+    SELECT dj.id, dj.validts, CASE WHEN dj.validts - r.as_of BETWEEN 1 AND 86400 THEN 1 ELSE 3 END AS lead_days
+    FROM dj JOIN campaign_runs r USING (run_id)
+    WHERE r.as_of <= 1705276800
+      AND (dj.validts - r.as_of BETWEEN 1 AND 86400 OR dj.validts - r.as_of BETWEEN 172800 AND 259200)
+), d AS (
+    SELECT DISTINCT r.run_id, r.as_of, s.id, s.validts, s.email,
+           CAST(CASE WHEN s.validts - r.as_of <= 86400 THEN 1 ELSE 3 END AS INTEGER) AS lead_days
+    FROM campaign_runs r JOIN subscribers s
+      ON s.validts - r.as_of BETWEEN 1 AND 86400 OR s.validts - r.as_of BETWEEN 172800 AND 259200
+    WHERE r.as_of <= 1705276800 AND s.validts > 1705276800
+)
+SELECT arg_max(run_id, (as_of, run_id)) AS run_id, id, lead_days, validts, email
+FROM d ANTI JOIN q USING (id, validts, lead_days)
+GROUP BY id, lead_days, validts, email"""
+)

@@ -15,7 +15,8 @@ def stream_published_jobs(spark: SparkSession, jobs_dir: str, max_files_per_trig
     Jobs are decoded like queue messages: flags come back as booleans, and ``reason``
     says why a job cannot be decoded, or is NULL.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(jobs_dir)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.option("recursiveFileLookup", "true").text(jobs_dir)  # so that runs can be added later
     parsed = parse_messages(lines.select(F.col("value").alias("payload")))
     run = F.from_json("payload", "run_id string, lead_days int")
     return parsed.withColumns({"run_id": run["run_id"], "lead_days": run["lead_days"]})

@@ -22,17 +22,23 @@ def _verdicts(data_dir):
     return {k: v for k, (_, v) in best.items()}
 
 
-def simulate(data_dir):
-    """Outcomes ``{(run_id, id): (lead, charged, verdict, outcome)}`` and the final table."""
+def simulate(data_dir, joined=None, verifier=None):
+    """Outcomes ``{(run_id, id): (lead, charged, verdict, outcome)}`` and the final table.
+
+    ``joined`` maps the key of a later subscriber to its row and the time from which runs see it; ``verifier``
+    answers for an address instead of the stored answers.
+    """
     subs = {r[0]: list(r) for r in duck_rows("SELECT DISTINCT * FROM subscribers", data_dir)}
+    since = {key: at for key, (_, at) in (joined or {}).items()}
+    subs |= {key: list(row) for key, (row, _) in (joined or {}).items()}
     runs = duck_rows("SELECT run_id, as_of FROM campaign_runs ORDER BY as_of, run_id", data_dir)
-    verdicts = _verdicts(data_dir)
+    verifier = verifier or _verdicts(data_dir).get
     sent = set()
     out = {}
     for run_id, as_of in runs:
         for sid, row in subs.items():
             _, username, validts, confirmed, checked, valid, email = row
-            if validts is None:
+            if validts is None or since.get(sid, as_of) > as_of:
                 continue
             left = validts - as_of
             lead = next((label for label, lo, hi in LEADS if lo <= left <= hi), None)
@@ -47,7 +53,7 @@ def simulate(data_dir):
                 outcome = "sent" if valid else "suppressed"
                 out[(run_id, sid)] = (lead, False, None, outcome)
             else:
-                v = verdicts.get(email.lower())
+                v = verifier(email.lower())
                 if v is None:
                     out[(run_id, sid)] = (lead, False, None, "unverified")
                     continue
@@ -57,5 +63,3 @@ def simulate(data_dir):
             if out[(run_id, sid)][3] == "sent":
                 sent.add(key)
     return out, subs
-
-
