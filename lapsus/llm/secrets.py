@@ -1,15 +1,17 @@
 """Secret scans: known patterns, and a small convolutional network for the strings that match none.
 
-Candidates are long runs of key-like characters with a digit. The network reads a candidate's characters
-and those before it. It is trained in numpy on candidates labelled by the patterns. On findings set aside,
-its scores are calibrated to probabilities, and its threshold is the highest that still finds the demanded
-share of the labelled secrets.
+Candidates are runs of key-like characters that are no plain word. The network reads a candidate's characters
+and those around it. It is trained in numpy on what the patterns match, against strings that are surely
+harmless; others that no pattern matches may be secrets, and teach nothing. On findings set aside, its scores
+are calibrated to probabilities, and its threshold is the highest that still finds the demanded share of the
+labelled secrets.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,30 +23,48 @@ from lapsus.llm.patterns import Span, digest, listed, replaced, secret_spans
 from lapsus.llm.words import map_batches
 
 KINDS = ("assign", "access", "hex", "learned")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 DIGIT = re.compile(r"[0-9]")
-#: Characters before a candidate, and characters of it that are read at a time.
+CASE_CHANGE = re.compile(r"[a-z][A-Z]")
+#: Places where letters and digits meet, or upper case follows lower case.
+TURN = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")
+#: A value's sign before a candidate, with a space and a quote at most between them.
+GIVEN = re.compile(r"[:=]\x20?[\"']?$")
+#: Characters before and after a candidate, and characters of it that are read at a time.
 CONTEXT, PIECE = 16, 48
+#: An unmatched string behind this many different contexts is a common name, not a secret.
+COMMON = 3
 WIDTH, EMBED, FILTERS = 5, 8, 24
-#: Documents, on average, whose candidates are brought to the driver for training.
-TRAINING_DOCUMENTS = 20_000
+#: Documents, on average, whose candidates are used for training, and pieces of them brought to the driver at most.
+TRAINING_DOCUMENTS, TRAINING_PIECES = 20_000, 200_000
 EPOCHS, BATCH = 6, 64
+REDRAWN, LETTERS = 0.5, np.frombuffer(string.ascii_letters.encode(), np.uint8)
 MIN_RECALL = 0.98
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of each key-like run with a digit."""
-    if not DIGIT.search(text):
-        return []
-    return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    """Start and end of each key-like run that has a digit or a change of case, or is given as a value."""
+    found = []
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        if DIGIT.search(text, start, end) or CASE_CHANGE.search(text, start, end) or GIVEN.search(text[max(0, start - 3) : start]):
+            found.append((start, end))
+    return found
+
+
+def harmless(candidate: str) -> bool:
+    """Whether an unmatched string is surely no secret: a number, or words and numbers of some length."""
+    return 8 * len(TURN.findall(candidate)) <= len(candidate)
 
 
 def pieces(text: str, start: int, end: int) -> list[bytes]:
-    """The whole candidate in pieces of equal width, each behind the characters before it."""
+    """The whole candidate in pieces of equal width, each between the characters around it."""
     out = []
     for at in range(start, end, PIECE):
+        stop = min(end, at + PIECE)
         before = text[max(0, at - CONTEXT) : at].encode("ascii", "replace").rjust(CONTEXT, b"\0")
-        out.append(before + text[at : min(end, at + PIECE)].encode("ascii", "replace").ljust(PIECE, b"\0"))
+        after = text[stop : stop + CONTEXT].encode("ascii", "replace").ljust(CONTEXT, b"\0")
+        out.append(before + text[at:stop].encode("ascii", "replace").ljust(PIECE, b"\0") + after)
     return out
 
 
@@ -78,7 +98,7 @@ class CharacterNetwork:
 
     def score(self, chars: list[bytes]) -> np.ndarray:
         """Probability that each piece belongs to a secret."""
-        codes = np.frombuffer(b"".join(chars), np.uint8).reshape(-1, CONTEXT + PIECE)
+        codes = np.frombuffer(b"".join(chars), np.uint8).reshape(-1, CONTEXT + PIECE + CONTEXT)
         return self.calibrated(self.raw(codes))
 
     def raw(self, codes: np.ndarray) -> np.ndarray:
@@ -87,8 +107,11 @@ class CharacterNetwork:
     def calibrated(self, raw: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.slope * np.log(raw / (1 - raw)) - self.shift))
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray, min_recall: float) -> None:
-        """Fit the calibration (Platt's, by Newton steps) and set the threshold on findings with both labels."""
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray, min_recall: float, other: np.ndarray) -> None:
+        """Fit the calibration (Platt's, by Newton steps) and set the threshold on findings with both labels.
+
+        The threshold keeps the demanded recall among the secrets, and among `other` ones, of another alphabet and context.
+        """
         raw = self.raw(codes)
         x = np.stack([np.log(raw / (1 - raw)), np.ones(len(raw))], axis=1)
         n = np.array([(labels == 0).sum(), (labels == 1).sum()])
@@ -104,9 +127,9 @@ class CharacterNetwork:
         if w[0] > 0:  # else the scores do not tell secrets apart, and stay as they are
             self.slope, self.shift = map(float, w)
         score = self.calibrated(raw)
-        secrets = np.sort(score[labels == 1])
+        lowest = lambda found: np.sort(found)[int((1 - min_recall) * len(found))]
         # Scores of the same piece differ in the last digits between batches.
-        self.threshold = float(secrets[int((1 - min_recall) * len(secrets))]) * (1 - 1e-9)
+        self.threshold = float(min(lowest(score[labels == 1]), lowest(self.calibrated(self.raw(other))))) * (1 - 1e-9)
         self.recall, self.false_alarms = (float((score[labels == k] >= self.threshold).mean()) for k in (1, 0))
 
     def learn(self, chars: np.ndarray, labels: np.ndarray, rate: float) -> None:
@@ -125,16 +148,25 @@ class CharacterNetwork:
         self.embed -= rate * to_embed
 
 
+def redrawn(codes: np.ndarray, r: np.random.Generator) -> np.ndarray:
+    """The pieces with other letters in place of their own; contexts stay."""
+    out = codes.copy()
+    own = out[:, CONTEXT:-CONTEXT]
+    letters = (own | 32) - 97 < 26
+    own[letters] = r.choice(LETTERS, letters.sum())
+    return out
+
+
 def train(found: list[bytes], labels: np.ndarray, min_recall: float = MIN_RECALL, seed: int = 3) -> CharacterNetwork:
     """Fit on four of five findings; calibrate and set the threshold on the fifth, or on all if it lacks a label.
 
     Half of the time, a finding's context is replaced by another's, so that secrets are also known by their
-    own characters. Without both labels nothing can be learned, and no candidate passes.
+    own characters. In a share of the secrets, other letters are drawn, so that keys of other alphabets are known too. Without both labels nothing can be learned, and no candidate passes.
     """
     model, r = CharacterNetwork.fresh(seed), np.random.default_rng(seed)
     if len(set(labels)) < 2:
         return model
-    codes = np.frombuffer(b"".join(found), np.uint8).reshape(-1, CONTEXT + PIECE) & 127
+    codes = np.frombuffer(b"".join(found), np.uint8).reshape(-1, CONTEXT + PIECE + CONTEXT) & 127
     order = r.permutation(len(codes))
     tuning, fitting = order[: len(order) // 5], order[len(order) // 5 :]
     classes = [fitting[labels[fitting] == k] for k in (0, 1)]
@@ -145,16 +177,29 @@ def train(found: list[bytes], labels: np.ndarray, min_recall: float = MIN_RECALL
             at = np.concatenate([r.choice(c, BATCH // 2) for c in classes])
             batch = codes[at].copy()
             swapped = r.random(len(at)) < 0.5
-            batch[swapped, :CONTEXT] = codes[r.choice(len(codes), swapped.sum()), :CONTEXT]
+            other = codes[r.choice(len(codes), swapped.sum())]
+            batch[swapped, :CONTEXT], batch[swapped, -CONTEXT:] = other[:, :CONTEXT], other[:, -CONTEXT:]
+            secret = batch[len(at) // 2 :]
+            secret[:] = np.where((r.random(len(secret)) < REDRAWN)[:, None], redrawn(secret, r), secret)
             model.learn(batch, labels[at], 0.5 if epoch < EPOCHS - 2 else 0.1)
     if len(set(labels[tuning])) < 2:
         tuning = order
-    model.calibrate(codes[tuning], labels[tuning], min_recall)
+    aside = codes[tuning][labels[tuning] == 1]
+    other = redrawn(aside, r)
+    around = codes[r.choice(len(codes), len(other))]
+    other[:, :CONTEXT], other[:, -CONTEXT:] = around[:, :CONTEXT], around[:, -CONTEXT:]
+    model.calibrate(codes[tuning], labels[tuning], min_recall, other)
     return model
 
 
-def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[list[bytes], np.ndarray]:
-    """Pieces of the candidates in a hash sample of about `documents` documents, 1 where a pattern matches."""
+def labelled_findings(
+    docs: DataFrame, documents: int = TRAINING_DOCUMENTS, patterns: Callable[[str], list[Span]] = secret_spans, most: int = TRAINING_PIECES
+) -> tuple[list[bytes], np.ndarray]:
+    """Pieces of the candidates in a hash sample of about `documents` documents, and their labels; `most` pieces at most.
+
+    1 where a pattern matches; 0 for harmless strings, and for those that stand in COMMON different contexts. Other
+    strings are left out.
+    """
     share = min(1.0, documents / max(1, docs.count()))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
@@ -163,15 +208,20 @@ def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> t
         for value in batch.column("text"):
             text = value.as_py() or ""
             spans = candidates(text)
-            known = secret_spans(text) if spans else []
+            known = patterns(text) if spans else []
             for start, end in spans:
                 new = pieces(text, start, end)
                 found += new
-                labels += [int(any(a < end and start < b for _, a, b in known))] * len(new)
+                matched = any(a < end and start < b for _, a, b in known)
+                labels += [1 if matched else 0 if harmless(text[start:end]) else None] * len(new)
         yield pa.record_batch([pa.array(found, pa.binary()), pa.array(labels, pa.int32())], ["piece", "label"])
 
-    rows = map_batches(chosen.select("text"), collect, "piece binary, label int").toPandas().sort_values(["piece", "label"])
-    return [bytes(p) for p in rows.piece], rows.label.to_numpy()
+    found = map_batches(chosen.select("text"), collect, "piece binary, label int")
+    rows = found.orderBy(F.xxhash64("piece"), "piece", "label").limit(most).toPandas()
+    contexts = rows.piece.map(lambda p: bytes(p[:CONTEXT])).groupby(rows.piece.map(lambda p: bytes(p[CONTEXT:-CONTEXT]))).transform("nunique")
+    rows.loc[rows.label.isna() & (contexts >= COMMON), "label"] = 0
+    rows = rows[rows.label.notna()]
+    return [bytes(p) for p in rows.piece], rows.label.to_numpy(int)
 
 
 def find_secrets(model: CharacterNetwork, texts: list[str | None]) -> list[list[Span]]:
