@@ -36,19 +36,27 @@ SLICE_BYTES = 4 << 20
 #: A character that is a token of its own between spaces; it tells where the ids of a part end.
 MARK = "\x01"
 
-#: No token reaches from a letter or digit to one of these marks or back. The apostrophe and the characters of special tokens are left out.
-ALNUM, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
-ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+#: What the last token of every letter run, digit or run of other characters ends with.
+LAST = "</w>"
+
+#: A digit is tokenized alone, and no token reaches from a letter to one of these marks or back. The apostrophe and the characters of special tokens are left out.
+LETTER, DIGIT, PUNCTUATION = np.zeros((3, 256), bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+DIGIT[48:58] = True
 PUNCTUATION[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
+#: Each byte's kind: 0 for others, 1 to 3 for the above; and whether a word is cut between two kinds, at 4 * first + second.
+KIND = (LETTER + 2 * DIGIT + 3 * PUNCTUATION).astype(np.uint8)
+CUT = np.zeros(16, bool)
+CUT[[4 * 1 + 2, 4 * 1 + 3, 4 * 2 + 1, 4 * 2 + 2, 4 * 2 + 3, 4 * 3 + 1, 4 * 3 + 2]] = True
 
 
 def parts(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the parts of words begin and end: words are cut between ASCII letters or digits and punctuation."""
+    """Where the parts of words begin and end: words are cut between ASCII letters and punctuation, and on both sides of a digit."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
-    alnum, punctuation = ALNUM[data], PUNCTUATION[data]
-    cut[1:-1] = (alnum[1:] & punctuation[:-1]) | (alnum[:-1] & punctuation[1:])
+    kind = KIND[data]
+    cut[1:-1] = CUT[kind[:-1] * np.uint8(4) + kind[1:]]
     cut[texts] = True
     return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
 
@@ -61,8 +69,15 @@ class WordTokenizer:
 
     def __init__(self, description: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(description)
+        self.plain = Tokenizer.from_str(description)  # lower-case letters need no normalization, and a run of them is never split
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(LAST)]] = True
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.forget()
 
@@ -82,8 +97,17 @@ class WordTokenizer:
             ids, size[i] = np.insert(ids, size[:i].sum(), own), len(own)
         return ids, size
 
+    def encode_letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As `encode`, for texts of one or more ASCII letters each, lower-case or not."""
+        joined = [" ".join(texts[i : i + 1000]).lower() for i in range(0, len(texts), 1000)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in self.plain.encode_batch_fast(joined, add_special_tokens=False))])
+        return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+
     def remember(self, keys: np.ndarray, texts: list[str]) -> None:
-        ids, size = self.encode(texts)
+        letters = np.array([text.isascii() and text.isalpha() for text in texts], bool)
+        found = [code([text for text, wanted in zip(texts, chosen, strict=True) if wanted]) for code, chosen in ((self.encode_letters, letters), (self.encode, ~letters))]
+        keys = np.concatenate([keys[letters], keys[~letters]])
+        ids, size = (np.concatenate(x) for x in zip(*found, strict=True))
         start = np.cumsum(size) - size + len(self.ids)
         keys, order = np.unique(np.concatenate([self.keys, keys]), return_index=True)
         self.start, self.size = np.concatenate([self.start, start])[order], np.concatenate([self.size, size])[order]
@@ -100,7 +124,8 @@ class WordTokenizer:
             keys = hashes[first]
             if len(self.keys) > REMEMBERED:
                 self.forget()
-            new = first[~np.isin(keys, self.keys)]
+            at = np.searchsorted(self.keys, keys)
+            new = first[np.append(self.keys, 0)[at] != keys] if len(self.keys) else first
             self.remember(hashes[new], [data[i:j].tobytes().decode() for i, j in zip(start[new], end[new], strict=True)])
             row = np.searchsorted(self.keys, keys)[codes]
             n = self.size[row]
