@@ -12,7 +12,7 @@ import numpy as np
 
 #: The frequencies of all symbols sum to 2 ** BITS.
 BITS = 20
-LANES = 256
+LANES = 2048
 #: A state is at least this, and under 2 ** 32 times as much.
 LOW = np.uint64(1 << 31)
 WORD, SHIFT = np.uint64(32), np.uint64(BITS)

@@ -29,7 +29,7 @@ SHORT_IDS = "<u2"
 #: The id that ends a document.
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
-BLOCK_IDS = 1 << 17
+BLOCK_IDS = 1 << 19
 #: Parts of words whose ids a worker remembers.
 REMEMBERED = 2_000_000
 SLICE_BYTES = 4 << 20
