@@ -1,7 +1,7 @@
 """N-gram language-model scores from a trie in Elias-Fano coding.
 
-Level 1 holds the hash of every word of the training texts, level 2 the words seen twice or more after each
-word. Both are counted by Spark over all training texts and written to the shared folder. Spark hands these
+Level 1 holds the hash of every word of the training texts, level 2 the words seen after each word.
+Both are counted by Spark over all training texts and written to the shared folder. Spark hands these
 files to the executors, which turn them once into compact levels that their tasks map into memory: the
 successors of all words form one ascending sequence, in which a pair is found by a search relative to its
 first word's pointer. Probabilities are smoothed by absolute discounting and quantised to eight bits.
@@ -27,7 +27,7 @@ from lapsus.sources.tables import new_work_dir
 
 #: Stands for the end of a text, which is counted and scored as a word.
 END = mix(np.array([1], np.uint64))
-LEAST_COUNT, DISCOUNT = 2, 0.75
+DISCOUNT = 0.75
 #: Word pairs, repeats included, that one task merges.
 PAIRS_PER_TASK = 3_000_000
 #: Different pairs that a task counts before it hands them on.
@@ -117,7 +117,7 @@ def levels(hashes: np.ndarray, counts: np.ndarray, pairs: Callable[[], Iterator[
         np.subtract.at(left, before, kept)
         size += len(before)
     left, pointers = np.clip(left, 1e-6, 1), np.concatenate([[0], np.cumsum(last)])
-    low = float(np.log10((LEAST_COUNT - DISCOUNT) / seen.max()))
+    low = float(np.log10((1 - DISCOUNT) / seen.max()))
     scores, done = np.empty(size, np.uint8), 0
 
     def places() -> Iterator[np.ndarray]:
@@ -203,7 +203,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_pairs(docs: DataFrame, files: Files, total: int) -> DataFrame:
-    """(part, keys, counts): word pairs seen LEAST_COUNT times or more, packed, in ascending parts.
+    """(part, keys, counts): word pairs and how often they were seen, packed, in ascending parts.
 
     Parts are cut so that each holds about as many pairs as the others if words followed each other by
     chance; the successors of a very common word are spread over many parts.
@@ -240,8 +240,7 @@ def count_pairs(docs: DataFrame, files: Files, total: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         parts = [unpack(r["keys"], r["counts"]) for r in table.select(["keys", "counts"]).to_pylist()]
         keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        often = counts >= LEAST_COUNT
-        packed = pack(keys[often], counts[often])
+        packed = pack(keys, counts)
         return pa.table({"part": table["part"][:1], "keys": pa.array([packed[0]], pa.binary()), "counts": pa.array([packed[1]], pa.binary())})
 
     schema = "part long, keys binary, counts binary"
