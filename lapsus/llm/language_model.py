@@ -32,7 +32,6 @@ DISCOUNT = 0.75
 PAIRS_PER_TASK = 3_000_000
 #: Different pairs that a task counts before it hands them on.
 PAIRS_HELD = 2_000_000
-ARRAYS = ("hash_low", "hash_high", "hash_zeros", "counts", "pair_low", "pair_high", "pair_zeros", "pointers", "scores", "backoff", "scale")
 
 
 def tokens(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +63,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class Trie:
-    """The levels in the mapped file, or only the first while the second is being counted."""
+    """The levels in their mapped files, or only the first while the second is being counted."""
 
     hashes: EliasFano
     counts: np.ndarray
@@ -94,15 +93,17 @@ class Trie:
         return out
 
 
-def levels(hashes: np.ndarray, counts: np.ndarray, pairs: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]] | None) -> dict[str, np.ndarray]:
-    """All arrays of the trie from sorted word hashes and, if given, pairs: first word * (words + 1) + second.
+def word_level(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The arrays of level 1 from sorted word hashes."""
+    coded = EliasFano.of(hashes)
+    return [coded.low, coded.high, coded.zeros, counts.astype(np.min_scalar_type(counts.max()))]
+
+
+def pair_level(hashes: np.ndarray, counts: np.ndarray, pairs: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]]) -> list[np.ndarray]:
+    """The arrays of level 2 from sorted word hashes and from pairs: first word * (words + 1) + second.
 
     A text's start is a first word of its own, after all others. The pairs are read twice, part by part.
     """
-    coded = EliasFano.of(hashes)
-    out = {"hash_low": coded.low, "hash_high": coded.high, "hash_zeros": coded.zeros, "counts": counts}
-    if pairs is None:
-        return out
     n, total, size = len(hashes), counts.sum(), 0
     seen = np.append(counts, counts[np.searchsorted(hashes, END[0])]).astype(float)  # as many texts start as end
     last, left = np.zeros(n + 1, np.int64), np.ones(n + 1)
@@ -129,8 +130,7 @@ def levels(hashes: np.ndarray, counts: np.ndarray, pairs: Callable[[], Iterator[
             yield (pointers[before] + after).astype(np.uint64)
 
     coded = EliasFano.of_chunks(places(), size, int(pointers[-1]))
-    more = {"pair_low": coded.low, "pair_high": coded.high, "pair_zeros": coded.zeros, "pointers": pointers}
-    return out | more | {"scores": scores, "backoff": np.log10(left).astype(np.float32), "scale": np.array([low, -low / 255])}
+    return [coded.low, coded.high, coded.zeros, pointers, scores, np.log10(left).astype(np.float32), np.array([low, -low / 255])]
 
 
 def read_words(files: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,36 +155,40 @@ class Files:
     pairs: list[str] | None = None
 
     def open(self) -> Trie:
-        """Map the levels; the first task of an executor that needs them builds their file."""
+        """Map the levels; the first task of an executor that needs one builds its file."""
         root = SparkFiles.getRootDirectory()
-        path = os.path.join(root, f"{(self.pairs or self.words)[0]}.levels")
-        with open(path + ".lock", "w") as lock:
-            fcntl.flock(lock, fcntl.LOCK_EX)
-            if not os.path.exists(path):
-                local = [[os.path.join(root, f) for f in files or ()] for files in (self.words, self.pairs)]
-                arrays = levels(*read_words(local[0]), (lambda: read_pairs(local[1])) if self.pairs else None)
-                with pa.OSFile(path + ".new", "wb") as out:
-                    for name in ARRAYS:
-                        if name in arrays:
-                            np.lib.format.write_array(out, arrays[name])
-                os.replace(path + ".new", path)
-        found, at, size = [], 0, os.path.getsize(path)
-        with open(path, "rb") as file:
-            while at < size:
-                file.seek(at)
-                version = np.lib.format.read_magic(file)
-                shape, fortran, dtype = np.lib.format.read_array_header_1_0(file) if version == (1, 0) else np.lib.format.read_array_header_2_0(file)
-                start = file.tell()
-                empty = 0 in shape
-                found.append(np.zeros(shape, dtype) if empty else np.memmap(path, dtype, "r", start, shape, "F" if fortran else "C"))
-                at = start + int(np.prod(shape)) * dtype.itemsize
-        return Trie(EliasFano(*found[:3]), found[3], *((EliasFano(*found[4:7]), *found[7:]) if self.pairs else ()))
+        counted, pairs = ([os.path.join(root, f) for f in files or ()] for files in (self.words, self.pairs))
+        first = mapped(f"{counted[0]}.levels", lambda: word_level(*read_words(counted)))
+        second = mapped(f"{pairs[0]}.levels", lambda: pair_level(*read_words(counted), lambda: read_pairs(pairs))) if pairs else None
+        return Trie(EliasFano(*first[:3]), first[3], *((EliasFano(*second[:3]), *second[3:]) if second else ()))
+
+
+def mapped(path: str, build: Callable[[], list[np.ndarray]]) -> list[np.ndarray]:
+    """Arrays mapped from a file, which is built if it isn't there."""
+    with open(path + ".lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(path):
+            with pa.OSFile(path + ".new", "wb") as out:
+                for array in build():
+                    np.lib.format.write_array(out, array)
+            os.replace(path + ".new", path)
+    found, at, size = [], 0, os.path.getsize(path)
+    with open(path, "rb") as file:
+        while at < size:
+            file.seek(at)
+            version = np.lib.format.read_magic(file)
+            shape, fortran, dtype = np.lib.format.read_array_header_1_0(file) if version == (1, 0) else np.lib.format.read_array_header_2_0(file)
+            start = file.tell()
+            empty = 0 in shape
+            found.append(np.zeros(shape, dtype) if empty else np.memmap(path, dtype, "r", start, shape, "F" if fortran else "C"))
+            at = start + int(np.prod(shape)) * dtype.itemsize
+    return found
 
 
 def share(table: DataFrame, path: str) -> list[str]:
     """Write a table to the shared folder and have Spark hand its files to every executor."""
     spark = table.sparkSession
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     files = spark.read.schema(table.schema).parquet(path).inputFiles()
     for file in files:
         spark.sparkContext.addFile(file)
@@ -214,7 +218,7 @@ def count_pairs(docs: DataFrame, files: Files, total: int) -> DataFrame:
         for batch in batches:
             if trie is None:
                 trie = files.open()
-                n, upto = len(trie.counts), np.concatenate([[0], np.cumsum(trie.counts)]).astype(float)
+                n, upto = len(trie.counts), np.concatenate([[0], np.cumsum(trie.counts, dtype=float)])
                 upto = np.append(upto, upto[-1])
             parts, held = [], 0
             for w in words(batch.column("text")):
