@@ -6,6 +6,8 @@
 3. Texts that agree in a band of four samples are candidates; links whose samples agree too rarely fall.
 4. Inside each group of linked candidates, whole texts are compared by weighted Jaccard similarity. A group
    too large for one task is compared in parts, and then across them wherever texts agree in a band.
+5. Samples miss a link now and then. Two texts of the demanded similarity always share one of their rarest
+   shingles, so texts of different classes that do are compared as well, and no link is left out.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ FREQUENT = 0.001
 #: Texts compared in one task, and texts of a larger group that every one of its tasks holds.
 GROUP, ANCHORS = 2000, 64
 DRAWS = 1 << 15
+#: Parts of a text's weight, by shingle, that bound what two texts can have in common.
+PARTS = 64
+#: Up to this many rows are sent to every task, so that whole texts need not be shuffled.
+FEW = 1_000_000
 
 _draws: list[np.ndarray] = []
 
@@ -154,7 +160,8 @@ def meetings(rows: DataFrame) -> DataFrame:
 def candidate_links(texts: DataFrame) -> DataFrame:
     """(node, low, shared): texts (node, samples) that agree in a band with the smallest text of its bucket.
 
-    `shared` is the number of texts in the buckets that gave the link.
+    `shared` is the number of texts in the buckets that gave the link. These links gather most classes cheaply;
+    `missed_links` finds those between texts that no link here leads to.
     """
     rows = buckets(texts)
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("shared")).where("shared > 1")
@@ -167,13 +174,14 @@ def candidate_links(texts: DataFrame) -> DataFrame:
 def linked(keys: np.ndarray, weight: np.ndarray, ptr: np.ndarray, similarity: float) -> np.ndarray:
     """Component of each text (its first text) under links of the given weighted Jaccard similarity.
 
-    A text is compared with those that are in no component yet, all at once.
+    A text is compared with those that are in no component yet and share a shingle with it, all at once.
     """
     codes, first = distinct(keys)
     n = len(ptr) - 1
     total = np.add.reduceat(weight.astype(float), ptr[:-1])
-    out, own = np.full(n, -1), np.zeros(len(first), np.float32)
-    free = codes, weight, np.repeat(np.arange(n), np.diff(ptr))
+    out, order, size = np.full(n, -1), np.argsort(codes, kind="stable"), n
+    free = codes[order], weight[order], np.repeat(np.arange(n), np.diff(ptr))[order]
+    begin = np.searchsorted(free[0], np.arange(len(first) + 1))
     for start in range(n):
         if out[start] >= 0:
             continue
@@ -181,15 +189,16 @@ def linked(keys: np.ndarray, weight: np.ndarray, ptr: np.ndarray, similarity: fl
         while found:
             text = found.pop()
             mine = slice(ptr[text], ptr[text + 1])
-            own[codes[mine]] = weight[mine]
-            both = np.bincount(free[2], np.minimum(free[1], own[free[0]]), n)
-            own[codes[mine]] = 0
+            length = begin[codes[mine] + 1] - begin[codes[mine]]
+            at = np.repeat(begin[codes[mine]] - np.cumsum(length) + length, length) + np.arange(length.sum())
+            both = np.bincount(free[2][at], np.minimum(free[1][at], np.repeat(weight[mine], length)), n)
             near = np.flatnonzero((out < 0) & (both >= similarity * (total + total[text] - both) - 1e-6))
             out[near] = start
             found += near.tolist()
-            if len(near) or text == start:
-                left = out[free[2]] < 0
+            if 2 * np.count_nonzero(out < 0) < size:
+                left, size = out[free[2]] < 0, np.count_nonzero(out < 0)
                 free = tuple(x[left] for x in free)
+                begin = np.searchsorted(free[0], np.arange(len(first) + 1))
     return out
 
 
@@ -238,18 +247,88 @@ def links_between_parts(docs: DataFrame, texts: DataFrame, known: DataFrame, fre
     """
     rows = buckets(texts.join(known, "node", "left_semi")).join(known, "node")
     met = meetings(rows.select("node", F.xxhash64("group", "bucket").alias("bucket"), "low"))
+    return links_of_meetings(docs, met, frequent, similarity)
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """`rows`, marked to be sent to every task of a join if they are few."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
+def links_of_meetings(docs: DataFrame, met: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """(node, low): links of whole texts that meet in a task (bucket, one, two) of `met`."""
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
         node = table["node"].to_numpy()
-        _, first = np.unique(node, return_index=True)
-        table, node = table.take(first), node[first]
         low = node[linked_texts(table["text"], frequent, similarity)]
         return pa.table({"node": node[node > low], "low": low[node > low]})
 
-    whole = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(met, "node")
+    whole = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(sent_if_few(checkpointed(met)), "node")
     return whole.groupBy("bucket", "one", "two").applyInArrow(link, "node long, low long")
 
 
+def profiles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """(node, rarest, parts) of every text with a word: its rarest shingles, and its weight in PARTS parts.
+
+    All texts order their shingles alike, frequent ones last. Of two texts with the given similarity, neither has
+    over 1 - similarity of its weight outside the other. The first shingle that they share is therefore among the
+    first ones that hold this weight, in both texts.
+    """
+    known, share = frequent
+    place = np.empty(len(known), np.uint64)
+    place[np.argsort(share, kind="stable")] = np.arange(len(known), dtype=np.uint64)
+
+    def profile(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = batch.column("node")
+        for w in words(batch.column("text")):
+            some = np.flatnonzero(np.diff(w.ptr))
+            if not len(some):
+                continue
+            keys, counts, ptr = shingles(w)
+            ptr = np.append(ptr[some], len(keys))
+            weight, text = weights(keys, counts, frequent).astype(float), np.repeat(np.arange(len(some)), np.diff(ptr))
+            parts = np.bincount(text * PARTS + (keys % np.uint64(PARTS)).astype(np.int64), weight, len(some) * PARTS)
+            rank = keys >> np.uint64(1)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                rank = np.where(known[at] == keys, place[at] | np.uint64(1 << 63), rank)
+            order = np.lexsort((rank, text))
+            before = np.cumsum(weight[order]) - weight[order]
+            before -= before[ptr[:-1]][text]
+            first = before <= (1 - similarity) * np.add.reduceat(weight, ptr[:-1])[text] + 0.01
+            rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(text[first], minlength=len(some)))).astype(np.int32)), pa.array(keys[order][first].view(np.int64)))
+            parts = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * PARTS), pa.array(parts))
+            yield pa.record_batch([ids.take(pa.array(some + w.first)), rarest, parts], ["node", "rarest", "parts"])
+
+    return map_batches(docs, profile, "node long, rarest array<long>, parts array<double>")
+
+
+def missed_links(docs: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """(node, low): the links between texts of different classes; `classes` has (node, low) of every text.
+
+    Texts that share one of their rarest shingles are paired. Pairs whose parts have too little in common fall, and
+    the whole texts of the others are compared.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    rows = profiles(docs, frequent, similarity).select("node", "rarest").join(classes, "node").select("node", "low", F.explode("rarest").alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    mixed = rows.withColumn("least", F.min("low").over(bucket)).withColumn("most", F.max("low").over(bucket))
+    mixed = checkpointed(mixed.where("least < most").select("node", "low", "bucket"))
+    largest = mixed.groupBy("bucket", "low").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "low")).alias("largest"))
+    others = mixed.join(largest, "bucket").where("low != largest.low").select("bucket", F.col("node").alias("other"), F.col("low").alias("other_low"))
+    pairs = others.join(mixed, "bucket").where("low != other_low")
+    pairs = checkpointed(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("low")).distinct())
+    paired = sent_if_few(checkpointed(pairs.select("node").unionAll(pairs.select("low")).distinct()))
+    parts = checkpointed(profiles(docs.join(paired, "node", "left_semi"), frequent, similarity).select("node", "parts"))
+    pairs = pairs.join(parts, "node").join(parts.select(F.col("node").alias("low"), F.col("parts").alias("of_low")), "low")
+    total = lambda x: F.aggregate(x, F.lit(0.0), lambda n, y: n + y)
+    both = total(F.zip_with("parts", "of_low", lambda a, b: F.least(a, b)))
+    near = components(pairs.where(both * (1 + similarity) >= similarity * (total("parts") + total("of_low")) - 0.01).select("node", "low"))
+    groups = near.select("node", F.col("low").alias("bucket")).unionAll(near.select("low", "low").distinct())
+    return links_of_meetings(docs.withColumnRenamed("node", "doc_id"), meetings(groups.join(classes, "node")), frequent, similarity)
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): the smallest id among the documents that each one is linked with.
 
@@ -278,6 +357,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     known = checkpointed(groups.join(split, "group", "left_semi").join(classes, "node", "left").select("node", "group", F.coalesce("low", "node").alias("low")))
     if not known.isEmpty():
         classes = components(classes.unionAll(links_between_parts(docs, texts, known, frequent, similarity)))
+    known = checkpointed(texts.select("node").distinct().join(classes, "node", "left").select("node", F.coalesce("low", "node").alias("low")))
+    missed = checkpointed(missed_links(docs, known, frequent, similarity))
+    if not missed.isEmpty():
+        classes = components(classes.unionAll(missed))
     of = same.select("words_a", "words_b", "node").join(classes, "node", "left")
     of = of.select("words_a", "words_b", F.coalesce("low", "node").alias("class_id"))
     known = signed.select("doc_id", "words_a", "words_b").join(of, ["words_a", "words_b"]).select("doc_id", "class_id")

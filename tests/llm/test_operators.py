@@ -73,6 +73,20 @@ def test_duplicate_classes_match_brute_force(spark, docs, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_links_that_samples_miss_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAST_AGREEMENT", 2)  # no two texts agree in so many samples
+    r, rows = random.Random(8), []
+    for i in range(0, 120, 3):  # a text, one that is just near enough, and one that is not
+        base = [f"w{i}-{k}" for k in range(104)]
+        near, far = list(base), list(base)
+        for k in r.sample(range(5, 95, 10), 2):
+            near[k] = far[k] = "other"
+        far[50:70] = [f"v{i}-{k}" for k in range(20)]
+        rows += [(i, " ".join(base)), (i + 1, " ".join(near)), (i + 2, " ".join(far))]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - (i % 3 == 1) for i in range(120)}
+
+
 def test_large_group_of_near_copies_is_one_class(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP", 40)  # the group is split among tasks
     base = [f"w{k}" for k in range(100)]
