@@ -33,6 +33,8 @@ LEAST_AGREEMENT = 0.5
 IDF_SPREAD = 0.1
 #: Shingles in this share of the texts or more have their own document frequency; rarer ones count as rare.
 FREQUENT = 0.001
+#: Bins in which shingles are first counted, a power of two.
+BINS = 1 << 22
 #: Texts compared in one task, and texts of a larger group that every one of its tasks holds.
 GROUP, ANCHORS = 2000, 64
 DRAWS = 1 << 15
@@ -69,19 +71,46 @@ def shingles(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key[first], np.bincount(codes, minlength=len(first)), np.searchsorted(text[at][first], np.arange(len(n) + 1))
 
 
+def full_bins(docs: DataFrame) -> np.ndarray:
+    """Which bins of shingles may hold one that is in 0.1% of the texts or more.
+
+    Such a shingle is in 0.1% of some task's texts at least, so each task marks the bins that are as full as that.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, n = np.zeros(BINS, np.int32), 0
+        for batch in batches:
+            for w in words(batch.column("text"), size=4 << 20):
+                np.add.at(counts, bins(shingles(w)[0]), 1)
+                n += len(w.ptr) - 1
+        full = np.packbits((counts > 0) & (counts > 0.999 * FREQUENT * n), bitorder="little").view(np.int64)
+        place = np.flatnonzero(full)
+        yield pa.record_batch([pa.array(place), pa.array(full[place])], ["place", "full"])
+
+    rows = docs.select("text").mapInArrow(fill, "place long, full long").groupBy("place").agg(F.bit_or("full").alias("full")).toPandas()
+    full = np.zeros(BINS // 64, np.int64)
+    full[rows.place.to_numpy(int)] = rows.full.to_numpy(np.int64)
+    return np.unpackbits(full.view(np.uint8), bitorder="little").astype(bool)
+
+
+def bins(keys: np.ndarray) -> np.ndarray:
+    """The bin of each shingle."""
+    return (keys % np.uint64(BINS)).astype(np.int64)
+
+
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and relative document frequencies of the shingles in 0.1% of the texts or more.
+    """Hashes and relative document frequencies of the shingles in 0.1% of the texts or more, and in two at least.
 
-    A slice of texts reports only shingles in more than 0.1% of its texts, and in two at least, so that a
-    frequency is short by 0.1% at most; the result has at most 1,000 times a mean text's shingles.
+    Frequencies are exact: all shingles of the bins that may hold a frequent one are counted in every text. The
+    result has at most 1,000 times a mean text's shingles.
     """
+    full = full_bins(docs)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for w in words(batch.column("text"), size=4 << 20):
-            codes, first = distinct(keys := shingles(w)[0])
-            n = np.bincount(codes, minlength=len(first))
-            often = n > max(1, FREQUENT * (len(w.ptr) - 1))
-            yield pa.record_batch([pa.array(keys[first][often].view(np.int64)), pa.array(n[often])], ["key", "n"])
+            keys = shingles(w)[0]
+            codes, first = distinct(keys := keys[full[bins(keys)]])
+            yield pa.record_batch([pa.array(keys[first].view(np.int64)), pa.array(np.bincount(codes, minlength=len(first)))], ["key", "n"])
 
     counted = map_batches(docs.select("text"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     total = docs.count()

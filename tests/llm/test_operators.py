@@ -73,6 +73,14 @@ def test_duplicate_classes_match_brute_force(spark, docs, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_shingle_frequencies_are_exact(spark):
+    rows = [(f"one two three four five w{i}" + " six seven eight nine ten" * (i % 8 == 0),) for i in range(64)]
+    keys, share = near_duplicates.frequent_shingles(spark.createDataFrame(rows, "text string").repartition(32))
+    (w,) = words(pa.array(["one two three four five", "six seven eight nine ten"]))
+    found = dict(zip(keys.tolist(), share.tolist(), strict=True))
+    assert [found.get(k) for k in near_duplicates.shingles(w)[0].tolist()] == [1, 1 / 8]
+
+
 def test_links_that_samples_miss_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LEAST_AGREEMENT", 2)  # no two texts agree in so many samples
     r, rows = random.Random(8), []
