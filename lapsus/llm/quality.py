@@ -83,10 +83,7 @@ def repeated_words(w: Words) -> np.ndarray:
 def count_references(docs: DataFrame) -> DataFrame:
     """(lang, kind, key, n): characters by class and words by hash, over all labelled documents.
 
-    Texts that mostly repeat themselves are no example of a language and are left out.
-
-    Each slice of texts leaves out words under 0.1% of its words of a language, so a count is short by
-    0.1% of the language's words at most and the result's size does not grow with the documents.
+    Texts that mostly repeat themselves are no example of a language and are left out. Every word is counted.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -98,8 +95,7 @@ def count_references(docs: DataFrame) -> DataFrame:
             for lang in set(of) - {None}:
                 mine = (of == lang) & sound
                 key, n = np.unique(folded[mine[text]], return_counts=True)
-                common = n > n.sum() / 1000
-                rows = [np.arange(NONE), key[common].view(np.int64)], [chars[mine].sum(0), n[common]]
+                rows = [np.arange(NONE), key.view(np.int64)], [chars[mine].sum(0), n]
                 for kind in (0, 1):
                     k = len(rows[0][kind])
                     yield pa.record_batch([pa.array([lang] * k, pa.string()), pa.array([kind] * k, pa.int32()), pa.array(rows[0][kind], pa.int64()), pa.array(rows[1][kind], pa.int64())], ["lang", "kind", "key", "n"])

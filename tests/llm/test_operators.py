@@ -241,6 +241,13 @@ def test_quality_measures(spark, docs, empty):
     assert quality.quality_rules(empty).count() == 0
 
 
+def test_rare_words_count_in_the_references(spark):
+    rows = [(" ".join(f"w{k}" for k in range(i, i + 1500)), "en") for i in range(0, 3000, 500)]
+    counted = quality.count_references(spark.createDataFrame(rows, "text string, lang string")).where("kind = 1").collect()
+    expected = Counter(word for text, _ in rows for word in text.split())
+    assert Counter(r.n for r in counted) == Counter(expected.values())
+
+
 def test_personal_data_spans(spark, empty):
     texts = [
         "mail a.b@x-y.example.org, or @nobody; c@d@e.fr",
