@@ -298,7 +298,9 @@ def links_of_meetings(docs: DataFrame, met: DataFrame, frequent: tuple[np.ndarra
 
 
 def profiles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
-    """(node, rarest, parts) of every text with a word: its rarest shingles, and its weight in PARTS parts.
+    """(node, rarest, parts, total, heaviest) of every text with a word.
+
+    These are its rarest shingles, its weight in PARTS parts and in all, and that of its heaviest shingle.
 
     All texts order their shingles alike, frequent ones last. Of two texts with the given similarity, neither has
     over 1 - similarity of its weight outside the other. The first shingle that they share is therefore among the
@@ -323,21 +325,26 @@ def profiles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarit
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 rank = np.where(known[at] == keys, place[at] | np.uint64(1 << 63), rank)
             order = np.lexsort((rank, text))
+            total, heaviest = np.add.reduceat(weight, ptr[:-1]), np.maximum.reduceat(weight, ptr[:-1])
             before = np.cumsum(weight[order]) - weight[order]
             before -= before[ptr[:-1]][text]
-            first = before <= (1 - similarity) * np.add.reduceat(weight, ptr[:-1])[text] + 0.01
+            first = before <= (1 - similarity) * total[text] + 0.01
             rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(text[first], minlength=len(some)))).astype(np.int32)), pa.array(keys[order][first].view(np.int64)))
             parts = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * PARTS), pa.array(parts))
-            yield pa.record_batch([ids.take(pa.array(some + w.first)), rarest, parts], ["node", "rarest", "parts"])
+            yield pa.record_batch([ids.take(pa.array(some + w.first)), rarest, parts, pa.array(total), pa.array(heaviest)], ["node", "rarest", "parts", "total", "heaviest"])
 
-    return map_batches(docs, profile, "node long, rarest array<long>, parts array<double>")
+    return map_batches(docs, profile, "node long, rarest array<long>, parts array<double>, total double, heaviest double")
 
 
 def missed_links(docs: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """(node, low): the links between texts of different classes; `classes` has (node, low) of every text.
 
-    Texts that share one of their rarest shingles are paired. Pairs whose parts have too little in common fall, and
-    the whole texts of the others are compared.
+    Texts that share one of their rarest shingles are paired. Pairs that share too few of them for their lengths
+    fall, then those whose parts have too little in common, and the whole texts of the others are compared.
+
+    How few are too few: take the text whose rarest shingles end first, of weight a, and the other, of weight b. Its
+    rarest shingles weigh over (1 - s) a, and those not shared are not in the other text. Near texts have
+    s / (1 + s) (a + b) in common at least, which leaves s / (1 + s) (b - s a) for the shared ones.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     rows = profiles(docs, frequent, similarity).select("node", "rarest").join(classes, "node").select("node", "low", F.explode("rarest").alias("bucket"))
@@ -345,12 +352,18 @@ def missed_links(docs: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray
     mixed = rows.withColumn("least", F.min("low").over(bucket)).withColumn("most", F.max("low").over(bucket))
     mixed = checkpointed(mixed.where("least < most").select("node", "low", "bucket"))
     largest = mixed.groupBy("bucket", "low").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "low")).alias("largest"))
-    others = mixed.join(largest, "bucket").where("low != largest.low").select("bucket", F.col("node").alias("other"), F.col("low").alias("other_low"))
-    pairs = others.join(mixed, "bucket").where("low != other_low")
-    pairs = checkpointed(pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("low")).distinct())
+    others = mixed.join(largest, "bucket").where("low != largest.low").select("bucket", F.col("node").alias("other"), F.col("low").alias("other_low"), F.col("largest.low").alias("main"))
+    pairs = others.join(mixed, "bucket").where("low != other_low and (low = main or node < other)")
+    pairs = checkpointed(pairs.groupBy(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("low")).agg(F.count("*").alias("shared")))
     paired = sent_if_few(checkpointed(pairs.select("node").unionAll(pairs.select("low")).distinct()))
-    parts = checkpointed(profiles(docs.join(paired, "node", "left_semi"), frequent, similarity).select("node", "parts"))
-    pairs = pairs.join(parts, "node").join(parts.select(F.col("node").alias("low"), F.col("parts").alias("of_low")), "low")
+    parts = checkpointed(profiles(docs.join(paired, "node", "left_semi"), frequent, similarity).drop("rarest"))
+    sizes = parts.select("node", "total", "heaviest")
+    sized = pairs.join(sizes, "node").join(sizes.toDF("low", "total_low", "heaviest_low"), "low")
+    short, long = F.least("total", "total_low"), F.greatest("total", "total_low")
+    enough = F.col("shared") * F.greatest("heaviest", "heaviest_low") >= similarity / (1 + similarity) * (short - similarity * long) - 0.01
+    pairs = checkpointed(sized.where(enough & (short >= similarity * long - 0.01)).select("node", "low"))
+    parts = parts.select("node", "parts")
+    pairs = pairs.join(parts, "node").join(parts.toDF("low", "of_low"), "low")
     total = lambda x: F.aggregate(x, F.lit(0.0), lambda n, y: n + y)
     both = total(F.zip_with("parts", "of_low", lambda a, b: F.least(a, b)))
     near = components(pairs.where(both * (1 + similarity) >= similarity * (total("parts") + total("of_low")) - 0.01).select("node", "low"))
