@@ -35,6 +35,8 @@ IDF_SPREAD = 0.1
 FREQUENT = 0.001
 #: Bins in which shingles are first counted, a power of two.
 BINS = 1 << 22
+#: Least texts of a task that counts bins, on average.
+TASK_TEXTS = 5000
 #: Texts compared in one task, and texts of a larger group that every one of its tasks holds.
 GROUP, ANCHORS = 2000, 64
 DRAWS = 1 << 15
@@ -55,8 +57,8 @@ def draws() -> list[np.ndarray]:
     return _draws
 
 
-def shingles(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: hash, count, and where each text's begin. Short texts are one shingle."""
+def word_runs(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle of each text in order, repeats included: hash and text. Short texts are one shingle."""
     n, text = np.diff(w.ptr), w.text
     keep = np.zeros(len(w.hash), bool)
     keep[w.ptr[:-1][n > 0]] = True
@@ -67,27 +69,40 @@ def shingles(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     key = np.zeros(len(at), np.uint64)
     for k in range(SHINGLE):
         key = mix(key + np.where(owner[at + k] == text[at], padded[at + k], np.uint64(0)))
-    codes, first = distinct(key ^ mix(text[at].astype(np.uint64) + np.uint64(1)))
-    return key[first], np.bincount(codes, minlength=len(first)), np.searchsorted(text[at][first], np.arange(len(n) + 1))
+    return key, text[at]
+
+
+def distinct_in_text(key: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct shingles of each text: the number of each item, and the first item of each number."""
+    return distinct(key ^ mix(text.astype(np.uint64) + np.uint64(1)))
+
+
+def shingles(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: hash, count, and where each text's begin."""
+    key, text = word_runs(w)
+    codes, first = distinct_in_text(key, text)
+    return key[first], np.bincount(codes, minlength=len(first)), np.searchsorted(text[first], np.arange(len(w.ptr)))
 
 
-def full_bins(docs: DataFrame) -> np.ndarray:
-    """Which bins of shingles may hold one that is in 0.1% of the texts or more.
+def full_bins(docs: DataFrame, total: int) -> np.ndarray:
+    """Which bins of shingles may hold one that is in 0.1% of the `total` texts or more.
 
     Such a shingle is in 0.1% of some task's texts at least, so each task marks the bins that are as full as that.
+    In a task of few texts nearly every bin is, so small partitions are read together.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros(BINS, np.int32), 0
         for batch in batches:
             for w in words(batch.column("text"), size=4 << 20):
-                np.add.at(counts, bins(shingles(w)[0]), 1)
+                np.add.at(counts, bins(word_runs(w)[0]), 1)
                 n += len(w.ptr) - 1
         full = np.packbits((counts > 0) & (counts > 0.999 * FREQUENT * n), bitorder="little").view(np.int64)
         place = np.flatnonzero(full)
         yield pa.record_batch([pa.array(place), pa.array(full[place])], ["place", "full"])
 
-    rows = docs.select("text").mapInArrow(fill, "place long, full long").groupBy("place").agg(F.bit_or("full").alias("full")).toPandas()
+    texts = docs.select("text").coalesce(max(1, total // TASK_TEXTS))
+    rows = texts.mapInArrow(fill, "place long, full long").groupBy("place").agg(F.bit_or("full").alias("full")).toPandas()
     full = np.zeros(BINS // 64, np.int64)
     full[rows.place.to_numpy(int)] = rows.full.to_numpy(np.int64)
     return np.unpackbits(full.view(np.uint8), bitorder="little").astype(bool)
@@ -104,16 +119,18 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Frequencies are exact: all shingles of the bins that may hold a frequent one are counted in every text. The
     result has at most 1,000 times a mean text's shingles.
     """
-    full = full_bins(docs)
+    total = docs.count()
+    full = full_bins(docs, total)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for w in words(batch.column("text"), size=4 << 20):
-            keys = shingles(w)[0]
-            codes, first = distinct(keys := keys[full[bins(keys)]])
+            keys, text = word_runs(w)
+            some = full[bins(keys)]
+            keys = keys[some][distinct_in_text(keys[some], text[some])[1]]
+            codes, first = distinct(keys)
             yield pa.record_batch([pa.array(keys[first].view(np.int64)), pa.array(np.bincount(codes, minlength=len(first)))], ["key", "n"])
 
     counted = map_batches(docs.select("text"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    total = docs.count()
     rows = counted.where(F.col("n") >= max(2, FREQUENT * total)).toPandas()
     keys = rows.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)

@@ -81,6 +81,12 @@ def test_shingle_frequencies_are_exact(spark):
     assert [found.get(k) for k in near_duplicates.shingles(w)[0].tolist()] == [1, 1 / 8]
 
 
+def test_small_partitions_fill_few_bins(spark):
+    rows = [(" ".join(f"w{i}-{k}" for k in range(40)),) for i in range(4000)]
+    texts = spark.createDataFrame(rows, "text string").repartition(40)
+    assert near_duplicates.full_bins(texts, len(rows)).sum() < 1000  # of 144,000 shingles, none frequent
+
+
 def test_links_that_samples_miss_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LEAST_AGREEMENT", 2)  # no two texts agree in so many samples
     r, rows = random.Random(8), []
