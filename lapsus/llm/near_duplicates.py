@@ -40,8 +40,8 @@ TASK_TEXTS = 5000
 #: Texts compared in one task, and texts of a larger group that every one of its tasks holds.
 GROUP, ANCHORS = 2000, 64
 DRAWS = 1 << 15
-#: Parts of a text's weight, by shingle, that bound what two texts can have in common.
-PARTS = 64
+#: Share of its weight that a text must have in common with others among its rarest shingles to be compared.
+MARGIN = 0.05
 #: Up to this many rows are sent to every task, so that whole texts need not be shuffled.
 FEW = 1_000_000
 
@@ -314,29 +314,30 @@ def links_of_meetings(docs: DataFrame, met: DataFrame, frequent: tuple[np.ndarra
     return whole.groupBy("bucket", "one", "two").applyInArrow(link, "node long, low long")
 
 
-def profiles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
-    """(node, rarest, parts, total, heaviest) of every text with a word.
+def weighted_texts(batch: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts with a word of a batch, slice by slice: row, shingles, their weights, and where each text's begin."""
+    for w in words(batch.column("text")):
+        some = np.flatnonzero(np.diff(w.ptr))
+        if len(some):
+            keys, counts, ptr = shingles(w)
+            yield some + w.first, keys, weights(keys, counts, frequent).astype(float), np.append(ptr[some], len(keys))
+
 
-    These are its rarest shingles, its weight in PARTS parts and in all, and that of its heaviest shingle.
+def rarest(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """(node, rarest, needed) of every text with a word: its rarest shingles, and how many of them a near text has too.
 
     All texts order their shingles alike, frequent ones last. Of two texts with the given similarity, neither has
-    over 1 - similarity of its weight outside the other. The first shingle that they share is therefore among the
-    first ones that hold this weight, in both texts.
+    over 1 - similarity of its weight outside the other, nor less than `similarity` of the other's weight. The rarest
+    shingles hold this weight and MARGIN more. Those of the text whose rarest shingles end first therefore share
+    MARGIN of its weight with the rarest ones of the other, which is at least MARGIN * similarity of the other's.
     """
     known, share = frequent
     place = np.empty(len(known), np.uint64)
     place[np.argsort(share, kind="stable")] = np.arange(len(known), dtype=np.uint64)
 
-    def profile(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids = batch.column("node")
-        for w in words(batch.column("text")):
-            some = np.flatnonzero(np.diff(w.ptr))
-            if not len(some):
-                continue
-            keys, counts, ptr = shingles(w)
-            ptr = np.append(ptr[some], len(keys))
-            weight, text = weights(keys, counts, frequent).astype(float), np.repeat(np.arange(len(some)), np.diff(ptr))
-            parts = np.bincount(text * PARTS + (keys % np.uint64(PARTS)).astype(np.int64), weight, len(some) * PARTS)
+    def first_ones(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, keys, weight, ptr in weighted_texts(batch, frequent):
+            text = np.repeat(np.arange(len(row)), np.diff(ptr))
             rank = keys >> np.uint64(1)
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -345,45 +346,63 @@ def profiles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarit
             total, heaviest = np.add.reduceat(weight, ptr[:-1]), np.maximum.reduceat(weight, ptr[:-1])
             before = np.cumsum(weight[order]) - weight[order]
             before -= before[ptr[:-1]][text]
-            first = before <= (1 - similarity) * total[text] + 0.01
-            rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(text[first], minlength=len(some)))).astype(np.int32)), pa.array(keys[order][first].view(np.int64)))
-            parts = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * PARTS), pa.array(parts))
-            yield pa.record_batch([ids.take(pa.array(some + w.first)), rarest, parts, pa.array(total), pa.array(heaviest)], ["node", "rarest", "parts", "total", "heaviest"])
+            first = before <= (1 - similarity + MARGIN) * total[text] + 0.01
+            needed = np.maximum(1, np.ceil((MARGIN * similarity * total - 0.01) / heaviest)).astype(np.int32)
+            ends = np.append(0, np.cumsum(np.bincount(text[first], minlength=len(row)))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order][first].view(np.int64)))
+            yield pa.record_batch([batch.column("node").take(pa.array(row)), lists, pa.array(needed)], ["node", "rarest", "needed"])
+
+    return map_batches(docs, first_ones, "node long, rarest array<long>, needed int")
 
-    return map_batches(docs, profile, "node long, rarest array<long>, parts array<double>, total double, heaviest double")
+
+def weighted_shingles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(node, low, bucket, weight, total): every shingle of the texts (node, low, text), and each text's whole weight."""
+
+    def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, keys, weight, ptr in weighted_texts(batch, frequent):
+            n = np.diff(ptr)
+            at, total = pa.array(np.repeat(row, n)), np.repeat(np.add.reduceat(weight, ptr[:-1]), n)
+            columns = [batch.column("node").take(at), batch.column("low").take(at), *map(pa.array, (keys.view(np.int64), weight, total))]
+            yield pa.record_batch(columns, ["node", "low", "bucket", "weight", "total"])
+
+    return map_batches(docs, weigh, "node long, low long, bucket long, weight double, total double")
+
+
+def of_several_classes(rows: DataFrame) -> DataFrame:
+    """The rows (bucket, low) of the buckets with texts of more than one class, and the number of `texts` there."""
+    bucket = Window.partitionBy("bucket")
+    rows = rows.withColumn("least", F.min("low").over(bucket)).withColumn("most", F.max("low").over(bucket))
+    return rows.withColumn("texts", F.count("*").over(bucket)).where("least < most").drop("least", "most")
 
 
 def missed_links(docs: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """(node, low): the links between texts of different classes; `classes` has (node, low) of every text.
 
-    Texts that share one of their rarest shingles are paired. Pairs that share too few of them for their lengths
-    fall, then those whose parts have too little in common, and the whole texts of the others are compared.
-
-    How few are too few: take the text whose rarest shingles end first, of weight a, and the other, of weight b. Its
-    rarest shingles weigh over (1 - s) a, and those not shared are not in the other text. Near texts have
-    s / (1 + s) (a + b) in common at least, which leaves s / (1 + s) (b - s a) for the shared ones.
+    1. Texts fall whose rarest shingles have too little in common with texts of other classes.
+    2. Of the others, those fall that have under `similarity` of their whole weight in common with other classes.
+    3. Texts that are left are grouped if they share one of the shingles that are rarest among these texts. Passages
+       that many texts have in common come last in this order, so they group only texts that have little else.
+    4. The whole texts of each group are compared across its classes. Pairs are never listed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    rows = profiles(docs, frequent, similarity).select("node", "rarest").join(classes, "node").select("node", "low", F.explode("rarest").alias("bucket"))
-    bucket = Window.partitionBy("bucket")
-    mixed = rows.withColumn("least", F.min("low").over(bucket)).withColumn("most", F.max("low").over(bucket))
-    mixed = checkpointed(mixed.where("least < most").select("node", "low", "bucket"))
-    largest = mixed.groupBy("bucket", "low").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "low")).alias("largest"))
-    others = mixed.join(largest, "bucket").where("low != largest.low").select("bucket", F.col("node").alias("other"), F.col("low").alias("other_low"), F.col("largest.low").alias("main"))
-    pairs = others.join(mixed, "bucket").where("low != other_low and (low = main or node < other)")
-    pairs = checkpointed(pairs.groupBy(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("low")).agg(F.count("*").alias("shared")))
-    paired = sent_if_few(checkpointed(pairs.select("node").unionAll(pairs.select("low")).distinct()))
-    parts = checkpointed(profiles(docs.join(paired, "node", "left_semi"), frequent, similarity).drop("rarest"))
-    sizes = parts.select("node", "total", "heaviest")
-    sized = pairs.join(sizes, "node").join(sizes.toDF("low", "total_low", "heaviest_low"), "low")
-    short, long = F.least("total", "total_low"), F.greatest("total", "total_low")
-    enough = F.col("shared") * F.greatest("heaviest", "heaviest_low") >= similarity / (1 + similarity) * (short - similarity * long) - 0.01
-    pairs = checkpointed(sized.where(enough & (short >= similarity * long - 0.01)).select("node", "low"))
-    parts = parts.select("node", "parts")
-    pairs = pairs.join(parts, "node").join(parts.toDF("low", "of_low"), "low")
-    total = lambda x: F.aggregate(x, F.lit(0.0), lambda n, y: n + y)
-    both = total(F.zip_with("parts", "of_low", lambda a, b: F.least(a, b)))
-    near = components(pairs.where(both * (1 + similarity) >= similarity * (total("parts") + total("of_low")) - 0.01).select("node", "low"))
+    rows = rarest(docs, frequent, similarity).join(classes, "node").select("node", "low", "needed", F.explode("rarest").alias("bucket"))
+    near = of_several_classes(rows).groupBy("node", "low").agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
+    near = checkpointed(near.where("n >= needed").select("node", "low"))
+    rows = weighted_shingles(docs.join(sent_if_few(near), "node"), frequent)
+    for _ in range(2):  # fewer texts have less in common
+        rows = checkpointed(of_several_classes(rows.drop("texts", "common")))
+        common = rows.groupBy("node").agg(F.sum("weight").alias("common"), F.min("total").alias("total"))
+        common = checkpointed(common.where(F.col("common") >= similarity * F.col("total") - 0.01).select("node", "common"))
+        rows = rows.join(sent_if_few(common), "node")
+    before = F.sum("weight").over(Window.partitionBy("node").orderBy("texts", "bucket")) - F.col("weight")
+    rows = rows.withColumn("outside", before + F.col("total") - F.col("common")).where(F.col("outside") <= (1 - similarity) * F.col("total") + 0.01)
+    # What two near texts have in common weighs `both` times the sum of their weights at least, so the lighter one has
+    # at most 1 - 2 * both of its weight outside the other.
+    both, bucket = similarity / (1 + similarity), Window.partitionBy("bucket")
+    lightest = F.min(F.when(F.col("outside") <= (1 - 2 * both) * F.col("total") + 0.01, F.col("total"))).over(bucket)
+    rows = rows.withColumn("lightest", lightest).where(F.col("common") >= both * (F.col("total") + F.col("lightest")) - 0.02)
+    rows = of_several_classes(rows.select("node", "low", "bucket"))
+    near = components(rows.select("node", F.min("node").over(bucket).alias("low")))
     groups = near.select("node", F.col("low").alias("bucket")).unionAll(near.select("low", "low").distinct())
     return links_of_meetings(docs.withColumnRenamed("node", "doc_id"), meetings(groups.join(classes, "node")), frequent, similarity)
 

@@ -101,6 +101,17 @@ def test_links_that_samples_miss_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - (i % 3 == 1) for i in range(120)}
 
 
+def test_texts_with_a_common_passage_are_not_listed_in_pairs(spark, monkeypatch):
+    counts, kept = [], near_duplicates.checkpointed
+    monkeypatch.setattr(near_duplicates, "checkpointed", lambda df: counts.append((df := kept(df)).count()) or df)
+    passage = [f"w{k}" for k in range(34)]
+    rows = [(i, " ".join(passage + [f"v{i}-{k}" for k in range(6)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = docs.selectExpr("doc_id as node", "doc_id as low")
+    assert near_duplicates.missed_links(docs, classes, near_duplicates.frequent_shingles(docs), 0.8).count() == 0
+    assert max(counts) <= 400 * 36  # all shingles of the texts; there are 79,800 pairs
+
+
 def test_large_group_of_near_copies_is_one_class(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP", 40)  # the group is split among tasks
     base = [f"w{k}" for k in range(100)]
