@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +42,36 @@ GROUP, ANCHORS = 2000, 64
 DRAWS = 1 << 15
 #: Share of its weight that a text must have in common with others among its rarest shingles to be compared.
 MARGIN = 0.05
+#: Shingles that a task packs at once for others.
+PACKED = 1 << 19
 #: Up to this many rows are sent to every task, so that whole texts need not be shuffled.
 FEW = 1_000_000
 
+#: Weight of a rare shingle that a text has once, as most are.
+PLAIN = np.float32(1 + IDF_SPREAD)
+
 _draws: list[np.ndarray] = []
 
 
 def draws() -> list[np.ndarray]:
-    """Random r, beta and ln c of each sample [sample, draw]; a shingle's hash chooses its draw."""
+    """Random r, beta and ln c of each sample [sample, draw], and the rank they give a shingle of the weight PLAIN.
+
+    A shingle's hash chooses its draw.
+    """
     if not _draws:
         r = np.random.Generator(np.random.PCG64(11))
         shape = (BANDS * ROWS, DRAWS)
-        _draws.extend(x.astype(np.float32) for x in (r.gamma(2, 1, shape), r.random(shape), np.log(r.gamma(2, 1, shape))))
+        found = [x.astype(np.float32) for x in (r.gamma(2, 1, shape), r.random(shape), np.log(r.gamma(2, 1, shape)))]
+        _draws.extend([*found, ranks(np.log(PLAIN), *found)])
     return _draws
 
 
+def ranks(log_weight: np.ndarray, r: np.ndarray, beta: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The rank of shingles in a sample; a text's lowest one is sampled."""
+    rank = c - r * (np.floor(log_weight / r + beta) - beta + 1)
+    return np.maximum(rank + 200, 0).view(np.uint32)
+
+
 def word_runs(w: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every shingle of each text in order, repeats included: hash and text. Short texts are one shingle."""
     n, text = np.diff(w.ptr), w.text
@@ -94,8 +109,8 @@ def full_bins(docs: DataFrame, total: int) -> np.ndarray:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros(BINS, np.int32), 0
         for batch in batches:
-            for w in words(batch.column("text"), size=4 << 20):
-                np.add.at(counts, bins(word_runs(w)[0]), 1)
+            for w in words(batch.column("text")):
+                np.add.at(counts, bins(word_runs(w)[0]), np.int32(1))  # of the counts' own type, which is much faster
                 n += len(w.ptr) - 1
         full = np.packbits((counts > 0) & (counts > 0.999 * FREQUENT * n), bitorder="little").view(np.int64)
         place = np.flatnonzero(full)
@@ -123,7 +138,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     full = full_bins(docs, total)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for w in words(batch.column("text"), size=4 << 20):
+        for w in words(batch.column("text")):
             keys, text = word_runs(w)
             some = full[bins(keys)]
             keys = keys[some][distinct_in_text(keys[some], text[some])[1]]
@@ -150,14 +165,17 @@ def weights(keys: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, np
 def samples(keys: np.ndarray, weight: np.ndarray, ptr: np.ndarray) -> np.ndarray:
     """Consistent weighted samples [sample, text] as 32-bit hashes; every text has a shingle."""
     draw, log_weight, place = (keys >> np.uint64(40)).astype(np.int64) % DRAWS, np.log(weight), np.arange(len(keys), dtype=np.uint64)
+    other = np.flatnonzero(weight != PLAIN)
     out = np.empty((BANDS * ROWS, len(ptr) - 1), np.int32)
-    for k, (r, beta, c) in enumerate(zip(*draws(), strict=True)):
-        r, beta = r.take(draw, mode="clip"), beta.take(draw, mode="clip")
-        step = np.floor(log_weight / r + beta)
-        rank = c.take(draw, mode="clip") - r * (step - beta + 1)
-        packed = (np.maximum(rank + 200, 0).view(np.uint32).astype(np.uint64) << np.uint64(32)) | place
-        best = (np.minimum.reduceat(packed, ptr[:-1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        out[k] = (mix(keys[best] + step[best].astype(np.int64).view(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    for k, (r, beta, c, plain) in enumerate(zip(*draws(), strict=True)):
+        rank = plain.take(draw, mode="clip")
+        rank[other] = ranks(log_weight[other], *(x.take(draw[other], mode="clip") for x in (r, beta, c)))
+        rank = rank.astype(np.uint64)
+        rank <<= np.uint64(32)
+        rank |= place
+        best = (np.minimum.reduceat(rank, ptr[:-1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        step = np.floor(log_weight[best] / r[draw[best]] + beta[draw[best]])
+        out[k] = (mix(keys[best] + step.astype(np.int64).view(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return out
 
 
@@ -271,7 +289,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, frequent: tuple[np.ndarra
     every = anchors.select("node", "group", "parts", F.lit(True).alias("anchor"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     parts = sized.select("node", "group", "parts", F.lit(False).alias("anchor"), part.alias("part")).unionAll(every)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(parts, "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(sent_if_few(checkpointed(parts)), "node")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("anchor", "descending"), ("node", "ascending")])
@@ -323,8 +341,8 @@ def weighted_texts(batch: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray
             yield some + w.first, keys, weights(keys, counts, frequent).astype(float), np.append(ptr[some], len(keys))
 
 
-def rarest(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
-    """(node, rarest, needed) of every text with a word: its rarest shingles, and how many of them a near text has too.
+def rarest(frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Finds (node, low, keys, needed) of texts with a word: their rarest shingles, and how many of them a near text has too.
 
     All texts order their shingles alike, frequent ones last. Of two texts with the given similarity, neither has
     over 1 - similarity of its weight outside the other, nor less than `similarity` of the other's weight. The rarest
@@ -350,22 +368,70 @@ def rarest(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity:
             needed = np.maximum(1, np.ceil((MARGIN * similarity * total - 0.01) / heaviest)).astype(np.int32)
             ends = np.append(0, np.cumsum(np.bincount(text[first], minlength=len(row)))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order][first].view(np.int64)))
-            yield pa.record_batch([batch.column("node").take(pa.array(row)), lists, pa.array(needed)], ["node", "rarest", "needed"])
+            yield pa.record_batch([*(batch.column(name).take(pa.array(row)) for name in ("node", "low")), lists, pa.array(needed)], ["node", "low", "keys", "needed"])
 
-    return map_batches(docs, first_ones, "node long, rarest array<long>, needed int")
+    return first_ones
 
 
-def weighted_shingles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(node, low, bucket, weight, total): every shingle of the texts (node, low, text), and each text's whole weight."""
+def weighted_shingles(batch: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> Iterator[pa.RecordBatch]:
+    """(node, low, keys, weight, total, needed): the shingles of each text with their weights, the sum of these, and how much of it a near text has too."""
+    for row, keys, weight, ptr in weighted_texts(batch, frequent):
+        lists = [pa.ListArray.from_arrays(pa.array(ptr.astype(np.int32)), pa.array(x)) for x in (keys.view(np.int64), weight)]
+        total = np.add.reduceat(weight, ptr[:-1])
+        columns = [batch.column(name).take(pa.array(row)) for name in ("node", "low")]
+        yield pa.record_batch([*columns, *lists, pa.array(total), pa.array(similarity * total - 0.01)], ["node", "low", "keys", "weight", "total", "needed"])
 
-    def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, keys, weight, ptr in weighted_texts(batch, frequent):
-            n = np.diff(ptr)
-            at, total = pa.array(np.repeat(row, n)), np.repeat(np.add.reduceat(weight, ptr[:-1]), n)
-            columns = [batch.column("node").take(at), batch.column("low").take(at), *map(pa.array, (keys.view(np.int64), weight, total))]
-            yield pa.record_batch(columns, ["node", "low", "bucket", "weight", "total"])
 
-    return map_batches(docs, weigh, "node long, low long, bucket long, weight double, total double")
+def near_other_classes(texts: DataFrame, shingled: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], total: int) -> DataFrame:
+    """(node, low) of the texts (node, low, text) that have `needed` or more in common with texts of other classes.
+
+    `shingled` finds (node, low, keys, needed) of a batch of texts, and perhaps the `weight` of each key, else 1. A task
+    gets all keys with one remainder, for about GROUP of `total` texts. They are packed in one row for many texts, since
+    a row for each key would take several times the space. Of the keys 32 more bits are compared; chance matches are
+    rare and only let a text through.
+    """
+    parts = max(1, total // GROUP)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for found in shingled(batch):
+                held.append(found)
+                size += len(found.column("keys").values)
+                if size >= PACKED:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches(batches)
+        keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+        row = np.repeat(np.arange(batch.num_rows), batch.column("keys").value_lengths().to_numpy())
+        share = (1 / batch.column("needed").to_numpy())[row]
+        if "weight" in batch.schema.names:
+            share *= batch.column("weight").flatten().to_numpy()
+        part = (keys % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        node, low = (batch.column(name).to_numpy()[row[order]] for name in ("node", "low"))
+        values = (keys[order] // np.uint64(parts)).astype(np.uint32).view(np.int32), node, node - low, share[order].astype(np.float32)
+        some, first = np.unique(part[order], return_index=True)
+        ends = pa.array(np.append(first, len(order)).astype(np.int32))
+        return pa.record_batch([pa.array(some), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in values)], ["part", "key", "node", "above", "share"])
+
+    def find(table: pa.Table) -> pa.Table:
+        key, node, above, share = (table[name].combine_chunks().flatten().to_numpy() for name in ("key", "node", "above", "share"))
+        codes, first = distinct(key)
+        low, several = node - above, np.zeros(len(first), bool)
+        several[codes[low != low[first][codes]]] = True
+        common = several[codes]
+        node, low, share = node[common], low[common], share[common]
+        codes, first = distinct(node)
+        return pa.table({"node": node[first], "low": low[first], "share": np.bincount(codes, share, len(first)).astype(float)})
+
+    dealt = texts.mapInArrow(deal, "part int, key array<int>, node array<long>, above array<long>, share array<float>")
+    found = dealt.groupBy("part").applyInArrow(find, "node long, low long, share double").groupBy("node", "low").agg(F.sum("share").alias("share"))
+    return found.where("share > 0.9999").select("node", "low")
 
 
 def of_several_classes(rows: DataFrame) -> DataFrame:
@@ -385,15 +451,17 @@ def missed_links(docs: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray
     4. The whole texts of each group are compared across its classes. Pairs are never listed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    rows = rarest(docs, frequent, similarity).join(classes, "node").select("node", "low", "needed", F.explode("rarest").alias("bucket"))
-    near = of_several_classes(rows).groupBy("node", "low").agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
-    near = checkpointed(near.where("n >= needed").select("node", "low"))
-    rows = weighted_shingles(docs.join(sent_if_few(near), "node"), frequent)
-    for _ in range(2):  # fewer texts have less in common
-        rows = checkpointed(of_several_classes(rows.drop("texts", "common")))
-        common = rows.groupBy("node").agg(F.sum("weight").alias("common"), F.min("total").alias("total"))
-        common = checkpointed(common.where(F.col("common") >= similarity * F.col("total") - 0.01).select("node", "common"))
-        rows = rows.join(sent_if_few(common), "node")
+    weighted, total = lambda batch: weighted_shingles(batch, frequent, similarity), classes.count()
+    near = checkpointed(near_other_classes(docs.join(sent_if_few(classes), "node"), rarest(frequent, similarity), total))
+    near = checkpointed(near_other_classes(docs.join(sent_if_few(near), "node"), weighted, total))
+    # Fewer texts have less in common, so those that are left are compared once more.
+    rows = map_batches(docs.join(sent_if_few(near), "node"), weighted, "node long, low long, keys array<long>, weight array<double>, total double, needed double")
+    rows = rows.select("node", "low", "total", F.explode(F.arrays_zip("keys", "weight")).alias("key"))
+    rows = rows.select("node", "low", F.col("key.keys").alias("bucket"), F.col("key.weight").alias("weight"), "total")
+    rows = checkpointed(of_several_classes(rows))
+    common = rows.groupBy("node").agg(F.sum("weight").alias("common"), F.min("total").alias("total"))
+    common = checkpointed(common.where(F.col("common") >= similarity * F.col("total") - 0.01).select("node", "common"))
+    rows = rows.join(sent_if_few(common), "node")
     before = F.sum("weight").over(Window.partitionBy("node").orderBy("texts", "bucket")) - F.col("weight")
     rows = rows.withColumn("outside", before + F.col("total") - F.col("common")).where(F.col("outside") <= (1 - similarity) * F.col("total") + 0.01)
     # What two near texts have in common weighs `both` times the sum of their weights at least, so the lighter one has

@@ -112,6 +112,18 @@ def test_texts_with_a_common_passage_are_not_listed_in_pairs(spark, monkeypatch)
     assert max(counts) <= 400 * 36  # all shingles of the texts; there are 79,800 pairs
 
 
+def test_shingles_are_packed_for_the_comparison_with_other_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP", 50)  # several tasks
+    rows = [(i, i - i % 2, " ".join(f"w{i // 4 if i < 40 else i}-{k}" for k in range(60))) for i in range(400)]
+    texts = spark.createDataFrame(rows, "node long, low long, text string").coalesce(2)
+    frequent, packed = near_duplicates.frequent_shingles(texts), []
+    grouped = type(texts).groupBy
+    monkeypatch.setattr(type(texts), "groupBy", lambda df, *by: (by == ("part",) and packed.append(df.count())) or grouped(df, *by))
+    near = near_duplicates.near_other_classes(texts, near_duplicates.rarest(frequent, 0.8), len(rows))
+    assert {tuple(r) for r in near.collect()} == {(i, i - i % 2) for i in range(40)}  # four copies each, in two classes
+    assert packed == [2 * 8]  # a row for each task of both sides, not for each of 5,000 shingles
+
+
 def test_large_group_of_near_copies_is_one_class(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP", 40)  # the group is split among tasks
     base = [f"w{k}" for k in range(100)]
